@@ -49,15 +49,15 @@ def exact_ratio(numerator: Column, denominator: Column, digits: int, scale: int
     Decimal arithmetic keeps ties such as 10.005 exact, so rounding does not
     depend on binary floating point. NULL when the denominator is 0 or NULL.
     """
-    num = numerator.cast("decimal(38,0)") * F.lit(scale).cast("decimal(20,0)")
-    den = F.when(denominator != 0, denominator).cast("decimal(38,0)")
+    num = (numerator.cast("decimal(20,0)") * F.lit(scale).cast("decimal(20,0)")).cast("decimal(20,0)")
+    den = F.when(denominator != 0, denominator).cast("decimal(20,0)")
     return F.round(num / den, digits).cast("double")
 
 
 def cents_average(cents: Column, count: Column, digits: int = 2) -> Column:
     """Average money value of ``count`` items summing to ``cents``, half up to ``digits``."""
-    num = cents.cast("decimal(38,0)")
-    den = F.when(count != 0, count).cast("decimal(38,0)") * F.lit(100).cast("decimal(20,0)")
+    num = cents.cast("decimal(20,0)")
+    den = (F.when(count != 0, count).cast("decimal(20,0)") * F.lit(100).cast("decimal(20,0)")).cast("decimal(20,0)")
     return F.round(num / den, digits).cast("double")
 
 

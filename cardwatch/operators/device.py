@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.functions.columns import half_up
 from cardwatch.operators.running import DEFAULT_CHUNK_MICROS, chunked_running
+from cardwatch.sources.sinks import BUCKET_COL
 
 
 def latest_device_risk(device_risk: DataFrame) -> DataFrame:
@@ -79,3 +80,36 @@ def device_risk_history(txns: DataFrame, labels: DataFrame,
                    (F.coalesce("_n_all", F.lit(0)) - F.coalesce("_n_own", F.lit(0))).alias("n_prior"),
                    (F.coalesce("_f_all", F.lit(0)) - F.coalesce("_f_own", F.lit(0))).alias("n_fraud")))
     return out.withColumn("device_fraud_rate", smoothed_rate(F.col("n_fraud"), F.col("n_prior")))
+
+
+DEVICE_TABLE_COLUMNS = ["device_id", "n_labelled", "n_fraud", "risk_score", "source", "updated_at"]
+
+
+def device_dimension(device_risk: DataFrame) -> DataFrame:
+    """The device dimension in refreshable form: existing scores, no label counts."""
+    return latest_device_risk(device_risk).select(
+        "device_id", F.lit(0).cast("long").alias("n_labelled"), F.lit(0).cast("long").alias("n_fraud"),
+        "risk_score", F.lit("existing").alias("source"), "updated_at")
+
+
+def label_based_risk(accepted: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per device with at least one labelled transaction: counts and the smoothed fraud rate."""
+    lab = (accepted.select("transaction_id", "device_id").filter(F.col("device_id").isNotNull())
+           .join(verdicts.filter(F.col("confirmed_fraud").isNotNull()), "transaction_id"))
+    agg = lab.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_labelled"),
+        F.sum(F.col("confirmed_fraud").cast("long")).alias("n_fraud"),
+        F.max("labeled_at").alias("updated_at"))
+    return agg.select("device_id", "n_labelled", "n_fraud",
+                      smoothed_rate(F.col("n_fraud"), F.col("n_labelled")).alias("risk_score"),
+                      F.lit("labels").alias("source"), "updated_at")
+
+
+def combine_device_rows(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Label-based rows replace existing ones; devices without labels keep their row."""
+    u = updates.select(*[F.col(c).alias(f"_u_{c}") if c != "device_id" else F.col(c) for c in DEVICE_TABLE_COLUMNS],
+                       BUCKET_COL)
+    j = current.join(u, ["device_id", BUCKET_COL], "full_outer")
+    has_update = F.col("_u_source").isNotNull()
+    return j.select("device_id", *[F.when(has_update, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c)
+                                   for c in DEVICE_TABLE_COLUMNS if c != "device_id"], BUCKET_COL)

@@ -161,3 +161,167 @@ SELECT transaction_id, user_id, amount, {_r('final', 4)} AS fraud_probability, d
   CASE WHEN escalated THEN {_r('sec', 4)} ELSE 0.0e0 END AS secondary_score,
   escalated AS escalated_to_ensemble, CAST(timezone('UTC', ts) AS DATE) AS event_date
 FROM decided"""
+
+_PAYLOADS = """
+p AS (SELECT request_id, received_at, regexp_replace(body, '^\\s+|\\s+$', '', 'g') AS b FROM txn_payloads),
+j AS (
+  SELECT request_id, received_at, b,
+    json_valid(b) AND json_type(b) = 'OBJECT' AS is_obj
+  FROM p
+),
+f AS (
+  SELECT request_id, received_at, is_obj,
+    json_extract_string(b, '$.transaction_id') AS transaction_id,
+    json_extract_string(b, '$.user_id') AS user_id,
+    json_extract_string(b, '$.card_id') AS card_id,
+    TRY_CAST(json_extract_string(b, '$.amount') AS DOUBLE) AS amount,
+    json_extract_string(b, '$.amount') AS amount_raw,
+    json_extract_string(b, '$.merchant_category_code') AS mcc_raw,
+    json_extract_string(b, '$.merchant_id') AS merchant_id,
+    json_extract_string(b, '$.timestamp') AS ts_raw,
+    json_extract_string(b, '$.device_id') AS device_id,
+    json_extract_string(b, '$.ip_address') AS ip_address,
+    TRY_CAST(json_extract_string(b, '$.location_lat') AS DOUBLE) AS location_lat,
+    TRY_CAST(json_extract_string(b, '$.location_lon') AS DOUBLE) AS location_lon,
+    TRY_CAST(json_extract_string(b, '$.distance_from_home_km') AS DOUBLE) AS distance_from_home_km,
+    lower(json_extract_string(b, '$.is_international')) AS intl_raw,
+    lower(json_extract_string(b, '$.is_fraud_ground_truth')) AS fraud_raw,
+    json_exists(b, '$.timestamp') AS has_ts,
+    json_exists(b, '$.is_international') AS has_intl,
+    json_exists(b, '$.is_fraud_ground_truth') AS has_fraud,
+    json_exists(b, '$.transaction_id') AS has_id
+  FROM j WHERE is_obj
+),
+typed AS (
+  SELECT *,
+    CASE WHEN TRY_CAST(mcc_raw AS DOUBLE) = floor(TRY_CAST(mcc_raw AS DOUBLE))
+         THEN CAST(TRY_CAST(mcc_raw AS DOUBLE) AS INTEGER) END AS merchant_category_code,
+    CASE WHEN intl_raw IN ('true', '1') THEN true WHEN intl_raw IN ('false', '0') THEN false END AS intl,
+    CASE WHEN fraud_raw IN ('true', '1') THEN true WHEN fraud_raw IN ('false', '0') THEN false END AS fraud,
+    make_timestamp(CAST(round(TRY_CAST(ts_raw AS DOUBLE) * 1000000.0e0) AS BIGINT)) AS ts_parsed
+  FROM f
+),
+ok AS (
+  SELECT * FROM typed
+  WHERE user_id IS NOT NULL AND card_id IS NOT NULL AND amount IS NOT NULL AND merchant_category_code IS NOT NULL
+    AND merchant_id IS NOT NULL AND device_id IS NOT NULL AND ip_address IS NOT NULL
+    AND location_lat IS NOT NULL AND location_lon IS NOT NULL AND distance_from_home_km IS NOT NULL
+    AND (NOT has_ts OR ts_parsed IS NOT NULL) AND (NOT has_intl OR intl IS NOT NULL)
+    AND (NOT has_fraud OR fraud IS NOT NULL) AND (NOT has_id OR transaction_id IS NOT NULL)
+),
+probes AS (
+  SELECT request_id, received_at,
+    coalesce(transaction_id, md5(concat_ws('|', user_id, card_id, merchant_id, printf('%.2f', amount),
+      CAST(epoch_us(coalesce(ts_parsed::TIMESTAMPTZ, received_at)) AS VARCHAR)))) AS transaction_id,
+    user_id, card_id, amount, merchant_category_code, merchant_id,
+    coalesce(ts_parsed::TIMESTAMPTZ, received_at) AS ts, device_id, ip_address, location_lat, location_lon,
+    distance_from_home_km, coalesce(intl, false) AS is_international, coalesce(fraud, false) AS is_fraud_ground_truth
+  FROM ok
+)"""
+
+INGEST_PAYLOADS_SQL = f"""WITH {_PAYLOADS}
+SELECT * FROM probes"""
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {_ACCEPTED}, {_PAYLOADS},
+hist AS (
+  SELECT q.request_id,
+    count(h.ts) FILTER (WHERE h.ts > q.ts - INTERVAL 1 HOUR) AS h1,
+    count(h.ts) FILTER (WHERE h.ts > q.ts - INTERVAL 24 HOUR) AS h24,
+    coalesce(sum(CAST(round(h.amount * 100) AS BIGINT)) FILTER (WHERE h.ts > q.ts - INTERVAL 24 HOUR), 0) AS c24,
+    max(h.ts) AS last_ts
+  FROM probes q LEFT JOIN accepted h ON h.user_id = q.user_id AND h.ts < q.ts
+  GROUP BY q.request_id
+)
+SELECT q.request_id, q.user_id, h.h1 + 1 AS txn_count_1h, h.h24 + 1 AS txn_count_24h,
+  {_half_up_div('(h.c24 + CAST(round(q.amount * 100) AS BIGINT))', '(h.h24 + 1) * 100', 2)} AS avg_amount_24h,
+  CASE WHEN h.last_ts IS NULL THEN 3600.0e0 ELSE
+    {_half_up_div('greatest(epoch_us(q.ts) - epoch_us(h.last_ts), 1000000)', '1000000', 1)} END
+    AS time_since_last_txn_sec,
+  {_r('q.amount / (((h.c24 + CAST(round(q.amount * 100) AS BIGINT)) / 100.0e0) / (h.h24 + 1) + 1.0e0)', 2)}
+    AS amount_to_avg_ratio,
+  coalesce(d.risk_score, 0.105e0) AS device_risk_score
+FROM probes q JOIN hist h USING (request_id) LEFT JOIN device_risk d ON d.device_id = q.device_id"""
+
+MERGE_FRAUD_LABELS_SQL = f"""WITH {_ACCEPTED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY labeled_at DESC, label_id DESC) AS rn,
+    count(DISTINCT label_id) OVER (PARTITION BY transaction_id) AS n
+  FROM fraud_labels
+)
+SELECT a.transaction_id, r.is_fraud AS confirmed_fraud, r.source AS label_source, r.labeled_at,
+  coalesce(r.n, 0) AS n_labels
+FROM accepted a LEFT JOIN ranked r ON r.transaction_id = a.transaction_id AND r.rn = 1"""
+
+USER_STATE_SNAPSHOT_SQL = f"""WITH {_ACCEPTED},
+last_row AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, transaction_id DESC) AS rn FROM accepted
+)
+SELECT user_id, count(*) AS txn_count, sum(CAST(round(amount * 100) AS BIGINT)) / 100.0e0 AS sum_amount,
+  max(ts) AS last_txn_time, max(CASE WHEN rn = 1 THEN amount END) AS last_amount,
+  max(CASE WHEN rn = 1 THEN device_id END) AS last_device_id
+FROM last_row GROUP BY user_id"""
+
+USER_STATE_FOLD_SQL = USER_STATE_SNAPSHOT_SQL
+
+DEVICE_RISK_HISTORY_SQL = f"""WITH {_ACCEPTED},
+lab AS (SELECT l.*, a.device_id FROM fraud_labels l JOIN accepted a USING (transaction_id)),
+known AS (
+  SELECT x.transaction_id AS xid, l.transaction_id AS yid, l.is_fraud,
+    row_number() OVER (PARTITION BY x.transaction_id, l.transaction_id
+                       ORDER BY l.labeled_at DESC, l.label_id DESC) AS rn
+  FROM accepted x JOIN lab l
+    ON l.device_id = x.device_id AND l.labeled_at < x.ts AND l.transaction_id <> x.transaction_id
+),
+counted AS (
+  SELECT a.transaction_id, a.device_id, count(k.yid) AS n_prior,
+    coalesce(sum(CASE WHEN k.is_fraud THEN 1 ELSE 0 END), 0) AS n_fraud
+  FROM accepted a LEFT JOIN known k ON k.xid = a.transaction_id AND k.rn = 1
+  GROUP BY a.transaction_id, a.device_id
+)
+SELECT transaction_id, device_id, n_prior, n_fraud,
+  {_r('(n_fraud + 0.525e0) / (n_prior + 5.0e0)', 4)} AS device_fraud_rate
+FROM counted"""
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {_FEATURES}
+SELECT transaction_id, [coalesce(CAST(amount AS DOUBLE), 0.0e0),
+  coalesce(CAST(merchant_category_code AS DOUBLE), 0.0e0),
+  coalesce({_r('distance_from_home_km', 2)}, 0.0e0),
+  CASE WHEN is_international THEN 1.0e0 ELSE 0.0e0 END,
+  coalesce(CAST(txn_count_1h AS DOUBLE), 0.0e0), coalesce(CAST(txn_count_24h AS DOUBLE), 0.0e0),
+  coalesce(avg_amount_24h, 0.0e0), coalesce(time_since_last_txn_sec, 0.0e0),
+  coalesce(device_risk_score, 0.0e0), coalesce(amount_to_avg_ratio, 0.0e0)] AS features
+FROM features"""
+
+_LABELLED = """
+eff AS (
+  SELECT transaction_id, is_fraud AS confirmed_fraud, labeled_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY labeled_at DESC, label_id DESC) AS rn
+    FROM fraud_labels) WHERE rn = 1
+)"""
+
+REFRESH_DEVICE_RISK_SQL = f"""WITH {_ACCEPTED}, {_LABELLED},
+by_device AS (
+  SELECT a.device_id, count(*) AS n_labelled, sum(CASE WHEN e.confirmed_fraud THEN 1 ELSE 0 END) AS n_fraud,
+    max(e.labeled_at) AS updated_at
+  FROM accepted a JOIN eff e USING (transaction_id) WHERE a.device_id IS NOT NULL GROUP BY a.device_id
+)
+SELECT device_id, n_labelled, n_fraud, {_r('(n_fraud + 0.525e0) / (n_labelled + 5.0e0)', 4)} AS risk_score,
+  'labels' AS source, updated_at FROM by_device
+UNION ALL
+SELECT d.device_id, 0 AS n_labelled, 0 AS n_fraud, d.risk_score, 'existing' AS source, d.updated_at
+FROM device_risk d WHERE d.device_id NOT IN (SELECT device_id FROM by_device)"""
+
+DECISION_OUTCOMES_SQL = f"""WITH {_SCORED}, {_LABELLED},
+grid AS (
+  SELECT * FROM (VALUES ('APPROVE'), ('CHALLENGE'), ('DECLINE')) d(decision),
+    (VALUES ('fraud'), ('legit'), ('unlabelled')) v(verdict)
+),
+j AS (
+  SELECT d.decision, CASE WHEN e.confirmed_fraud IS NULL THEN 'unlabelled' WHEN e.confirmed_fraud THEN 'fraud'
+    ELSE 'legit' END AS verdict, d.amount
+  FROM decided d LEFT JOIN eff e USING (transaction_id)
+)
+SELECT g.decision, g.verdict, count(j.amount) AS n_txn,
+  coalesce(sum(CAST(round(j.amount * 100) AS BIGINT)), 0) / 100.0e0 AS sum_amount
+FROM grid g LEFT JOIN j ON j.decision = g.decision AND j.verdict = g.verdict
+GROUP BY g.decision, g.verdict"""

@@ -111,7 +111,8 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
     rejected with ``reason``. Absent ``timestamp`` defaults to ``received_at``,
     absent booleans to false, absent ``transaction_id`` to the content hash.
     """
-    body = F.trim(F.col("body"))
+    # Leading and trailing white space of any kind (spaces, newlines, tabs) is ignored.
+    body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
     parsed = payloads.select(
         "request_id", "received_at", "channel", "body",
         F.from_json(body, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),

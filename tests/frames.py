@@ -34,6 +34,12 @@ def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _text(v):
+    if v is None or (np.isscalar(v) and pd.isna(v)) or v is pd.NA or v is pd.NaT:
+        return None
+    return str(v)
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], atol: float = 1e-9,
                      rel: float = 1e-9, columns: list[str] | None = None) -> None:
     """Same set of keys and equal values per key (floats within tolerance, NULLs equal)."""
@@ -59,8 +65,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str
             assert len(bad) == 0, (f"column {c}: {len(bad)} rows differ, e.g.\n"
                                    f"{pd.concat([a.loc[bad[:5], key], x[bad[:5]], y[bad[:5]]], axis=1)}")
         else:
-            xs = x.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
-            ys = y.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+            xs = x.astype(object).map(_text)
+            ys = y.astype(object).map(_text)
             bad = np.where(~((xs == ys) | (xs.isna() & ys.isna())))[0]
             assert len(bad) == 0, (f"column {c}: {len(bad)} rows differ, e.g.\n"
                                    f"{pd.concat([a.loc[bad[:5], key], x[bad[:5]], y[bad[:5]]], axis=1)}")
