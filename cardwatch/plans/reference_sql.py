@@ -325,3 +325,270 @@ SELECT g.decision, g.verdict, count(j.amount) AS n_txn,
   coalesce(sum(CAST(round(j.amount * 100) AS BIGINT)), 0) / 100.0e0 AS sum_amount
 FROM grid g LEFT JOIN j ON j.decision = g.decision AND j.verdict = g.verdict
 GROUP BY g.decision, g.verdict"""
+
+_CASE_TIERS = f"""
+c AS (
+  SELECT case_id, is_fraud_ground_truth = 1 AS actual, coalesce(amount, 0.0e0) AS amount,
+    coalesce({_r('distance_from_home_km', 2)}, 0.0e0) AS dist,
+    coalesce(CAST(is_international AS DOUBLE), 0.0e0) = 1.0e0 AS intl,
+    coalesce(CAST(txn_count_24h AS DOUBLE), 0.0e0) AS cnt24, coalesce(device_risk_score, 0.0e0) AS risk,
+    coalesce(amount_to_avg_ratio, 0.0e0) AS ratio
+  FROM adjudication_cases
+),
+cs AS (
+  SELECT *, CASE WHEN amount > 1000.0e0 AND dist > 500.0e0 THEN greatest(p0, 0.75e0) ELSE p0 END AS p
+  FROM (SELECT *, least(greatest(0.4e0 * amount / 300.0e0 + 0.3e0 * dist / 500.0e0 + 0.3e0 * risk
+          + CASE WHEN intl THEN 0.25e0 ELSE 0.0e0 END, 0.01e0), 0.99e0) AS p0 FROM c)
+),
+tiers AS (
+  SELECT case_id, actual, p AS primary_score,
+    CASE WHEN p >= 0.45e0 AND p <= 0.80e0 THEN {_r('0.65e0 * p + 0.35e0 * risk', 4)}
+      * CASE WHEN cnt24 > 5 AND ratio < 2.5e0 THEN 0.6e0 ELSE 1.0e0 END ELSE p END AS layered_score
+  FROM cs
+),
+conf AS (
+  SELECT 'primary' AS tier,
+    count(*) FILTER (WHERE actual AND primary_score >= 0.5e0) AS tp,
+    count(*) FILTER (WHERE NOT actual AND primary_score >= 0.5e0) AS fp,
+    count(*) FILTER (WHERE NOT actual AND NOT primary_score >= 0.5e0) AS tn,
+    count(*) FILTER (WHERE actual AND NOT primary_score >= 0.5e0) AS fn
+  FROM tiers
+  UNION ALL
+  SELECT 'layered',
+    count(*) FILTER (WHERE actual AND layered_score >= 0.62e0),
+    count(*) FILTER (WHERE NOT actual AND layered_score >= 0.62e0),
+    count(*) FILTER (WHERE NOT actual AND NOT layered_score >= 0.62e0),
+    count(*) FILTER (WHERE actual AND NOT layered_score >= 0.62e0)
+  FROM tiers
+)"""
+
+
+def _pct(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN NULL ELSE {_half_up_div(f'100 * ({num})', den, 2)} END"
+
+
+CONFUSION_MATRIX_SQL = f"""WITH {_CASE_TIERS}
+SELECT tier, tp, fp, tn, fn FROM conf"""
+
+CLASSIFICATION_RATES_SQL = f"""WITH {_CASE_TIERS}
+SELECT tier, {_pct('fp', 'fp + tn')} AS fpr_pct, {_pct('tp', 'tp + fn')} AS catch_rate_pct,
+  fp AS false_declines, {_pct('fp', 'fp + tn')} AS false_decline_rate_pct
+FROM conf"""
+
+TIER_LIFT_SQL = f"""WITH {_CASE_TIERS},
+r AS (
+  SELECT tier, CASE WHEN tp + fn > 0 THEN (tp * 100.0e0) / (tp + fn) END AS catch,
+    CASE WHEN fp + tn > 0 THEN (fp * 100.0e0) / (fp + tn) END AS fpr FROM conf
+)
+SELECT {_r("(SELECT catch FROM r WHERE tier = 'layered') - (SELECT catch FROM r WHERE tier = 'primary')", 1)}
+    AS recall_gain_pp,
+  {_r("(SELECT fpr FROM r WHERE tier = 'primary') - (SELECT fpr FROM r WHERE tier = 'layered')", 1)}
+    AS fpr_drop_pp"""
+
+_SWEEP = _CASE_TIERS + """,
+sweep AS (
+  SELECT k / 100.0e0 AS threshold,
+    count(*) FILTER (WHERE actual AND layered_score >= k / 100.0e0) AS tp,
+    count(*) FILTER (WHERE NOT actual AND layered_score >= k / 100.0e0) AS fp,
+    count(*) FILTER (WHERE NOT actual AND NOT coalesce(layered_score >= k / 100.0e0, false)) AS tn,
+    count(*) FILTER (WHERE actual AND NOT coalesce(layered_score >= k / 100.0e0, false)) AS fn
+  FROM range(0, 101) g(k), tiers
+  GROUP BY k
+)"""
+
+THRESHOLD_SWEEP_SQL = f"""WITH {_SWEEP}
+SELECT threshold, tp, fp, tn, fn, {_pct('fp', 'fp + tn')} AS fpr_pct, {_pct('tp', 'tp + fn')} AS catch_rate_pct
+FROM sweep"""
+
+THRESHOLD_OPTIMIZE_SQL = f"""WITH {_SWEEP},
+best AS (SELECT min(threshold) AS threshold FROM sweep WHERE fp + tn > 0 AND fp / (fp + tn) <= 0.035e0)
+SELECT b.threshold, {_pct('s.fp', 's.fp + s.tn')} AS fpr_pct, {_pct('s.tp', 's.tp + s.fn')} AS catch_rate_pct
+FROM best b LEFT JOIN sweep s ON s.threshold = b.threshold"""
+
+
+def _drift_cte(window_expr: str, windows: list[str]) -> str:
+    feats = ("amount", "distance_from_home_km", "device_risk_score", "amount_to_avg_ratio")
+    long_parts = "\n  UNION ALL ".join(
+        f"SELECT win, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM lv" for f in feats)
+    values = ", ".join(f"('{w}')" for w in windows)
+    return _FEATURES + f""",
+lv AS (SELECT w.win, f.* FROM features f, LATERAL ({window_expr}) w(win) WHERE w.win IS NOT NULL),
+long_raw AS ({long_parts}),
+longc AS (SELECT * FROM long_raw WHERE value IS NOT NULL AND NOT isnan(value)),
+profile AS (
+  SELECT feature, count(*) AS n, quantile_cont(value, [0.1e0, 0.2e0, 0.3e0, 0.4e0, 0.5e0, 0.6e0, 0.7e0, 0.8e0, 0.9e0])
+    AS q, avg(value) AS mean
+  FROM longc WHERE win = 'baseline' GROUP BY feature
+),
+windows AS (SELECT * FROM (VALUES {values}) w(win)),
+grid AS (SELECT w.win, p.feature, b.bucket FROM windows w, profile p, range(0, 10) b(bucket)),
+bucketed AS (
+  SELECT l.win, l.feature, CAST(len(list_filter(p.q, lambda e: e <= l.value)) AS INTEGER) AS bucket
+  FROM longc l JOIN profile p USING (feature)
+),
+counts AS (SELECT win, feature, bucket, count(*) AS cnt FROM bucketed GROUP BY win, feature, bucket),
+hist AS (
+  SELECT g.win, g.feature, CAST(g.bucket AS INTEGER) AS bucket, coalesce(c.cnt, 0) AS count,
+    sum(coalesce(c.cnt, 0)) OVER (PARTITION BY g.win, g.feature) AS n
+  FROM grid g LEFT JOIN counts c ON c.win = g.win AND c.feature = g.feature AND c.bucket = g.bucket
+),
+shares AS (SELECT *, CASE WHEN n > 0 AND count / n > 0.0001e0 THEN count / n ELSE 0.0001e0 END AS share FROM hist),
+psi AS (
+  SELECT t.win, t.feature,
+    CASE WHEN max(t.n) > 0 AND max(b.n) > 0 THEN sum((t.share - b.share) * ln(t.share / b.share)) ELSE 0.0e0 END
+      AS psi
+  FROM shares t JOIN shares b ON b.win = 'baseline' AND b.feature = t.feature AND b.bucket = t.bucket
+  WHERE t.win <> 'baseline' GROUP BY t.win, t.feature
+),
+cur AS (SELECT win, feature, avg(value) AS cur FROM longc WHERE win <> 'baseline' GROUP BY win, feature),
+report AS (
+  SELECT s.win, s.feature, s.psi AS psi_raw, {_r('s.psi', 4)} AS psi,
+    CASE WHEN s.psi >= 0.25e0 THEN 'CRITICAL_DRIFT' WHEN s.psi >= 0.15e0 THEN 'MODERATE_DRIFT' ELSE 'NO_DRIFT' END
+      AS status,
+    {_r('p.mean', 2)} AS baseline_mean, coalesce({_r('c.cur', 2)}, 0.0e0) AS current_mean
+  FROM psi s JOIN profile p USING (feature) LEFT JOIN cur c ON c.win = s.win AND c.feature = s.feature
+),
+summary AS (
+  SELECT win, {_r('max(psi)', 4)} AS max_psi, max(psi) >= 0.25e0 AS requires_retraining FROM psi GROUP BY win
+),
+triggers AS (
+  SELECT *, requires_retraining AS triggered,
+    CASE WHEN requires_retraining THEN 'AUTOMATED_RETRAINING_PIPELINE_INITIATED' ELSE 'MONITORING_ACTIVE' END AS action,
+    CASE WHEN requires_retraining THEN 'v2.4.' || CAST(1 + sum(CAST(requires_retraining AS INTEGER))
+      OVER (ORDER BY win ROWS UNBOUNDED PRECEDING) AS VARCHAR) || '-ensemble' ELSE 'v2.4.1-ensemble' END
+      AS model_version_promoted
+  FROM summary
+)"""
+
+
+def _utc(day: str) -> str:
+    return f"TIMESTAMPTZ '{day} 00:00:00+00'"
+
+
+_TUMBLING_EXPR = (f"SELECT CASE WHEN f.ts >= {_utc('2026-03-01')} AND f.ts < {_utc('2026-03-15')} THEN 'baseline' "
+                  f"WHEN f.ts >= {_utc('2026-03-15')} AND f.ts < {_utc('2026-03-22')} THEN '2026-03-15' "
+                  f"WHEN f.ts >= {_utc('2026-03-22')} AND f.ts < {_utc('2026-03-29')} THEN '2026-03-22' "
+                  f"WHEN f.ts >= {_utc('2026-03-29')} AND f.ts < {_utc('2026-04-05')} THEN '2026-03-29' END")
+_TUMBLING = _drift_cte(_TUMBLING_EXPR, ["baseline", "2026-03-15", "2026-03-22", "2026-03-29"])
+_SLIDING_DAYS = [f"2026-03-{d:02d}" for d in range(15, 25)]
+_SLIDING_EXPR = (f"SELECT 'baseline' WHERE f.ts >= {_utc('2026-03-01')} AND f.ts < {_utc('2026-03-15')} "
+                 "UNION ALL SELECT strftime(d, '%Y-%m-%d') FROM range(DATE '2026-03-15', DATE '2026-03-25', "
+                 "INTERVAL 1 DAY) r(d) WHERE f.ts >= d::TIMESTAMPTZ AND f.ts < (d + INTERVAL 7 DAY)::TIMESTAMPTZ")
+_SLIDING = _drift_cte(_SLIDING_EXPR, ["baseline"] + _SLIDING_DAYS)
+
+BASELINE_PROFILE_SQL = f"""WITH {_TUMBLING}
+SELECT feature, n, list_concat([-'infinity'::DOUBLE], q, ['infinity'::DOUBLE]) AS edges, mean FROM profile"""
+
+BUCKET_HISTOGRAM_SQL = f"""WITH {_TUMBLING}
+SELECT win AS "window", feature, bucket, count, share FROM shares"""
+
+PSI_SQL = f"""WITH {_TUMBLING}
+SELECT CAST(win AS TIMESTAMP) AS window_start, feature, psi FROM psi"""
+
+DRIFT_REPORT_SQL = f"""WITH {_TUMBLING}
+SELECT CAST(win AS TIMESTAMP) AS window_start, feature, psi, status, baseline_mean, current_mean FROM report"""
+
+DRIFT_SUMMARY_SQL = f"""WITH {_TUMBLING}
+SELECT CAST(win AS TIMESTAMP) AS window_start, max_psi, requires_retraining FROM summary"""
+
+RETRAIN_TRIGGERS_SQL = f"""WITH {_TUMBLING}
+SELECT CAST(win AS TIMESTAMP) AS window_start, triggered, action, model_version_promoted FROM triggers"""
+
+DRIFT_MONITORING_SQL = f"""WITH {_TUMBLING}
+SELECT CAST(r.win AS TIMESTAMP) AS window_start, r.feature, r.psi, r.status, r.baseline_mean, r.current_mean,
+  t.max_psi, t.requires_retraining, t.action, t.model_version_promoted
+FROM report r JOIN triggers t USING (win)"""
+
+DRIFT_SLIDING_SQL = f"""WITH {_SLIDING}
+SELECT CAST(r.win AS TIMESTAMP) AS window_start, r.feature, r.psi, r.status, r.current_mean, s.requires_retraining
+FROM report r JOIN summary s USING (win)"""
+
+_HEALTH = """
+h AS (
+  SELECT request_id, deployment, ts, count(*) OVER w AS requests,
+    sum(CASE WHEN is_error THEN 1 ELSE 0 END) OVER w AS errors
+  FROM deploy_requests WHERE deployment IS NOT NULL
+  WINDOW w AS (PARTITION BY deployment ORDER BY ts, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+hb AS (SELECT *, requests >= 50 AND 100 * errors >= 2 * requests AS breach FROM h),
+fb AS (SELECT * FROM hb WHERE deployment = 'v2.5.0-candidate' AND breach ORDER BY ts, request_id LIMIT 1),
+mr AS (SELECT * FROM deploy_events WHERE deployment = 'v2.5.0-candidate' AND action = 'MANUAL_ROLLBACK'
+       ORDER BY ts, event_id LIMIT 1),
+rb AS (
+  SELECT CASE WHEN fb.ts IS NOT NULL AND (mr.ts IS NULL OR fb.ts <= mr.ts) THEN fb.ts ELSE mr.ts END AS rollback_ts,
+    CASE WHEN fb.ts IS NOT NULL AND (mr.ts IS NULL OR fb.ts <= mr.ts)
+      THEN 'Canary error rate (' || CAST(""" + _half_up_div("100 * fb.errors", "fb.requests", 2) + """ AS VARCHAR)
+        || '%) exceeded threshold (2.0%)'
+      ELSE mr.reason END AS reason,
+    'v2.5.0-candidate' AS previous_canary, 'v2.4.1-stable' AS active_version,
+    CASE WHEN fb.ts IS NOT NULL AND (mr.ts IS NULL OR fb.ts <= mr.ts) THEN fb.request_id END AS request_id,
+    'ROLLBACK_SUCCESSFUL' AS status
+  FROM (SELECT 1 AS one) o LEFT JOIN fb ON true LEFT JOIN mr ON true
+  WHERE fb.ts IS NOT NULL OR mr.ts IS NOT NULL
+),
+frozen AS (
+  SELECT hb.deployment, arg_max(hb.requests, (hb.ts, hb.request_id)) AS requests,
+    arg_max(hb.errors, (hb.ts, hb.request_id)) AS errors
+  FROM hb LEFT JOIN rb ON rb.previous_canary = hb.deployment
+  WHERE rb.rollback_ts IS NULL OR hb.ts < rb.rollback_ts
+     OR (hb.ts = rb.rollback_ts AND (rb.request_id IS NULL OR hb.request_id <= rb.request_id))
+  GROUP BY hb.deployment
+)"""
+
+CANARY_HEALTH_SQL = f"""WITH {_HEALTH}
+SELECT request_id, deployment, requests, errors, breach FROM hb"""
+
+CANARY_ROLLBACK_SQL = f"""WITH {_HEALTH}
+SELECT * FROM rb"""
+
+CANARY_STATUS_SQL = f"""WITH {_HEALTH}
+SELECT 'v2.5.0-candidate' AS canary_version, 'v2.4.1-stable' AS primary_version,
+  (SELECT count(*) FROM rb) = 0 AS is_canary_active,
+  CASE WHEN (SELECT count(*) FROM rb) = 0 THEN 10.0e0 ELSE 0.0e0 END AS canary_traffic_pct,
+  coalesce(f.requests, 0) AS requests, coalesce(f.errors, 0) AS errors,
+  coalesce({_pct('f.errors', 'f.requests')}, 0.0e0) AS canary_error_rate_pct
+FROM (SELECT 1 AS one) o LEFT JOIN frozen f ON f.deployment = 'v2.5.0-candidate'"""
+
+CANARY_REROUTED_TRAFFIC_SQL = f"""WITH {_HEALTH},
+e AS (
+  SELECT CAST(timezone('UTC', d.ts) AS DATE) AS day,
+    CASE WHEN rb.rollback_ts IS NOT NULL AND d.ts > rb.rollback_ts THEN 'v2.4.1-stable' ELSE d.deployment END
+      AS effective_deployment, d.is_error
+  FROM deploy_requests d LEFT JOIN rb ON rb.previous_canary = d.deployment WHERE d.deployment IS NOT NULL
+)
+SELECT day, effective_deployment, count(*) AS requests, count(*) FILTER (WHERE is_error) AS errors,
+  {_pct('count(*) FILTER (WHERE is_error)', 'count(*)')} AS error_rate_pct
+FROM e GROUP BY day, effective_deployment"""
+
+CANARY_ANALYSIS_SQL = f"""WITH {_HEALTH},
+deps AS (SELECT DISTINCT deployment FROM hb)
+SELECT d.deployment, d.deployment = 'v2.5.0-candidate' AS is_canary,
+  CASE WHEN d.deployment = 'v2.5.0-candidate' THEN rb.rollback_ts IS NULL ELSE true END AS active,
+  CASE WHEN d.deployment = 'v2.5.0-candidate' THEN (CASE WHEN rb.rollback_ts IS NULL THEN 10.0e0 ELSE 0.0e0 END)
+       WHEN (SELECT count(*) FROM rb) = 0 THEN 90.0e0 ELSE 100.0e0 END AS traffic_pct,
+  coalesce(f.requests, 0) AS requests, coalesce(f.errors, 0) AS errors,
+  coalesce({_pct('f.errors', 'f.requests')}, 0.0e0) AS error_rate_pct,
+  rb.rollback_ts, rb.reason AS rollback_reason
+FROM deps d LEFT JOIN frozen f USING (deployment) LEFT JOIN rb ON rb.previous_canary = d.deployment"""
+
+CANARY_ASSIGN_SQL = f"""WITH {_ACCEPTED}
+SELECT transaction_id,
+  CASE WHEN CAST(('0x' || substr(md5('canary:' || transaction_id), 1, 8)) AS BIGINT) % 100 < 10
+       THEN 'v2.5.0-candidate' ELSE 'v2.4.1-stable' END AS deployment
+FROM accepted"""
+
+LATENCY_SLA_SQL = """
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, deployment, count(*) AS requests,
+  quantile_cont(latency_ms, 0.5e0) AS p50, quantile_cont(latency_ms, 0.9e0) AS p90,
+  quantile_cont(latency_ms, 0.95e0) AS p95, quantile_cont(latency_ms, 0.99e0) AS p99,
+  count(*) / 3600.0e0 AS throughput_per_s, quantile_cont(latency_ms, 0.95e0) < 180.0e0 AS sla_met
+FROM deploy_requests GROUP BY 1, 2"""
+
+BATCH_TELEMETRY_SQL = f"""
+WITH b AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day, batch_id, count(*) AS n FROM deploy_requests GROUP BY 1, 2
+)
+SELECT day, sum(n) AS rows, count(*) AS batches,
+  CASE WHEN count(*) = 0 THEN 1.0e0 ELSE {_half_up_div('sum(n)', 'count(*)', 2)} END AS mean_batch_size,
+  max(n) AS max_batch_size
+FROM b GROUP BY day"""
