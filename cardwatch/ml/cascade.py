@@ -32,8 +32,10 @@ from cardwatch.ml.extra_trees import ExtraTreesModel, fit_extra_trees
 from cardwatch.operators import scoring
 from cardwatch.operators.assemble import PRIMARY_FEATURES, SECONDARY_FEATURES, as_model_value
 
-GBT_PARAMS = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42}
-FOREST_PARAMS = {"numTrees": 60, "maxDepth": 6, "seed": 42, "featureSubsetStrategy": "sqrt"}
+# 256 candidate thresholds per feature (MLlib's default is 32): coarse quantile
+# bins miss the clean cuts between the classes that exact tree learners find.
+GBT_PARAMS = {"maxIter": 50, "maxDepth": 4, "stepSize": 0.1, "seed": 42, "maxBins": 256}
+FOREST_PARAMS = {"numTrees": 60, "maxDepth": 6, "seed": 42, "featureSubsetStrategy": "sqrt", "maxBins": 256}
 EXTRA_TREES_PARAMS = {"n_trees": 60, "max_depth": 6, "seed": 42}
 
 PRIMARY_INPUTS = [f"m_{c}" for c in PRIMARY_FEATURES]

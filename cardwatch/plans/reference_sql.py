@@ -592,3 +592,28 @@ SELECT day, sum(n) AS rows, count(*) AS batches,
   CASE WHEN count(*) = 0 THEN 1.0e0 ELSE {_half_up_div('sum(n)', 'count(*)', 2)} END AS mean_batch_size,
   max(n) AS max_batch_size
 FROM b GROUP BY day"""
+
+
+WEAK_LABELS_SQL = """
+WITH f AS (
+  SELECT case_id,
+         coalesce(amount, 0e0) AS a, coalesce(distance_from_home_km, 0e0) AS d,
+         coalesce(amount_to_avg_ratio, 0e0) AS r, coalesce(device_risk_score, 0e0) AS k
+  FROM adjudication_cases
+),
+b AS (SELECT min(a) AS la, max(a) AS ha, min(d) AS ld, max(d) AS hd, min(r) AS lr, max(r) AS hr,
+             min(k) AS lk, max(k) AS hk FROM f),
+s AS (
+  SELECT case_id,
+         CASE WHEN ha > la THEN (a - la) / (ha - la) ELSE 0e0 END AS sa,
+         CASE WHEN hd > ld THEN (d - ld) / (hd - ld) ELSE 0e0 END AS sd,
+         CASE WHEN hr > lr THEN (r - lr) / (hr - lr) ELSE 0e0 END AS sr,
+         CASE WHEN hk > lk THEN (k - lk) / (hk - lk) ELSE 0e0 END AS sk
+  FROM f, b
+),
+p AS (SELECT case_id, 0e0 + 0.4e0 * sa + 0.3e0 * sd + 0.3e0 * sr AS ps, sr, sk FROM s)
+SELECT case_id,
+       CASE WHEN ps > 0.55e0 THEN 1 ELSE 0 END AS primary_label,
+       CASE WHEN 0.35e0 * sr + 0.35e0 * sk + 0.30e0 * ps > 0.58e0 THEN 1 ELSE 0 END AS secondary_label
+FROM p
+"""
