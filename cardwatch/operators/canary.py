@@ -26,11 +26,13 @@ def canary_assign(txns: DataFrame, traffic_pct: int = config.CANARY_TRAFFIC_PCT)
 
 def canary_health(requests: DataFrame, min_requests: int = config.CANARY_MIN_REQUESTS,
                   error_rate_pct: int = config.CANARY_ERROR_RATE_PCT,
-                  chunk_micros: int = DEFAULT_CHUNK_MICROS) -> DataFrame:
+                  chunk_micros: int = DEFAULT_CHUNK_MICROS, offsets: DataFrame | None = None) -> DataFrame:
     """Per request: running ``requests``, ``errors`` of its deployment and the ``breach`` flag.
 
     An unknown outcome (NULL ``is_error``) counts as a request without error.
     The budget is compared in integers: 100 * errors >= pct * requests.
+    ``offsets`` (deployment, requests, errors), one row per deployment, holds
+    counts carried over from earlier requests (a stream's state).
     """
     rows = requests.filter(F.col("deployment").isNotNull()).select(
         "request_id", "deployment", "ts", F.unix_micros("ts").alias("_t"), F.lit(1).cast("long").alias("_n"),
@@ -40,6 +42,11 @@ def canary_health(requests: DataFrame, min_requests: int = config.CANARY_MIN_REQ
         F.lit(100) * F.col("errors") >= F.lit(error_rate_pct) * F.col("requests"))
     out = run.select("request_id", "deployment", "ts", F.col("run__n").alias("requests"),
                      F.col("run__e").alias("errors"))
+    if offsets is not None:
+        off = offsets.select("deployment", F.col("requests").alias("_r0"), F.col("errors").alias("_e0"))
+        out = out.join(off, "deployment", "left").select(
+            "request_id", "deployment", "ts", (F.col("requests") + F.coalesce("_r0", F.lit(0))).alias("requests"),
+            (F.col("errors") + F.coalesce("_e0", F.lit(0))).alias("errors"))
     return out.withColumn("breach", breach)
 
 
@@ -68,7 +75,7 @@ def canary_rollback(health: DataFrame, events: DataFrame, canary: str = config.C
         F.lit("ROLLBACK_SUCCESSFUL").alias("status"))
 
 
-def _frozen_counts(health: DataFrame, rollback: DataFrame, deployment: str) -> DataFrame:
+def frozen_counts(health: DataFrame, rollback: DataFrame, deployment: str) -> DataFrame:
     """Requests and errors of the deployment's last row at or before its rollback (or its last row)."""
     h = health.filter(F.col("deployment") == deployment)
     rb = rollback.select(F.col("previous_canary").alias("deployment"), "rollback_ts",
@@ -83,7 +90,7 @@ def _frozen_counts(health: DataFrame, rollback: DataFrame, deployment: str) -> D
 
 def canary_status(health: DataFrame, rollback: DataFrame, spark, canary: str = config.CANARY_VERSION) -> DataFrame:
     """One row: active flag, traffic share, frozen requests and errors, error rate."""
-    frozen = _frozen_counts(health, rollback, canary)
+    frozen = frozen_counts(health, rollback, canary)
     one = spark.createDataFrame([(canary,)], "deployment string")
     rb = rollback.select(F.col("previous_canary").alias("deployment"), "rollback_ts")
     j = one.join(frozen, "deployment", "left").join(rb, "deployment", "left")
