@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.operators import drift
 from cardwatch.plans.inputs import featured_transactions
-from cardwatch.session import run_folder
+from cardwatch.session import checkpoint_root, run_folder
 from cardwatch.sources.sinks import append_table, write_table
 
 BASELINE_START = dt.date(2026, 3, 1)
@@ -40,7 +40,13 @@ def label_tumbling(ts: Column, starts=TARGET_STARTS, days: int = WINDOW_DAYS) ->
 
 
 def drift_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return featured_transactions(spark, data_dir).select("ts", *config.DRIFT_FEATURES)
+    """Event time and the monitored features of every accepted transaction, saved once.
+
+    Profiling, histograms, means and the trigger log all read this narrow
+    table, so the feature windows behind it are computed a single time.
+    """
+    checkpoint_root(spark)
+    return featured_transactions(spark, data_dir).select("ts", *config.DRIFT_FEATURES).checkpoint(eager=True)
 
 
 def _profile_and_long(frame: DataFrame, exact: bool = True):
