@@ -82,8 +82,7 @@ def ingest_card_txns(raw: DataFrame) -> IngestResult:
 _BODY_FIELDS = ("transaction_id", "user_id", "card_id", "amount", "merchant_category_code", "merchant_id",
                 "timestamp", "device_id", "ip_address", "location_lat", "location_lon",
                 "distance_from_home_km", "is_international", "is_fraud_ground_truth")
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _BODY_FIELDS]
-                            + [T.StructField("_corrupt", T.StringType())])
+_CORRUPT_SCHEMA = T.StructType([T.StructField("_corrupt", T.StringType())])
 _DOUBLE_FIELDS = ("amount", "location_lat", "location_lon", "distance_from_home_km")
 _BOOL_FIELDS = ("is_international", "is_fraud_ground_truth")
 
@@ -112,18 +111,24 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
     absent booleans to false, absent ``transaction_id`` to the content hash.
     """
     # Leading and trailing white space of any kind (spaces, newlines, tabs) is ignored.
-    body = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
-    parsed = payloads.select(
-        "request_id", "received_at", "channel", "body",
-        F.from_json(body, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"),
-        F.json_object_keys(body).alias("_keys"))
+    trimmed = payloads.select("request_id", "received_at",
+                              F.regexp_replace(F.col("body"), r"^\s+|\s+$", "").alias("_body"))
+    # One pass each: the field texts (json_tuple is a generator, so the optimizer
+    # cannot split it into one parse per field), the key list, and the
+    # malformed-record flag.
+    parsed = trimmed.select(
+        "request_id", "received_at",
+        F.json_tuple(F.col("_body"), *_BODY_FIELDS).alias(*[f"_raw_{n}" for n in _BODY_FIELDS]),
+        F.json_object_keys(F.col("_body")).alias("_keys"),
+        F.from_json(F.col("_body"), _CORRUPT_SCHEMA,
+                    {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})["_corrupt"].alias("_corrupt"))
 
     def present(name: str) -> Column:
         return F.array_contains(F.col("_keys"), name)
 
     typed = {}
     for name in _BODY_FIELDS:
-        raw = F.col(f"j.{name}")
+        raw = F.col(f"_raw_{name}")
         if name in _DOUBLE_FIELDS:
             typed[name] = raw.try_cast("double")
         elif name == "merchant_category_code":
@@ -136,8 +141,7 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
         else:
             typed[name] = raw
     cols = [F.col("request_id"), F.col("received_at"), F.col("_keys")] + [
-        typed[n].alias(n) for n in _BODY_FIELDS] + [
-        F.col(f"j.{n}").alias(f"_raw_{n}") for n in _BODY_FIELDS] + [F.col("j._corrupt").alias("_corrupt")]
+        typed[n].alias(n) for n in _BODY_FIELDS] + [F.col(f"_raw_{n}") for n in _BODY_FIELDS] + [F.col("_corrupt")]
     t = parsed.select(*cols)
 
     reason = F.when(F.col("_keys").isNull() | F.col("_corrupt").isNotNull(), F.lit("invalid_json"))
