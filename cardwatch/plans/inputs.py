@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.operators.device import with_device_risk
 from cardwatch.operators.velocity import with_velocity
 from cardwatch.sources.ingest import ingest_card_txns
+from cardwatch.session import checkpoint_root
 from cardwatch.sources.tables import read_table
 
 
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, defaulted transactions, one row per transaction_id."""
-    return ingest_card_txns(read_table(spark, data_dir, "card_txns")).accepted
+    """Validated, defaulted transactions, one row per transaction_id, saved once.
+
+    Feature plans read the transactions in several branches (events, window
+    probes, chunk totals, the join back); saving the de-duplicated table to
+    the checkpoint folder means the raw records are scanned and shuffled once
+    instead of once per branch.
+    """
+    checkpoint_root(spark)
+    return ingest_card_txns(read_table(spark, data_dir, "card_txns")).accepted.checkpoint(eager=True)
 
 
 def featured(txns: DataFrame, device_risk: DataFrame) -> DataFrame:

@@ -146,3 +146,25 @@ def test_model_roundtrip_gives_same_scores(spark, sf_dir, model_dir, tmp_path):
     a = models.score(cases).select("case_id", "final_raw").toPandas().sort_values("case_id")
     b = again.score(cases).select("case_id", "final_raw").toPandas().sort_values("case_id")
     assert np.allclose(a["final_raw"].to_numpy(), b["final_raw"].to_numpy())
+
+
+def test_canary_model_comparison_accounts_for_every_request(spark, sf_dir):
+    out = model_jobs.canary_model_comparison_job(spark, sf_dir).toPandas()
+    requests = read_table(spark, sf_dir, "deploy_requests").toPandas()
+    assert out["n_requests"].sum() == len(requests)
+    assert (out["n_scored"] <= out["n_requests"]).all()
+    assert (out["n_approve"] + out["n_challenge"] + out["n_decline"] == out["n_scored"]).all()
+    scored = out[out["n_scored"] > 0]
+    assert np.allclose(scored["approve_pct"] + scored["challenge_pct"] + scored["decline_pct"], 100.0, atol=0.03)
+    assert set(out["model_version"]) == set(requests["model_version"])
+
+
+def test_retrain_and_validate_reports_both_models_on_the_same_held_out_rows(spark, sf_dir):
+    out = model_jobs.retrain_and_validate_job(spark, sf_dir).toPandas().set_index("model")
+    assert "incumbent" in out.index
+    if "challenger" in out.index:
+        ch, inc = out.loc["challenger"], out.loc["incumbent"]
+        assert ch["n_held_out"] == inc["n_held_out"] > 0
+        assert ch["model_version"].startswith("v2.4.") and ch["model_version"] != "v2.4.1-ensemble"
+        assert 0.0 <= ch["auc"] <= 1.0
+        assert bool(ch["promoted"]) == bool(ch["auc"] > inc["auc"] and ch["fpr_pct"] <= inc["fpr_pct"])
