@@ -28,6 +28,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,13 +213,21 @@ def fit_extra_trees(df: DataFrame, features: list[str], label: str = "label", gr
             go_right = F.when(F.col("x")[f] <= thr, F.lit(0)).otherwise(F.lit(1)).cast("long")
             return F.when(f.isNull(), node).otherwise(node * F.lit(2) + go_right)
 
-        rows = rows.select("x", "y", F.transform("nodes", step).alias("nodes")).checkpoint(eager=True)
+        # Kept in memory (spilling to disk) between levels; a lost block is
+        # rebuilt from the saved rows of level 0 by the few projections since.
+        moved = rows.select("x", "y", F.transform("nodes", step).alias("nodes")).persist(StorageLevel.MEMORY_AND_DISK)
+        moved.count()
+        if depth > 0:
+            rows.unpersist()
+        rows = moved
 
-    leaf_stats = rows.select(F.posexplode("nodes").alias("slot", "node"), "y").filter(F.col("node") >= 1) \
+    leaf_rows = rows
+    leaf_stats = leaf_rows.select(F.posexplode("nodes").alias("slot", "node"), "y").filter(F.col("node") >= 1) \
         .groupBy("slot", "node").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")).collect()
     leaves = [dict() for _ in range(n_slots)]
     for r in leaf_stats:
         leaves[r["slot"]][r["node"]] = (int(r["n"]), int(r["pos"]))
+    leaf_rows.unpersist()
     models = []
     for g in range(len(groups)):
         sl = range(g * n_trees, (g + 1) * n_trees)
