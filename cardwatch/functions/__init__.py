@@ -1,0 +1 @@
+"""Column helpers and distributed quantiles shared by the operators."""
