@@ -50,10 +50,15 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Replace the ``_epoch = epoch`` partition of the sink table at ``path``."""
+def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: list[str] | None = None) -> None:
+    """Replace the ``_epoch = epoch`` partitions of the sink table at ``path``.
+
+    ``partition_by`` adds leading partition columns (for example an event
+    hour), so readers can prune by them; a replay still replaces only the
+    partitions of its own epoch.
+    """
     (df.withColumn(EPOCH_COL, F.lit(epoch).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH_COL).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(partition_by or []), EPOCH_COL).parquet(path))
 
 
 class EpochStore:

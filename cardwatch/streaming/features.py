@@ -6,31 +6,35 @@ give it. Event time is the greatest ``ts`` seen so far minus ``delay``
 (4 days). A row whose ``ts`` is already behind event time on arrival is late:
 it is counted, kept in a late table and affects nothing else.
 
-Keyed state, versioned per micro-batch (see :mod:`cardwatch.streaming.epochs`):
-
-* ``pending``: held rows (full accepted records);
-* ``recent``: emitted rows of the last 24 h before event time, plus each
-  user's last emitted row (the context that later rows need);
-* ``users``: per user, the cumulative count and amount in cents (never
-  expire);
-* ``meta``: greatest ``ts`` seen and the number of late rows.
-
-Each batch runs the batch feature operator over ``recent`` plus the rows it
-emits; all context rows are strictly earlier than every emitted row, so the
-windowed counts, recency and ratio are exact, and cumulative counts are the
-stored totals plus the running count of the emitted rows.
+State:
+
+* ``events``: every on-time row, appended once, partitioned by event hour and
+  epoch. A batch releases the rows with ``ts`` in [previous event time, event
+  time), and reads the 24 h before that as context, both by hour-partition
+  pruning: nothing is rewritten, and a replayed epoch rewrites only its own
+  partitions;
+* ``users`` (versioned per epoch): per user, the cumulative count and amount
+  in cents (never expire) and the last released row, for recency across gaps
+  longer than a day;
+* ``meta`` (versioned per epoch): greatest ``ts`` seen and the late-row count.
+
+Each batch runs the batch feature operator over the context plus the rows it
+releases; all context rows are strictly earlier than every released row, so
+the windowed counts, recency and ratio are exact, and cumulative counts are
+the stored totals plus the running count of the released rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import cents_average, to_cents
 from cardwatch.operators.velocity import amount_ratio, velocity_features
-from cardwatch.streaming.epochs import EpochStore
+from cardwatch.streaming.epochs import EPOCH_COL, EpochStore, path_exists, write_epoch
 
 DELAY = dt.timedelta(days=4)
 DAY = dt.timedelta(days=1)
@@ -38,51 +42,71 @@ DAY = dt.timedelta(days=1)
 FEATURE_COLUMNS = ["transaction_id", "user_id", "ts", "txn_count_1h", "txn_count_24h", "avg_amount_24h",
                    "txn_count_cum", "time_since_last_txn_sec", "amount_to_avg_ratio"]
 _CONTEXT = ["transaction_id", "user_id", "ts", "amount"]
+HOUR_MICROS = 3_600_000_000
+
+
+def _hour(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)).cast("long")
+
+
+def _events_between(spark, path: str, lo: dt.datetime | None, hi: dt.datetime | None, max_epoch: int) -> DataFrame:
+    """On-time rows with lo <= ts < hi (open ends when None), written by epochs up to ``max_epoch``."""
+    rows = spark.read.parquet(path).filter(F.col(EPOCH_COL) <= F.lit(max_epoch))
+    if lo is not None:
+        rows = rows.filter((F.col("_hour") >= _hour(F.lit(lo))) & (F.col("ts") >= F.lit(lo)))
+    if hi is not None:
+        rows = rows.filter((F.col("_hour") <= _hour(F.lit(hi))) & (F.col("ts") < F.lit(hi)))
+    return rows.drop("_hour", EPOCH_COL)
 
 
 def features_step(store: EpochStore, epoch: int, new_rows: DataFrame | None, finish: bool = False,
-                  delay: dt.timedelta = DELAY) -> tuple[DataFrame, DataFrame | None]:
+                  delay: dt.timedelta = DELAY) -> tuple[DataFrame | None, DataFrame | None]:
     """Fold one micro-batch of accepted rows into the state; return ``(emitted, late)``.
 
     ``emitted`` holds the accepted columns plus the velocity features of the
     rows released by this batch (all held rows when ``finish``); ``late`` the
-    late rows of this batch (or None). The new state is written as version
-    ``epoch``; the caller commits the epoch after writing its sinks.
+    late rows of this batch (or None). State is written for ``epoch``; the
+    caller commits the epoch after writing its sinks.
     """
     spark = store.spark
+    events_path = os.path.join(store.root, "events")
     prev = store.latest_before(epoch)
-    pending = store.read("pending", prev)
-    recent = store.read("recent", prev)
     users = store.read("users", prev)
     meta = store.read("meta", prev)
     m = meta.first() if meta is not None else None
     max_prev, late_prev = (m["max_ts"], m["late_rows"]) if m else (None, 0)
     cutoff_prev = max_prev - delay if max_prev is not None else None
 
-    late, n_late, pool, max_ts = None, 0, pending, max_prev
+    late, n_late, max_ts = None, 0, max_prev
     if new_rows is not None:
-        arrived = new_rows
+        on_time = new_rows
         if cutoff_prev is not None:
             is_late = F.col("ts") < F.lit(cutoff_prev)
-            late = arrived.filter(is_late)
-            arrived = arrived.filter(~is_late)
+            late = new_rows.filter(is_late)
+            on_time = new_rows.filter(~is_late)
         stats = new_rows.agg(F.max("ts").alias("mx"),
-                             F.count_if(F.col("ts") < F.lit(cutoff_prev)) if cutoff_prev is not None
-                             else F.lit(0).alias("nl")).first()
-        if stats[0] is not None:
-            max_ts = stats[0] if max_ts is None else max(max_ts, stats[0])
-        n_late = int(stats[1] or 0)
-        pool = arrived if pool is None else pool.unionByName(arrived)
-    if pool is None:
-        pool = spark.createDataFrame([], new_rows.schema) if new_rows is not None else None
-    if pool is None:
-        return None, None
+                             (F.count_if(F.col("ts") < F.lit(cutoff_prev)) if cutoff_prev is not None
+                              else F.lit(0)).alias("nl")).first()
+        if stats["mx"] is not None:
+            max_ts = stats["mx"] if max_ts is None else max(max_ts, stats["mx"])
+        n_late = int(stats["nl"] or 0)
+        write_epoch(on_time.withColumn("_hour", _hour(F.col("ts"))), events_path, epoch, ["_hour"])
+    if not path_exists(spark, events_path):
+        return None, late
 
     cutoff = None if (finish or max_ts is None) else max_ts - delay
-    emit = pool if cutoff is None else pool.filter(F.col("ts") < F.lit(cutoff))
-    hold = pool.filter(F.lit(False)) if cutoff is None else pool.filter(F.col("ts") >= F.lit(cutoff))
-
-    context = recent.select(*_CONTEXT) if recent is not None else None
+    emit = _events_between(spark, events_path, cutoff_prev, cutoff, epoch)
+    released_users = emit.select("user_id").distinct()
+    context = None
+    if cutoff_prev is not None:
+        # Released rows of the 24 h before this release, for the users released now.
+        context = _events_between(spark, events_path, cutoff_prev - DAY, cutoff_prev, epoch - 1) \
+            .select(*_CONTEXT).join(released_users, "user_id", "left_semi")
+    if users is not None:
+        last = users.filter(F.col("last_ts").isNotNull()).select(
+            F.col("last_tid").alias("transaction_id"), "user_id", F.col("last_ts").alias("ts"),
+            F.col("last_amount").alias("amount")).join(released_users, "user_id", "left_semi")
+        context = last if context is None else context.unionByName(last).dropDuplicates(["transaction_id"])
     both = emit.select(*_CONTEXT)
     if context is not None:
         both = context.unionByName(both)
@@ -108,24 +132,25 @@ def features_step(store: EpochStore, epoch: int, new_rows: DataFrame | None, fin
         amount_ratio(F.col("amount"), F.col("avg_amount_24h_raw")).alias("amount_to_avg_ratio"))
     emitted = emitted.checkpoint(eager=True)
 
-    # New state, version ``epoch``.
-    added = emitted.groupBy("user_id").agg(F.count(F.lit(1)).alias("_dn"), F.sum(to_cents("amount")).alias("_dc"))
+    # Per-user totals and last released row, version ``epoch``.
+    added = emitted.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_dn"), F.sum(to_cents("amount")).alias("_dc"),
+        F.max(F.struct("ts", "transaction_id", "amount")).alias("_last"))
     if users is not None:
-        new_users = users.join(added, "user_id", "full_outer").select(
+        j = users.join(added, "user_id", "full_outer")
+        new_users = j.select(
             "user_id", (F.coalesce("n_cum", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_cum"),
-            (F.coalesce("c_cum", F.lit(0)) + F.coalesce("_dc", F.lit(0))).cast("long").alias("c_cum"))
+            (F.coalesce("c_cum", F.lit(0)) + F.coalesce("_dc", F.lit(0))).cast("long").alias("c_cum"),
+            F.coalesce(F.col("_last.ts"), F.col("last_ts")).alias("last_ts"),
+            F.coalesce(F.col("_last.transaction_id"), F.col("last_tid")).alias("last_tid"),
+            F.when(F.col("_last").isNotNull(), F.col("_last.amount")).otherwise(F.col("last_amount"))
+            .alias("last_amount"))
     else:
         new_users = added.select("user_id", F.col("_dn").cast("long").alias("n_cum"),
-                                 F.col("_dc").cast("long").alias("c_cum"))
-    seen = both
-    last = seen.groupBy("user_id").agg(F.max(F.struct("ts", "transaction_id", "amount")).alias("_l")).select(
-        F.col("_l.transaction_id").alias("transaction_id"), "user_id", F.col("_l.ts").alias("ts"),
-        F.col("_l.amount").alias("amount"))
-    keep = seen if cutoff is None else seen.filter(F.col("ts") > F.lit(cutoff - DAY))
-    new_recent = keep.unionByName(last).dropDuplicates(["transaction_id"])
+                                 F.col("_dc").cast("long").alias("c_cum"), F.col("_last.ts").alias("last_ts"),
+                                 F.col("_last.transaction_id").alias("last_tid"),
+                                 F.col("_last.amount").alias("last_amount"))
     store.write("users", epoch, new_users)
-    store.write("recent", epoch, new_recent)
-    store.write("pending", epoch, hold)
     store.write("meta", epoch, spark.createDataFrame(
         [(max_ts, int(late_prev) + n_late)], "max_ts timestamp, late_rows bigint"))
     return emitted, late
