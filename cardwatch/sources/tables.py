@@ -14,7 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Event times are UTC and the jobs cut days and hours in UTC, so the
+    session time zone is set to UTC before any plan is built.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
