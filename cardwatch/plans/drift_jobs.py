@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.operators import drift
 from cardwatch.plans.inputs import featured_transactions
+from cardwatch.plans.scorecard_jobs import scorecard_results
 from cardwatch.session import checkpoint_root, run_folder
 from cardwatch.sources.sinks import append_table, write_table
 
@@ -179,3 +180,24 @@ def drift_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = drift.drift_summary(psi)
     return report.join(summary, "window").select(_start(), "feature", "psi", "status", "current_mean",
                                                  "requires_retraining")
+
+
+SCORE_FEATURES = ("fraud_probability", "primary_score")
+
+
+def score_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly PSI of the cascade's own scores against the baseline weeks.
+
+    Feature drift says the inputs moved; score drift says the decisions moved.
+    The scorecard's primary and final scores of every accepted transaction go
+    through the same baseline deciles, buckets and PSI thresholds as the
+    monitored features.
+    """
+    checkpoint_root(spark)
+    frame = scorecard_results(spark, data_dir).select("ts", *SCORE_FEATURES).checkpoint(eager=True)
+    labelled = frame.withColumn("window", label_tumbling(F.col("ts"))).filter(F.col("window").isNotNull())
+    long = drift.long_values(labelled, "window", SCORE_FEATURES)
+    profile = drift.baseline_profile(long.filter(F.col("window") == drift.BASELINE))
+    hist = drift.bucket_histogram(long, profile, drift.report_grid(spark, _windows(), SCORE_FEATURES))
+    report = drift.drift_report(drift.psi(hist), long, profile)
+    return report.select(_start(), "feature", "psi", "status", "baseline_mean", "current_mean")

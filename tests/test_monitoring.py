@@ -1,6 +1,7 @@
 """Evaluation, drift, canary and telemetry jobs against DuckDB SQL."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cardwatch.plans import canary_jobs, drift_jobs, evaluation_jobs, reference_sql as R
@@ -53,3 +54,30 @@ def test_baseline_profile_matches_numpy(spark, sf_dir):
         assert got.n == row.n
         assert np.allclose(np.array(got.edges, dtype=float), np.array(row.edges, dtype=float), rtol=1e-12, atol=1e-12)
         assert abs(got["mean"] - row["mean"]) < 1e-9
+
+
+def _numpy_psi(base: np.ndarray, target: np.ndarray) -> float:
+    """PSI by hand: interpolated deciles of the baseline, left-closed bins, shares floored at 1e-4."""
+    if len(base) == 0 or len(target) == 0:
+        return 0.0
+    inner = np.percentile(base, np.arange(10, 100, 10))
+
+    def shares(x):
+        b = np.searchsorted(inner, x, side="right")
+        return np.maximum(np.bincount(b, minlength=10) / len(x), 1e-4)
+    e, a = shares(base), shares(target)
+    return float(np.sum((a - e) * np.log(a / e)))
+
+
+def test_score_drift_matches_numpy(spark, sf_dir):
+    from cardwatch.plans import scorecard_jobs
+    got = drift_jobs.score_drift_job(spark, sf_dir).toPandas()
+    scores = scorecard_jobs.scorecard_results(spark, sf_dir).select("ts", "fraud_probability", "primary_score").toPandas()
+    ts = scores["ts"]
+    base = scores[(ts >= "2026-03-01") & (ts < "2026-03-15")]
+    assert len(got) == 3 * 2
+    for _, row in got.iterrows():
+        start = row["window_start"]
+        tgt = scores[(ts >= start) & (ts < start + pd.Timedelta(days=7))]
+        expected = _numpy_psi(base[row["feature"]].to_numpy(), tgt[row["feature"]].to_numpy())
+        assert abs(row["psi"] - expected) < 1e-4 + 1e-9, (row["window_start"], row["feature"], row["psi"], expected)
