@@ -52,6 +52,9 @@ class TransactionPipeline:
     def __init__(self, spark: SparkSession, out_dir: str, stages: tuple[str, ...] = ("ingest",),
                  device_risk: DataFrame | None = None, models=None, profile: DataFrame | None = None,
                  dedupe: dt.timedelta = DELAY):
+        unknown = set(stages) - set(STAGES)
+        if unknown:
+            raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
         checkpoint_root(spark)
         self.spark = spark
         self.stages = set(stages) | {"ingest"}
