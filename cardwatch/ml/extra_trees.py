@@ -154,6 +154,7 @@ def fit_extra_trees(df: DataFrame, features: list[str], label: str = "label", gr
                      F.concat(*[F.array_repeat(m, n_trees) for m in member]).alias("nodes")).checkpoint(eager=True)
 
     splits = [dict() for _ in range(n_slots)]
+    stale = None
     for depth in range(max_depth):
         level = rows.select(F.posexplode("nodes").alias("slot", "node"), "x", "y") \
             .filter(F.col("node") >= F.lit(1 << depth))
@@ -161,6 +162,10 @@ def fit_extra_trees(df: DataFrame, features: list[str], label: str = "label", gr
             F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos"),
             *[F.min(F.col("x")[j]).alias(f"lo{j}") for j in range(len(features))],
             *[F.max(F.col("x")[j]).alias(f"hi{j}") for j in range(len(features))]).collect()
+        if stale is not None:
+            # The statistics pass has just filled the cache of this level's rows.
+            stale.unpersist()
+            stale = None
         candidates, node_stats = [], {}
         for r in stats:
             n, pos = r["n"], r["pos"]
@@ -213,12 +218,12 @@ def fit_extra_trees(df: DataFrame, features: list[str], label: str = "label", gr
             go_right = F.when(F.col("x")[f] <= thr, F.lit(0)).otherwise(F.lit(1)).cast("long")
             return F.when(f.isNull(), node).otherwise(node * F.lit(2) + go_right)
 
-        # Kept in memory (spilling to disk) between levels; a lost block is
-        # rebuilt from the saved rows of level 0 by the few projections since.
+        # Kept in memory (spilling to disk) between levels, filled by the next
+        # statistics pass; a lost block is rebuilt from the saved rows of level
+        # 0 by the few projections since.
         moved = rows.select("x", "y", F.transform("nodes", step).alias("nodes")).persist(StorageLevel.MEMORY_AND_DISK)
-        moved.count()
         if depth > 0:
-            rows.unpersist()
+            stale = rows
         rows = moved
 
     leaf_rows = rows
@@ -228,6 +233,8 @@ def fit_extra_trees(df: DataFrame, features: list[str], label: str = "label", gr
     for r in leaf_stats:
         leaves[r["slot"]][r["node"]] = (int(r["n"]), int(r["pos"]))
     leaf_rows.unpersist()
+    if stale is not None:
+        stale.unpersist()
     models = []
     for g in range(len(groups)):
         sl = range(g * n_trees, (g + 1) * n_trees)
