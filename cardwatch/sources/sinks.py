@@ -16,6 +16,14 @@ BUCKET_COL = "_bucket"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write parquet; a partitioned table is first rebalanced on its partition columns.
+
+    The rebalance lets adaptive execution give each partition value a few
+    files of the advisory size (splitting a large day, merging small ones)
+    instead of one small file per task and value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
