@@ -292,10 +292,17 @@ def canary_model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str
     total = requests.groupBy("deployment", "model_version").agg(F.count(F.lit(1)).alias("n_requests"))
     out = total.join(mix, ["deployment", "model_version"], "left").fillna(
         0, ["n_scored", "n_approve", "n_challenge", "n_decline", "n_escalated"])
-    return out.select(
+    mix = out.select(
         "deployment", "model_version", "n_requests", "n_scored", "n_approve", "n_challenge", "n_decline",
         pct(F.col("n_approve"), F.col("n_scored")).alias("approve_pct"),
         pct(F.col("n_challenge"), F.col("n_scored")).alias("challenge_pct"),
         pct(F.col("n_decline"), F.col("n_scored")).alias("decline_pct"),
         pct(F.col("n_escalated"), F.col("n_scored")).alias("escalated_pct"),
         half_up("_avg", 4).alias("avg_fraud_probability"))
+    # Differences from the stable arm, in percentage points (its row is one row, joined on a constant key).
+    stable = mix.filter((F.col("deployment") == F.lit(config.STABLE_VERSION))
+                        & (F.col("model_version") == F.lit(config.ENSEMBLE_VERSION))).select(
+        F.lit(1).alias("_one"), *[F.col(f"{d}_pct").alias(f"_s_{d}") for d in ("approve", "challenge", "decline")])
+    j = mix.withColumn("_one", F.lit(1)).join(F.broadcast(stable), "_one", "left")
+    return j.select(*mix.columns, *[half_up(F.col(f"{d}_pct") - F.col(f"_s_{d}"), 2).alias(f"{d}_pp_vs_stable")
+                                    for d in ("approve", "challenge", "decline")])

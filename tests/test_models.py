@@ -157,6 +157,9 @@ def test_canary_model_comparison_accounts_for_every_request(spark, sf_dir):
     scored = out[out["n_scored"] > 0]
     assert np.allclose(scored["approve_pct"] + scored["challenge_pct"] + scored["decline_pct"], 100.0, atol=0.03)
     assert set(out["model_version"]) == set(requests["model_version"])
+    stable = out[(out["deployment"] == "v2.4.1-stable") & (out["model_version"] == "v2.4.1-ensemble")]
+    assert len(stable) == 1
+    assert (stable[["approve_pp_vs_stable", "challenge_pp_vs_stable", "decline_pp_vs_stable"]] == 0).all().all()
 
 
 def test_retrain_and_validate_reports_both_models_on_the_same_held_out_rows(spark, sf_dir):
