@@ -19,6 +19,7 @@ work on any cluster store.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +107,7 @@ def committed_rows(spark: SparkSession, path: str, store: EpochStore) -> DataFra
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
+    # A unique name, so jobs of the same kind can run side by side in one session.
+    query = (stream.writeStream.queryName(f"{name}_{uuid.uuid4().hex[:8]}").foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
