@@ -171,3 +171,14 @@ def test_retrain_and_validate_reports_both_models_on_the_same_held_out_rows(spar
         assert ch["model_version"].startswith("v2.4.") and ch["model_version"] != "v2.4.1-ensemble"
         assert 0.0 <= ch["auc"] <= 1.0
         assert bool(ch["promoted"]) == bool(ch["auc"] > inc["auc"] and ch["fpr_pct"] <= inc["fpr_pct"])
+
+
+def test_score_transactions_on_odd_rows_follows_the_rules(spark, odd_dir, tmp_path):
+    """NULL ids, repeated deliveries and missing fields: one row per accepted transaction, rules intact."""
+    out = model_jobs.score_transactions_job(spark, odd_dir, str(tmp_path)).toPandas()
+    accepted = duck(odd_dir, R.INGEST_CARD_TXNS_SQL)
+    assert out["transaction_id"].is_unique
+    assert set(out["transaction_id"]) == set(accepted["transaction_id"])
+    assert (out.loc[~out["escalated_to_ensemble"], "secondary_score"] == 0.0).all()
+    assert out["fraud_probability"].between(0.0, 1.0).all()
+    assert set(out["decision"]) <= {"APPROVE", "CHALLENGE", "DECLINE"}
