@@ -116,8 +116,8 @@ class CascadeModels:
     extra: ExtraTreesModel
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.primary.write().overwrite().save(os.path.join(path, "primary"))
-        self.forest.write().overwrite().save(os.path.join(path, "random_forest"))
+        self.primary.write().save(os.path.join(path, "primary"))
+        self.forest.write().save(os.path.join(path, "random_forest"))
         self.extra.save(spark, os.path.join(path, "extra_trees"))
 
     @staticmethod

@@ -104,9 +104,9 @@ class ExtraTreesModel:
         return spark.createDataFrame(rows, NODE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        self.to_frame(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/nodes")
         spark.createDataFrame([(i, name) for i, name in enumerate(self.features)], "position int, feature string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
+            .coalesce(1).write.mode("errorifexists").parquet(f"{path}/features")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ExtraTreesModel":

@@ -49,7 +49,7 @@ def train_primary_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit the primary on the first 70% of cases, save it, report AUC on the rest."""
     out_dir = out_dir or run_folder(spark, "train_primary")
     cases, model = _fit_primary_on_first(spark, data_dir)
-    model.write().overwrite().save(os.path.join(out_dir, "primary"))
+    model.write().save(os.path.join(out_dir, "primary"))
     held_out = K.primary_probability(model, cases.filter(~F.col("_first")))
     row = (cases.filter(F.col("_first")).count(), K.GBT_PARAMS["maxIter"], K.auc(held_out, "primary_prob"))
     return spark.createDataFrame([row], "n_train bigint, n_trees int, auc double")
@@ -80,7 +80,7 @@ def train_random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | N
         scored = K.forest_probability(model, rows.filter(F.col("_fold") == f)).select("label", "p_rf")
         out_of_fold = scored if out_of_fold is None else out_of_fold.unionByName(scored)
     final = K.fit_forest(rows)
-    final.write().overwrite().save(os.path.join(out_dir, "random_forest"))
+    final.write().save(os.path.join(out_dir, "random_forest"))
     row = (rows.count(), K.FOREST_PARAMS["numTrees"], K.auc(out_of_fold, "p_rf"))
     return spark.createDataFrame([row], "n_train bigint, n_trees int, auc double")
 

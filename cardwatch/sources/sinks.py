@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 BUCKET_COL = "_bucket"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write parquet; a partitioned table is first rebalanced on its partition columns.
 
+    By default an existing table is never replaced: jobs write into a fresh
+    folder of their own.
+
     The rebalance lets adaptive execution give each partition value a few
     files of the advisory size (splitting a large day, merging small ones)
     instead of one small file per task and value.

@@ -90,6 +90,7 @@ class EpochStore:
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
+        """Write version ``epoch``; only a retry of the same micro-batch replaces it."""
         df.write.mode("overwrite").parquet(self.state_path(name, epoch))
 
     def commit(self, epoch: int) -> None:
