@@ -18,9 +18,9 @@ from cardwatch.ml import cascade as K
 from cardwatch.ml.cases import fold_of, model_cases, primary_split, N_FOLDS
 from cardwatch.ml.weak_labels import weak_labels
 from cardwatch.operators import evaluation, scoring
-from cardwatch.plans.drift_jobs import drift_frame, monitor
-from cardwatch.plans.inputs import featured_transactions
-from cardwatch.plans.label_jobs import verdicts
+from cardwatch.operators.labels import effective_labels
+from cardwatch.plans.drift_jobs import monitor
+from cardwatch.plans.inputs import accepted_transactions, featured, featured_transactions
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import write_table
 from cardwatch.sources.tables import read_table
@@ -179,11 +179,19 @@ def _ordered_key(ts: str = "ts", tid: str = "transaction_id"):
     return F.concat(F.lpad(F.unix_micros(F.col(ts)).cast("string"), 20, "0"), F.lit("|"), F.col(tid))
 
 
-def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted transactions with their features and a confirmed verdict as 0/1 ``label``."""
-    confirmed = verdicts(spark, data_dir).filter(F.col("confirmed_fraud").isNotNull()).select(
+def labelled_transactions(spark: SparkSession, data_dir: str, accepted: DataFrame | None = None,
+                          feats: DataFrame | None = None) -> DataFrame:
+    """Accepted transactions with their features and a confirmed verdict as 0/1 ``label``.
+
+    ``accepted`` and ``feats`` (accepted transactions with features) can be
+    passed in when the caller has them already.
+    """
+    accepted = accepted if accepted is not None else accepted_transactions(spark, data_dir)
+    feats = feats if feats is not None else featured(accepted, read_table(spark, data_dir, "device_risk"))
+    confirmed = effective_labels(accepted, read_table(spark, data_dir, "fraud_labels")).filter(
+        F.col("confirmed_fraud").isNotNull()).select(
         "transaction_id", F.when(F.col("confirmed_fraud"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"))
-    return featured_transactions(spark, data_dir).join(confirmed, "transaction_id").withColumn("_key", _ordered_key())
+    return feats.join(confirmed, "transaction_id").withColumn("_key", _ordered_key())
 
 
 def _both_classes(df: DataFrame) -> bool:
@@ -220,10 +228,14 @@ def retrain_and_validate_job(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "retrain_and_validate")
     incumbent_dir = train_cascade_models(spark, data_dir, os.path.join(out_dir, "incumbent"))
     incumbent = K.CascadeModels.load(spark, incumbent_dir)
-    triggers = monitor(spark, drift_frame(spark, data_dir))["triggers"].filter(F.col("triggered"))
+    # One feature pass serves both the drift check and the labelled transactions.
+    accepted = accepted_transactions(spark, data_dir)
+    feats = featured(accepted, read_table(spark, data_dir, "device_risk")).checkpoint(eager=True)
+    frame = feats.select("ts", *config.DRIFT_FEATURES)
+    triggers = monitor(spark, frame)["triggers"].filter(F.col("triggered"))
     first = triggers.orderBy("window").select(
         F.to_timestamp("window", "yyyy-MM-dd").alias("start"), "model_version_promoted").limit(1).collect()
-    labelled = labelled_transactions(spark, data_dir)
+    labelled = labelled_transactions(spark, data_dir, accepted, feats)
     rows = []
     if first:
         start, version = first[0]["start"], first[0]["model_version_promoted"]
