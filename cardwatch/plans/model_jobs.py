@@ -265,9 +265,10 @@ def retrain_and_validate_job(spark: SparkSession, data_dir: str, out_dir: str |
 CANDIDATE_MODEL_VERSION = "v2.5.0-ensemble"
 
 
-def train_candidate_models(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+def train_candidate_models(spark: SparkSession, data_dir: str, out_dir: str, accepted: DataFrame | None = None,
+                           feats: DataFrame | None = None) -> str:
     """Candidate cascade: fitted on all confirmed transactions (earliest 70% by time for the primary)."""
-    labelled = labelled_transactions(spark, data_dir).checkpoint(eager=True)
+    labelled = labelled_transactions(spark, data_dir, accepted, feats).checkpoint(eager=True)
     models, _ = K.train_cascade(labelled, primary_split(labelled, "_key"))
     path = os.path.join(out_dir, "models")
     models.save(spark, path)
@@ -284,11 +285,13 @@ def canary_model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str
     """
     out_dir = out_dir or run_folder(spark, "canary_model_comparison")
     stable = K.CascadeModels.load(spark, train_cascade_models(spark, data_dir, os.path.join(out_dir, "stable")))
-    candidate = K.CascadeModels.load(spark, train_candidate_models(spark, data_dir, os.path.join(out_dir, "candidate")))
+    accepted = accepted_transactions(spark, data_dir)
+    feats = featured(accepted, read_table(spark, data_dir, "device_risk")).checkpoint(eager=True)
+    candidate = K.CascadeModels.load(spark, train_candidate_models(
+        spark, data_dir, os.path.join(out_dir, "candidate"), accepted, feats))
     requests = read_table(spark, data_dir, "deploy_requests").select(
         "request_id", F.coalesce("deployment", F.lit("unknown")).alias("deployment"), "model_version",
         "transaction_id")
-    feats = featured_transactions(spark, data_dir)
     served = requests.join(feats, "transaction_id").checkpoint(eager=True)
     cols = ["request_id", "deployment", "model_version", "escalated", "final_raw", "decision"]
     scored = stable.score(served.filter(F.col("model_version") != F.lit(CANDIDATE_MODEL_VERSION))).select(*cols) \
