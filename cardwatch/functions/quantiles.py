@@ -1,9 +1,12 @@
 """Exact quantiles with linear interpolation, computed from a value histogram.
 
 Values are first counted per distinct value (a pre-aggregated, distributed
-``groupBy``), then a running count over each group's sorted distinct values
-locates the order statistics at ``q * (n - 1)``. Nothing holds a group's
-values in one aggregation buffer; the sort spills when a group is large.
+``groupBy``). The distinct values are then range-partitioned on
+(group, value), so a group with many distinct values spreads over many tasks:
+each task keeps a running count of its slice, per-slice totals (one row per
+partition and group) are prefix-summed, and the offset of the earlier slices
+is joined back. The running counts locate the order statistics at
+``q * (n - 1)``. No task holds more than its slice.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import checkpoint_root
+
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, qs: Sequence[float]) -> DataFrame:
     """One row per group: ``n`` and ``quantiles`` (array in the order of ``qs``).
@@ -22,9 +27,20 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, qs
     ``percentile``. NULL values must be removed by the caller.
     """
     g = list(group_cols)
+    checkpoint_root(df.sparkSession)
     counts = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
+    # Range slices of (group, value), numbered by partition and saved, so the
+    # slice numbers stay fixed for the window and the offsets below.
+    sliced = (counts.repartitionByRange(*g, value_col).withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = (Window.partitionBy("_slice", *g).orderBy(value_col)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = sliced.withColumn("_in", F.sum("_c").over(w))
+    slice_totals = sliced.groupBy("_slice", *g).agg(F.sum("_c").alias("_st"))
+    ws = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select("_slice", *g, F.coalesce(F.sum("_st").over(ws), F.lit(0)).alias("_off"))
+    cum = local.join(offsets, ["_slice", *g]).withColumn("_cum", F.col("_in") + F.col("_off")) \
+        .withColumn("_prev", F.col("_cum") - F.col("_c"))
     totals = counts.groupBy(*g).agg(F.sum("_c").alias("n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
     pos = totals.select(*g, "n", F.posexplode(q_arr).alias("_qi", "_q"))
