@@ -9,9 +9,10 @@ size that fix K, and the pairs that meet are verified on their full sets. No lin
 
 * spare blocks make up for blocks that are empty in both sets, and a set with more empty blocks than there are
   spares, which is rare, is also joined on those;
-* sets that share a block are first compared with the smallest of them only, which connects large groups of near
-  copies without all their pairs; sets of one block that are still in different components after that are then
-  compared pair by pair.
+* sets that share a block are first compared with one of them only, the one that shares most blocks with others,
+  which connects large groups of near copies without all their pairs;
+* sets of one block that are still in different components after that meet pair by pair, but only those pairs go on
+  to the full comparison whose parity bits differ in no more places than linked sets can have different elements.
 
 Equal sets are one class from the start and appear once. Classes are named by 64-bit digests.
 """
@@ -35,6 +36,8 @@ from cardwatch.session import checkpoint_root
 
 #: Classes whose sets are looked up by a broadcast of their documents' ids; more are joined by a shuffle.
 BROADCAST_CLASSES = 200_000
+#: Parity bits of a set, in 64-bit columns.
+BIT_COLUMNS = [f"bits_{i}" for i in range(8)]
 #: Classes that a task remembers to have sketched already, so that copies aren't shuffled.
 REMEMBERED = 1_000_000
 
@@ -87,6 +90,15 @@ def set_digest(elements: np.ndarray) -> int | None:
     return int(mix(np.array([np.bitwise_xor.reduce(mix(elements)) + np.uint64(len(elements))])).view(np.int64)[0])
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """A bit for each of 512 hash values: whether an odd number of elements has it, packed into 64-bit integers.
+
+    Each element that only one of two sets has changes one bit, so the bits differ in at most as many places.
+    """
+    counts = np.bincount((elements >> np.uint64(55)).astype(np.int64), minlength=64 * len(BIT_COLUMNS))
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def sketch_keys(elements: np.ndarray, likeness: Likeness) -> np.ndarray:
     """One key for each block of a set's parity sketches; equal blocks of equal levels have equal keys."""
     keys = []
@@ -167,15 +179,47 @@ def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int)
         for _, text in texts:
             elements = shingles(text, words)
             if len(elements):
-                found[set_digest(elements)] = elements.tobytes()
+                found[set_digest(elements)] = elements
                 held += elements.nbytes
             if held >= 4_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array([*found]), pa.array([*found.values()])], ["class_id", "elements"])
+                yield set_batch(found)
                 found, held = {}, 0
-        yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())],
-                                         ["class_id", "elements"])
+        yield set_batch(found)
+
+    def set_batch(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        bits = np.array([parity_bits(elements) for elements in found.values()], np.int64).reshape(-1, len(BIT_COLUMNS))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([*found], pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary()),
+             pa.array([len(x) for x in found.values()], pa.int64()), *map(pa.array, bits.T.copy())],
+            ["class_id", "elements", "size", *BIT_COLUMNS])
+
+    schema = "class_id long, elements binary, size long, " + ", ".join(f"{name} long" for name in BIT_COLUMNS)
+    return _over_texts(texts, schema, rows).dropDuplicates(["class_id"])
+
+
+def led_pairs(shared: DataFrame) -> DataFrame:
+    """For each block (key, class_id), pairs of its most connected class with each other one."""
+    ties = shared.groupBy("class_id").agg(F.count("*").alias("ties"))
+    leaders = shared.join(ties, "class_id").groupBy("key").agg(F.max(F.struct("ties", "class_id")).alias("leader"))
+    return (shared.join(leaders.select("key", F.col("leader.class_id").alias("leader")), "key")
+            .where("leader != class_id")
+            .select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct())
+
 
-    return _over_texts(texts, "class_id long, elements binary", rows).dropDuplicates(["class_id"])
+def open_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a block, are in different components, and may be alike by their parity bits."""
+    placed = (shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+              .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
+    unsettled = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("classes"))
+                 .where("low != high and classes > 2").select("key"))
+    left = placed.join(unsettled, "key").join(sets.drop("elements"), "class_id").checkpoint()
+    one, other = left.alias("one"), left.alias("other")
+    differing = sum((F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in BIT_COLUMNS), F.lit(0))
+    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.class_id") < F.col("other.class_id"))
+                     & (F.col("one.component") != F.col("other.component"))
+                     & (differing * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)))
+            .select(F.col("one.class_id").alias("a"), F.col("other.class_id").alias("b")).distinct())
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -189,6 +233,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    sets = sets.select("class_id", "elements")
     return (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
 
@@ -203,23 +248,12 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """
     checkpoint_root(docs.sparkSession)
     sets = shingle_sets(docs, likeness.words).checkpoint()
-    shared = (shared_keys(sketch_blocks(docs, likeness)).withColumnRenamed("member", "class_id")
+    shared = (shared_keys(sketch_blocks(docs, likeness)).select("key", F.col("member").alias("class_id"))
               .checkpoint())
     elements = class_sets(docs, sets, shared.select("class_id").distinct(), likeness.words).checkpoint()
-
-    led = shared.where("leader != class_id").select(F.col("leader").alias("a"), F.col("class_id").alias("b")).distinct()
-    links = verified(led, elements, likeness.percent).checkpoint()
+    links = verified(led_pairs(shared), elements, likeness.percent).checkpoint()
     groups = connected_components(links)
-
-    placed = (shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-              .withColumn("component", F.coalesce("component", "class_id")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count("*").alias("classes"))
-                 .where("low != high and classes > 2").select("key"))
-    left = placed.where("leader != class_id").join(open_keys, "key").select("key", "class_id", "component").checkpoint()
-    rest = (left.toDF("key", "a", "group_a").join(left.toDF("key", "b", "group_b"), "key")
-            .where("a < b and group_a != group_b").select("a", "b").distinct())
-    more = verified(rest, elements, likeness.percent).checkpoint()
+    more = verified(open_pairs(shared, groups, elements, likeness.percent), elements, likeness.percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
