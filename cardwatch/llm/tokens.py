@@ -12,6 +12,8 @@ import re
 from array import array
 from functools import cache
 
+import numpy as np
+
 #: A single space between visible characters: the only place where texts are cut.
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Distinct words kept per Python worker; the table starts afresh beyond it.
@@ -23,22 +25,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordIds(dict):
-    """Ids of words that follow a space, as little-endian unsigned 32-bit bytes, encoded when first met.
-
-    A word that is empty or begins or ends with white space has None: its neighbours can't be cut off.
-    """
-
-    def __init__(self, encode):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes | None:
-        alone = word and not word[0].isspace() and not word[-1].isspace()
-        self[word] = found = self._encode(" " + word) if alone else None
-        return found
-
-
 class WordEncoder:
     """Encodes whole texts, without added special tokens, truncation or padding."""
 
@@ -49,14 +35,29 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # a special token ends what stands before it, so words can be encoded in one call with it between them
+        self._mark_id, self._mark = next((i, token.content) for i, token in self._tokenizer.get_added_tokens_decoder().items()
+                                         if token.special and not token.lstrip and not token.rstrip)
         self._kept_words = kept_words
-        self._words = WordIds(self._ids)
+        self._words: dict[str, bytes] = {}
 
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _learn(self, words: list[str]) -> bool:
+        """Encode words as they are after a space; false if one can't be cut off from its neighbours."""
+        if any(not word or word[0].isspace() or word[-1].isspace() or self._mark in word for word in words):
+            return False
+        ids = np.frombuffer(self._ids(" " + f"{self._mark} ".join(words)), "<u4")
+        ends = [*np.flatnonzero(ids == self._mark_id).tolist(), len(ids)]
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, ends, strict=True):
+            self._words[word] = raw[4 * start:4 * end]
+            start = end + 1
+        return True
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit bytes; a null text has none."""
@@ -65,13 +66,19 @@ class WordEncoder:
         if len(self._words) > self._kept_words:
             self._words.clear()
         first, *rest = text.split(" ")
-        try:
-            if not first or first[-1].isspace():
-                raise TypeError
-            return self._ids(first) + b"".join(map(self._words.__getitem__, rest))
-        except TypeError:  # some spaces stand beside other white space
-            first, *rest = WORD_BREAK.split(text)
-            return self._ids(first) + b"".join([self._words[word] or self._ids(" " + word) for word in rest])
+        found = [*map(self._words.get, rest)]
+        if None in found:
+            if not self._learn([*{word for word, ids in zip(rest, found, strict=True) if ids is None}]):
+                return self._encode_carefully(text)
+            found = map(self._words.__getitem__, rest)
+        if rest and (not first or first[-1].isspace()):
+            return self._encode_carefully(text)
+        return self._ids(first) + b"".join(found)
+
+    def _encode_carefully(self, text: str) -> bytes:
+        """Encode a text in which some spaces stand beside other white space, or which has special tokens."""
+        first, *rest = WORD_BREAK.split(text)
+        return self._ids(first) + b"".join([self._words.get(word) or self._ids(" " + word) for word in rest])
 
 
 @cache
