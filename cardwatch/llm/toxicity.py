@@ -34,7 +34,8 @@ KEPT_WORDS = 500_000
 @dataclass(frozen=True)
 class Rules:
     """Bound of the labelled sample; how often, and how much more often than others, toxic documents have a term;
-    the tolerance in edits and from which length of word; and how the context counts."""
+    the tolerance in edits, from which length of word and from which weight of term, as misspelled forms of weak terms
+    are mostly other words; and how the context counts."""
 
     documents: int = 20_000
     shortest: int = 4
@@ -42,6 +43,7 @@ class Rules:
     lift: float = 15.0
     edits: int = 1
     fuzzy_from: int = 5
+    fuzzy_weight: float = 5.0
     context: int = 6
     quoted_weight: float = 0.25
 
@@ -50,18 +52,22 @@ class Trie:
     """Terms as a trie; a term that ends in * matches all words that begin with it."""
 
     def __init__(self, terms: dict[str, float], rules: Rules):
-        self.rules, self.root = rules, {}
+        self.rules, self.root, self.sure = rules, {}, {}
         self._parts: set[tuple[str, str]] = set()
         for term, weight in terms.items():
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = weight
-            if term[-1] != "*" and len(term) >= rules.fuzzy_from:
+            self._add(self.root, term, weight)
+            if term[-1] != "*" and len(term) >= rules.fuzzy_from and weight >= rules.fuzzy_weight:
+                self._add(self.sure, term, weight)
                 half = len(term) // 2
                 self._parts |= {("begins", term[:half]), ("ends", term[half:])}
         self._sizes = sorted({len(part) for _, part in self._parts})
 
+    @staticmethod
+    def _add(node: dict, term: str, weight: float) -> None:
+        for letter in term:
+            node = node.setdefault(letter, {})
+        node[""] = weight
+
     def weight(self, word: str) -> float:
         """Weight of the best term that matches a word: exactly, by its beginning, or within the allowed edits."""
         node, best = self.root, 0.0
@@ -74,7 +80,7 @@ class Trie:
             best = max(best, node.get("", 0.0), node.get("*", {}).get("", 0.0))
         if best or len(word) < self.rules.fuzzy_from or self.rules.edits == 1 and not self._may_match(word):
             return best
-        return self._near(self.root, word, list(range(len(word) + 1)))
+        return self._near(self.sure, word, list(range(len(word) + 1)))
 
     def _may_match(self, word: str) -> bool:
         """One edit leaves the first or the second half of a term whole."""
@@ -83,7 +89,7 @@ class Trie:
     def _near(self, node: dict, word: str, state: list[int]) -> float:
         best = node[""] / (1 + state[-1]) if "" in node and state[-1] <= self.rules.edits else 0.0
         for letter, below in node.items():
-            if letter and letter != "*":
+            if letter:
                 after = [state[0] + 1]
                 for i, other in enumerate(word):
                     after.append(min(after[i] + 1, state[i + 1] + 1, state[i] + (letter != other)))

@@ -50,8 +50,8 @@ def test_classifiers_on_odd_rows(spark):
 
 
 def test_misspelled_and_quoted_terms():
-    trie = Trie({"villain": 2.0, "knav*": 1.0}, Rules())
-    assert [trie.weight(word) for word in ("villain", "vilain", "villaim", "vxlaim", "knavery", "kna")] == [2, 1, 1, 0, 1, 0]
+    trie = Trie({"villain": 6.0, "knav*": 1.0, "rogues": 2.0}, Rules())
+    assert [trie.weight(word) for word in ("villain", "vilain", "villaim", "vxlaim", "knavery", "kna", "roguez")] == [6, 3, 3, 0, 1, 0, 0]
     model = ToxicityModel({"villain": 2.0}, Rules())
     said, quoted, reported = (model.found(text)[3] for text in (
         "you are a villain and a fool", 'the word "villain" is old', "she said villain to him"))
