@@ -40,6 +40,19 @@ def label_tumbling(ts: Column, starts=TARGET_STARTS, days: int = WINDOW_DAYS) ->
     return expr
 
 
+def label_weeks(ts: Column, first: dt.date = TARGET_STARTS[0], days: int = WINDOW_DAYS) -> Column:
+    """'baseline', or the UTC start date of the window holding ``ts``; windows follow ``first`` without an end."""
+    span = days * 86_400
+    number = F.floor((F.unix_seconds(ts) - utc_seconds(first)) / span)
+    start = F.date_add(F.lit(first), (number * days).cast("int")).cast("string")
+    return F.when(number >= 0, start).otherwise(label_tumbling(ts, ()))
+
+
+def utc_seconds(day: dt.date) -> int:
+    """Epoch seconds of a date's midnight in UTC."""
+    return int(dt.datetime.combine(day, dt.time(), dt.timezone.utc).timestamp())
+
+
 def drift_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time and the monitored features of every accepted transaction, saved once.
 

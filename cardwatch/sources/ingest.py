@@ -95,8 +95,24 @@ def _as_bool(text: Column) -> Column:
             .when(lowered.isin("false", "0"), F.lit(False)))
 
 
+#: Numbers as JSON writes them; codes may have leading zeros.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+#: Epoch seconds of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _as_double(text: Column) -> Column:
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
+def _as_text(text: Column) -> Column:
+    """The text, unless it is a JSON object or array."""
+    return F.when(F.json_object_keys(text).isNull() & F.json_array_length(text).isNull(), text)
+
+
 def _as_int(text: Column) -> Column:
-    number = text.try_cast("double")
+    number = _as_double(text)
     return F.when(number == F.floor(number), number.try_cast("int"))
 
 
@@ -104,8 +120,8 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
     """Parse JSON request bodies into typed transactions.
 
     Every body field is first read as text (a JSON number or boolean keeps its
-    literal text), then typed: numbers accept JSON numbers and numeric text,
-    booleans accept true/false and 0/1. A body that is not one JSON object, lacks
+    literal text), then typed: numbers accept finite JSON numbers and numeric
+    text, booleans accept true/false and 0/1, text accepts no object or array. A body that is not one JSON object, lacks
     a required field, has one NULL, or has a value that cannot be typed, is
     rejected with ``reason``. Absent ``timestamp`` defaults to ``received_at``,
     absent booleans to false, absent ``transaction_id`` to the content hash.
@@ -120,6 +136,8 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
         "request_id", "received_at",
         F.json_tuple(F.col("_body"), *_BODY_FIELDS).alias(*[f"_raw_{n}" for n in _BODY_FIELDS]),
         F.json_object_keys(F.col("_body")).alias("_keys"),
+        # an array of the body and a number has two elements only if the body is one value
+        (F.json_array_length(F.concat(F.lit("["), F.col("_body"), F.lit(",0]"))) == 2).alias("_single"),
         F.from_json(F.col("_body"), _CORRUPT_SCHEMA,
                     {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})["_corrupt"].alias("_corrupt"))
 
@@ -130,21 +148,22 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
     for name in _BODY_FIELDS:
         raw = F.col(f"_raw_{name}")
         if name in _DOUBLE_FIELDS:
-            typed[name] = raw.try_cast("double")
+            typed[name] = _as_double(raw)
         elif name == "merchant_category_code":
             typed[name] = _as_int(raw)
         elif name in _BOOL_FIELDS:
             typed[name] = _as_bool(raw)
         elif name == "timestamp":
-            seconds = raw.try_cast("double")
+            seconds = _as_double(raw)
+            seconds = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
             typed[name] = F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long"))
         else:
-            typed[name] = raw
+            typed[name] = _as_text(raw)
     cols = [F.col("request_id"), F.col("received_at"), F.col("_keys")] + [
-        typed[n].alias(n) for n in _BODY_FIELDS] + [F.col(f"_raw_{n}") for n in _BODY_FIELDS] + [F.col("_corrupt")]
+        typed[n].alias(n) for n in _BODY_FIELDS] + [F.col(f"_raw_{n}") for n in _BODY_FIELDS] + [F.col("_corrupt"), F.coalesce("_single", F.lit(False)).alias("_single")]
     t = parsed.select(*cols)
 
-    reason = F.when(F.col("_keys").isNull() | F.col("_corrupt").isNotNull(), F.lit("invalid_json"))
+    reason = F.when(F.col("_keys").isNull() | F.col("_corrupt").isNotNull() | ~F.col("_single"), F.lit("invalid_json"))
     for name in REQUIRED_FIELDS:
         reason = reason.when(F.col(f"_raw_{name}").isNull(), F.lit(f"missing:{name}"))
     for name in _BODY_FIELDS:

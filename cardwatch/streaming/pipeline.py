@@ -9,9 +9,10 @@ micro-batch of landed transaction files:
 2. **features**: keyed state of :mod:`cardwatch.streaming.features`;
 3. **scoring**: the scorecard cascade, or the saved tree cascade models
    (loaded once when the job starts), on the released rows;
-4. **drift**: bucket counts per tumbling 7-day window and feature against a
-   persisted baseline profile; a window is reported once event time passes
-   its end, with its PSI, status, means and retraining trigger.
+4. **drift**: bucket counts per tumbling 7-day window (in UTC, without a last
+   one) and feature against a persisted baseline profile; a window is reported
+   once event time is more than 4 days past its end, with its PSI, status,
+   means and retraining trigger.
 
 Every sink is partitioned by epoch and every state table is versioned by
 epoch, so a restart from the checkpoint replays a batch without duplicates.
@@ -31,7 +32,7 @@ from cardwatch import config
 from cardwatch.functions.columns import half_up
 from cardwatch.operators import drift, scoring
 from cardwatch.operators.device import with_device_risk
-from cardwatch.plans.drift_jobs import TARGET_STARTS, WINDOW_DAYS, label_tumbling
+from cardwatch.plans.drift_jobs import WINDOW_DAYS, label_weeks, utc_seconds
 from cardwatch.session import checkpoint_root
 from cardwatch.sources.ingest import keep_first_delivery, validate_card_txns
 from cardwatch.sources.schemas import CARD_TXNS
@@ -95,11 +96,11 @@ class TransactionPipeline:
             scored = scoring.scoring_result(scoring.scorecard_cascade(featured), config.SCORECARD_VERSION)
         write_epoch(scored.select(*SCORE_COLUMNS), self.paths["scores"], epoch)
 
-    def _drift(self, emitted: DataFrame, epoch: int, cutoff: dt.datetime | None) -> None:
+    def _drift(self, emitted: DataFrame, epoch: int, cutoff: float | None) -> None:
         """Accumulate bucket counts and sums; report the windows that event time has closed."""
         prev = self.store.latest_before(epoch)
         frame = with_device_risk(emitted, self.device_risk).select("ts", *config.DRIFT_FEATURES)
-        labelled = frame.withColumn("window", label_tumbling(F.col("ts"))).filter(F.col("window").isNotNull())
+        labelled = frame.withColumn("window", label_weeks(F.col("ts"))).filter(F.col("window").isNotNull())
         long = drift.long_values(labelled, "window")
         edges = F.broadcast(self.profile.select("feature", "edges"))
         b = long.join(edges, "feature").withColumn("bucket", drift.bucket_of(F.col("value"), F.col("edges")))
@@ -113,10 +114,11 @@ class TransactionPipeline:
                 F.sum("n").alias("n"), F.sum("total").alias("total"))
         reported = self.store.read("drift_summary", prev)
         done = {r["window"] for r in reported.select("window").collect()} if reported is not None else set()
-        closing = [s.isoformat() for s in TARGET_STARTS if s.isoformat() not in done and (
-            cutoff is None or dt.datetime.combine(s + dt.timedelta(days=WINDOW_DAYS), dt.time()) <= cutoff)]
         counts = counts.checkpoint(eager=True)
         sums = sums.checkpoint(eager=True)
+        seen = {r["window"] for r in sums.select("window").distinct().collect()}  # one for each week
+        closing = [w for w in sorted(seen - done - {drift.BASELINE}) if cutoff is None
+                   or utc_seconds(dt.date.fromisoformat(w) + dt.timedelta(days=WINDOW_DAYS)) < cutoff]
         summary = reported
         if closing:
             grid = drift.report_grid(self.spark, [drift.BASELINE] + closing, list(config.DRIFT_FEATURES))
@@ -149,7 +151,7 @@ class TransactionPipeline:
             self.store.write("drift_summary", epoch, summary)
 
     def _after_features(self, emitted: DataFrame, late: DataFrame | None, epoch: int,
-                        cutoff: dt.datetime | None) -> None:
+                        cutoff: float | None) -> None:
         write_epoch(emitted.select(*FEATURE_COLUMNS), self.paths["features"], epoch)
         if late is not None:
             write_epoch(late, self.paths["late"], epoch)
@@ -164,7 +166,8 @@ class TransactionPipeline:
         if "features" in self.stages:
             emitted, late = features_step(self.store, epoch, accepted)
             meta = self.store.read("meta", epoch).first()
-            cutoff = meta["max_ts"] - DELAY if meta["max_ts"] is not None else None
+            # epoch seconds: a collected timestamp is in the driver's own time zone
+            cutoff = meta["max_ts"].timestamp() - DELAY.total_seconds() if meta["max_ts"] is not None else 0.0
             self._after_features(emitted, late, epoch, cutoff)
         self.store.commit(epoch)
 
