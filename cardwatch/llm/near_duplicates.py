@@ -11,8 +11,10 @@ size that fix K, and the pairs that meet are verified on their full sets. No lin
   spares, which is rare, is also joined on those;
 * sets that share a block are first compared with one of them only, the one that shares most blocks with others,
   which connects large groups of near copies without all their pairs;
-* sets of one block that are still in different components after that meet pair by pair, but only those pairs go on
-  to the full comparison whose parity bits differ in no more places than linked sets can have different elements.
+* sets of one block that are still in different components after that meet pair by pair.
+
+Before any two sets are compared in full, 512 parity bits of theirs are: each element that only one set has changes
+one bit, so pairs that differ in more bits than linked sets can have different elements are dropped.
 
 Equal sets are one class from the start and appear once. Classes are named by 64-bit digests.
 """
@@ -26,7 +28,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
@@ -123,23 +125,24 @@ def _over_texts(docs: DataFrame, schema: str, rows: Callable[[Iterator[tuple]],
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Class (null without words) and number of distinct shingles of each document."""
+    """Class (null without words), number of distinct shingles and parity bits of each document."""
+    names = ["doc_id", "class_id", "n_shingles", *BIT_COLUMNS]
+
     def rows(texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         found = []
         for doc_id, text in texts:
             elements = shingles(text, words)
-            found.append((doc_id, set_digest(elements), len(elements)))
+            found.append((doc_id, set_digest(elements), len(elements), *parity_bits(elements).tolist()))
             if len(found) >= 10_000:
-                yield _batch(found, ("doc_id", "class_id", "n_shingles"))
+                yield set_rows(found)
                 found = []
-        yield _batch(found, ("doc_id", "class_id", "n_shingles"))
-
-    return _over_texts(docs, "doc_id long, class_id long, n_shingles long", rows)
+        yield set_rows(found)
 
+    def set_rows(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found, strict=True)) or [()] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
 
-def _batch(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], list(names))
+    return _over_texts(docs, ", ".join(f"{name} long" for name in names), rows)
 
 
 def sketch_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,6 +169,44 @@ def sketch_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return _over_texts(docs, "key long, member long", rows)
 
 
+def led_pairs(shared: DataFrame) -> DataFrame:
+    """For each block (key, class_id), pairs of its most connected class with each other one."""
+    ties = shared.groupBy("class_id").agg(F.count("*").alias("ties"))
+    leaders = shared.join(ties, "class_id").groupBy("key").agg(F.max(F.struct("ties", "class_id")).alias("leader"))
+    return (shared.join(leaders.select("key", F.col("leader.class_id").alias("leader")), "key")
+            .where("leader != class_id")
+            .select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct())
+
+
+def may_link(one: str, other: str, percent: int) -> Column:
+    """Whether the parity bits of two classes differ in no more places than linked sets have different elements."""
+    differing = sum((F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))) for name in BIT_COLUMNS),
+                    F.lit(0))
+    sizes = F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")
+    return differing * (100 + percent) <= sizes * (100 - percent)
+
+
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of classes (a, b) that may link by their parity bits."""
+    return (pairs.join(classes.alias("one"), F.col("a") == F.col("one.class_id"))
+            .join(classes.alias("other"), F.col("b") == F.col("other.class_id"))
+            .where(may_link("one", "other", percent)).select("a", "b"))
+
+
+def open_pairs(shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a block, are in different components, and may link by their parity bits."""
+    placed = (shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+              .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
+    unsettled = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("classes"))
+                 .where("low != high and classes > 2").select("key"))
+    left = placed.join(unsettled, "key").join(classes, "class_id")
+    one, other = left.alias("one"), left.alias("other")
+    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.class_id") < F.col("other.class_id"))
+                     & (F.col("one.component") != F.col("other.component")) & may_link("one", "other", percent))
+            .select(F.col("one.class_id").alias("a"), F.col("other.class_id").alias("b")).distinct())
+
+
 def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """The sorted shingle hashes (class_id, elements) of the given classes, each from one of its documents."""
     wanted = (sets.join(classes, "class_id").groupBy("class_id").agg(F.min("doc_id").alias("of_doc"))
@@ -179,51 +220,26 @@ def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int)
         for _, text in texts:
             elements = shingles(text, words)
             if len(elements):
-                found[set_digest(elements)] = elements
+                found[set_digest(elements)] = elements.tobytes()
                 held += elements.nbytes
             if held >= 4_000_000:
                 yield set_batch(found)
                 found, held = {}, 0
         yield set_batch(found)
 
-    def set_batch(found: dict[int, np.ndarray]) -> pa.RecordBatch:
-        bits = np.array([parity_bits(elements) for elements in found.values()], np.int64).reshape(-1, len(BIT_COLUMNS))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([*found], pa.int64()), pa.array([x.tobytes() for x in found.values()], pa.binary()),
-             pa.array([len(x) for x in found.values()], pa.int64()), *map(pa.array, bits.T.copy())],
-            ["class_id", "elements", "size", *BIT_COLUMNS])
-
-    schema = "class_id long, elements binary, size long, " + ", ".join(f"{name} long" for name in BIT_COLUMNS)
-    return _over_texts(texts, schema, rows).dropDuplicates(["class_id"])
-
-
-def led_pairs(shared: DataFrame) -> DataFrame:
-    """For each block (key, class_id), pairs of its most connected class with each other one."""
-    ties = shared.groupBy("class_id").agg(F.count("*").alias("ties"))
-    leaders = shared.join(ties, "class_id").groupBy("key").agg(F.max(F.struct("ties", "class_id")).alias("leader"))
-    return (shared.join(leaders.select("key", F.col("leader.class_id").alias("leader")), "key")
-            .where("leader != class_id")
-            .select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct())
+    def set_batch(found: dict[int, bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())],
+                                          ["class_id", "elements"])
 
+    return _over_texts(texts, "class_id long, elements binary", rows).dropDuplicates(["class_id"])
 
-def open_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a block, are in different components, and may be alike by their parity bits."""
-    placed = (shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-              .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
-    unsettled = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count("*").alias("classes"))
-                 .where("low != high and classes > 2").select("key"))
-    left = placed.join(unsettled, "key").join(sets.drop("elements"), "class_id").checkpoint()
-    one, other = left.alias("one"), left.alias("other")
-    differing = sum((F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"other.{name}"))) for name in BIT_COLUMNS), F.lit(0))
-    return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.class_id") < F.col("other.class_id"))
-                     & (F.col("one.component") != F.col("other.component"))
-                     & (differing * (100 + percent) <= (F.col("one.size") + F.col("other.size")) * (100 - percent)))
-            .select(F.col("one.class_id").alias("a"), F.col("other.class_id").alias("b")).distinct())
 
+def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Those pairs of classes (a, b) that link by their full sets."""
+    percent = likeness.percent
+    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("class_id")
+    elements = class_sets(docs, sets, involved, likeness.words).checkpoint()
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of classes (a, b) whose sets have `percent` of their elements in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -233,8 +249,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = sets.select("class_id", "elements")
-    return (pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    return (pairs.join(elements.toDF("b", "set_b"), "b").join(elements.toDF("a", "set_a"), "a")
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
 
 
@@ -250,12 +265,14 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     sets = shingle_sets(docs, likeness.words).checkpoint()
     shared = (shared_keys(sketch_blocks(docs, likeness)).select("key", F.col("member").alias("class_id"))
               .checkpoint())
-    elements = class_sets(docs, sets, shared.select("class_id").distinct(), likeness.words).checkpoint()
-    links = verified(led_pairs(shared), elements, likeness.percent).checkpoint()
+    classes = (sets.where("class_id is not null").groupBy("class_id")
+               .agg(*[F.first(name).alias(name) for name in ("n_shingles", *BIT_COLUMNS)]).checkpoint())
+    led = likely(led_pairs(shared), classes, likeness.percent).checkpoint()
+    links = verified(led, docs, sets, likeness).checkpoint()
     groups = connected_components(links)
-    more = verified(open_pairs(shared, groups, elements, likeness.percent), elements, likeness.percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    rest = open_pairs(shared, groups, classes, likeness.percent).checkpoint()
+    if not rest.isEmpty():
+        groups = connected_components(links.union(verified(rest, docs, sets, likeness)))
 
     lowest = (sets.where("class_id is not null").groupBy("class_id").agg(F.min("doc_id").alias("lowest"))
               .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
