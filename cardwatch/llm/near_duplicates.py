@@ -13,8 +13,9 @@ size that fix K, and the pairs that meet are verified on their full sets. No lin
   which connects large groups of near copies without all their pairs;
 * sets of one block that are still in different components after that meet pair by pair.
 
-Before any two sets are compared in full, 512 parity bits of theirs are: each element that only one set has changes
-one bit, so pairs that differ in more bits than linked sets can have different elements are dropped.
+Before any two sets are compared in full, parity bits of theirs are, first 512 and then some for each element: each
+element that only one set has changes one bit, so pairs that differ in more bits than linked sets can have different
+elements are dropped.
 
 Equal sets are one class from the start and appear once. Classes are named by 64-bit digests.
 """
@@ -101,6 +102,19 @@ def parity_bits(elements: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
+def long_sketch(elements: np.ndarray) -> bytes:
+    """Parity bits in proportion to the size of a set, four for each element or more, so that they never fill up."""
+    bits = max(64, 1 << (4 * len(elements) - 1).bit_length()) if len(elements) else 64
+    counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """In how many places two long sketches differ, the longer one folded to the length of the shorter."""
+    short, long = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
+
+
 def sketch_keys(elements: np.ndarray, likeness: Likeness) -> np.ndarray:
     """One key for each block of a set's parity sketches; equal blocks of equal levels have equal keys."""
     keys = []
@@ -125,24 +139,25 @@ def _over_texts(docs: DataFrame, schema: str, rows: Callable[[Iterator[tuple]],
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Class (null without words), number of distinct shingles and parity bits of each document."""
+    """Class (null without words), number of distinct shingles, parity bits and long sketch of each document."""
     names = ["doc_id", "class_id", "n_shingles", *BIT_COLUMNS]
 
     def rows(texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         found = []
         for doc_id, text in texts:
             elements = shingles(text, words)
-            found.append((doc_id, set_digest(elements), len(elements), *parity_bits(elements).tolist()))
-            if len(found) >= 10_000:
+            found.append((doc_id, set_digest(elements), len(elements), *parity_bits(elements).tolist(), long_sketch(elements)))
+            if len(found) >= 2_000:
                 yield set_rows(found)
                 found = []
         yield set_rows(found)
 
     def set_rows(found: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*found, strict=True)) or [()] * len(names)
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
+        columns = list(zip(*found, strict=True)) or [()] * (len(names) + 1)
+        return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns[:-1]), pa.array(columns[-1], pa.binary())],
+                                          [*names, "sketch"])
 
-    return _over_texts(docs, ", ".join(f"{name} long" for name in names), rows)
+    return _over_texts(docs, ", ".join(f"{name} long" for name in names) + ", sketch binary", rows)
 
 
 def sketch_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -187,10 +202,19 @@ def may_link(one: str, other: str, percent: int) -> Column:
 
 
 def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of classes (a, b) that may link by their parity bits."""
+    """Those pairs of classes (a, b) that may link by their parity bits, first the short, then the long ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [differing_bits(one.as_buffer(), other.as_buffer()) * (100 + percent) <= sizes * (100 - percent)
+                    for sizes, one, other in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     return (pairs.join(classes.alias("one"), F.col("a") == F.col("one.class_id"))
             .join(classes.alias("other"), F.col("b") == F.col("other.class_id"))
-            .where(may_link("one", "other", percent)).select("a", "b"))
+            .where(may_link("one", "other", percent))
+            .select("a", "b", (F.col("one.n_shingles") + F.col("other.n_shingles")).alias("sizes"),
+                    F.col("one.sketch").alias("sketch_a"), F.col("other.sketch").alias("sketch_b"))
+            .mapInArrow(run, "a long, b long"))
 
 
 def open_pairs(shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -266,11 +290,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     shared = (shared_keys(sketch_blocks(docs, likeness)).select("key", F.col("member").alias("class_id"))
               .checkpoint())
     classes = (sets.where("class_id is not null").groupBy("class_id")
-               .agg(*[F.first(name).alias(name) for name in ("n_shingles", *BIT_COLUMNS)]).checkpoint())
+               .agg(*[F.first(name).alias(name) for name in ("n_shingles", *BIT_COLUMNS, "sketch")]).checkpoint())
     led = likely(led_pairs(shared), classes, likeness.percent).checkpoint()
     links = verified(led, docs, sets, likeness).checkpoint()
     groups = connected_components(links)
-    rest = open_pairs(shared, groups, classes, likeness.percent).checkpoint()
+    rest = likely(open_pairs(shared, groups, classes.drop("sketch"), likeness.percent), classes, likeness.percent).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.union(verified(rest, docs, sets, likeness)))
 
