@@ -13,7 +13,7 @@ size that fix K, and the pairs that meet are verified on their full sets. No lin
   which connects large groups of near copies without all their pairs;
 * sets of one block that are still in different components after that meet pair by pair.
 
-Before any two sets are compared in full, parity bits of theirs are, first 512 and then some for each element: each
+Before any two sets are compared in full, parity bits of theirs are, first 256 and then some for each element: each
 element that only one set has changes one bit, so pairs that differ in more bits than linked sets can have different
 elements are dropped.
 
@@ -40,7 +40,7 @@ from cardwatch.session import checkpoint_root
 #: Classes whose sets are looked up by a broadcast of their documents' ids; more are joined by a shuffle.
 BROADCAST_CLASSES = 200_000
 #: Parity bits of a set, in 64-bit columns.
-BIT_COLUMNS = [f"bits_{i}" for i in range(8)]
+BIT_COLUMNS = [f"bits_{i}" for i in range(4)]
 #: Classes that a task remembers to have sketched already, so that copies aren't shuffled.
 REMEMBERED = 1_000_000
 
@@ -94,11 +94,11 @@ def set_digest(elements: np.ndarray) -> int | None:
 
 
 def parity_bits(elements: np.ndarray) -> np.ndarray:
-    """A bit for each of 512 hash values: whether an odd number of elements has it, packed into 64-bit integers.
+    """A bit for each of 256 hash values: whether an odd number of elements has it, packed into 64-bit integers.
 
     Each element that only one of two sets has changes one bit, so the bits differ in at most as many places.
     """
-    counts = np.bincount((elements >> np.uint64(55)).astype(np.int64), minlength=64 * len(BIT_COLUMNS))
+    counts = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=64 * len(BIT_COLUMNS))
     return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
@@ -184,13 +184,13 @@ def sketch_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return _over_texts(docs, "key long, member long", rows)
 
 
-def led_pairs(shared: DataFrame) -> DataFrame:
-    """For each block (key, class_id), pairs of its most connected class with each other one."""
+def with_leaders(shared: DataFrame) -> DataFrame:
+    """Rows (key, leader, class_id): each class of a block (key, class_id) but the leading one, which shares most
+    blocks with others."""
     ties = shared.groupBy("class_id").agg(F.count("*").alias("ties"))
     leaders = shared.join(ties, "class_id").groupBy("key").agg(F.max(F.struct("ties", "class_id")).alias("leader"))
     return (shared.join(leaders.select("key", F.col("leader.class_id").alias("leader")), "key")
-            .where("leader != class_id")
-            .select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct())
+            .where("leader != class_id").select("key", "leader", "class_id"))
 
 
 def may_link(one: str, other: str, percent: int) -> Column:
@@ -217,13 +217,13 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def open_pairs(shared: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a block, are in different components, and may link by their parity bits."""
-    placed = (shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+def open_pairs(led: DataFrame, groups: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of led classes (key, class_id) that share a block, are in different components, and may link by their
+    parity bits."""
+    placed = (led.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
               .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
-    unsettled = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count("*").alias("classes"))
-                 .where("low != high and classes > 2").select("key"))
+    unsettled = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").select("key"))
     left = placed.join(unsettled, "key").join(classes, "class_id")
     one, other = left.alias("one"), left.alias("other")
     return (one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.class_id") < F.col("other.class_id"))
@@ -291,10 +291,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
               .checkpoint())
     classes = (sets.where("class_id is not null").groupBy("class_id")
                .agg(*[F.first(name).alias(name) for name in ("n_shingles", *BIT_COLUMNS, "sketch")]).checkpoint())
-    led = likely(led_pairs(shared), classes, likeness.percent).checkpoint()
-    links = verified(led, docs, sets, likeness).checkpoint()
+    led = with_leaders(shared).checkpoint()
+    pairs = led.select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct()
+    links = verified(likely(pairs, classes, likeness.percent).checkpoint(), docs, sets, likeness).checkpoint()
     groups = connected_components(links)
-    rest = likely(open_pairs(shared, groups, classes.drop("sketch"), likeness.percent), classes, likeness.percent).checkpoint()
+    rest = likely(open_pairs(led, groups, classes.drop("sketch"), likeness.percent), classes, likeness.percent).checkpoint()
     if not rest.isEmpty():
         groups = connected_components(links.union(verified(rest, docs, sets, likeness)))
 
