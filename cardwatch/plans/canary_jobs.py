@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import canary, telemetry
-from cardwatch.plans.inputs import accepted_transactions
+from cardwatch.plans.inputs import first_deliveries
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import append_table, write_table
 from cardwatch.sources.tables import read_table
@@ -23,7 +23,7 @@ def _rollback(spark: SparkSession, data_dir: str, health: DataFrame) -> DataFram
 
 def canary_assign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deterministic 10% candidate / 90% stable arm per accepted transaction."""
-    return canary.canary_assign(accepted_transactions(spark, data_dir))
+    return canary.canary_assign(first_deliveries(spark, data_dir))
 
 
 def canary_health_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.operators.device import with_device_risk
 from cardwatch.operators.velocity import with_velocity
 from cardwatch.sources.ingest import ingest_card_txns
-from cardwatch.session import checkpoint_root
+from cardwatch.session import remove_at_exit, run_folder
 from cardwatch.sources.tables import read_table
 
 
+def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, defaulted transactions, one row per transaction_id, for jobs that read them once."""
+    return ingest_card_txns(read_table(spark, data_dir, "card_txns")).accepted
+
+
 def accepted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, defaulted transactions, one row per transaction_id, saved once.
+    """The same transactions, saved as parquet until the application ends.
 
     Feature plans read the transactions in several branches (events, window
-    probes, chunk totals, the join back); saving the de-duplicated table to
-    the checkpoint folder means the raw records are scanned and shuffled once
-    instead of once per branch.
+    probes, chunk totals, the join back). With a saved table the raw records
+    are scanned and shuffled once, and each branch reads only its columns.
     """
-    checkpoint_root(spark)
-    return ingest_card_txns(read_table(spark, data_dir, "card_txns")).accepted.checkpoint(eager=True)
+    path = run_folder(spark, "accepted_transactions")
+    first_deliveries(spark, data_dir).write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.parquet(path)
 
 
 def featured(txns: DataFrame, device_risk: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators import scoring
 from cardwatch.operators.device import (DEVICE_TABLE_COLUMNS, combine_device_rows, device_dimension,
                                         label_based_risk)
 from cardwatch.operators.labels import create_label_table, effective_labels, label_view, merge_labels
-from cardwatch.plans.inputs import accepted_transactions
-from cardwatch.plans.scorecard_jobs import scorecard_results
+from cardwatch.plans.inputs import accepted_transactions, featured, first_deliveries
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import BUCKET_COL, upsert_buckets, with_bucket, write_table
 from cardwatch.sources.tables import read_table
@@ -26,7 +26,7 @@ def run_merge_fraud_labels(spark: SparkSession, data_dir: str, out_dir: str, bat
     upsert each, which gives the same table as one merge.
     """
     paths = {"labels": os.path.join(out_dir, "labels"), "orphans": os.path.join(out_dir, "orphan_labels")}
-    create_label_table(accepted_transactions(spark, data_dir), paths["labels"])
+    create_label_table(first_deliveries(spark, data_dir), paths["labels"])
     labels = read_table(spark, data_dir, "fraud_labels")
     if batches <= 1:
         merge_labels(spark, paths["labels"], labels, paths["orphans"])
@@ -44,17 +44,13 @@ def merge_fraud_labels_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return label_view(spark.read.parquet(paths["labels"]))
 
 
-def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective verdict per accepted transaction, computed without a table."""
-    return effective_labels(accepted_transactions(spark, data_dir), read_table(spark, data_dir, "fraud_labels"))
-
-
 def run_refresh_device_risk(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the device dimension, then upsert label-based scores into it."""
     path = os.path.join(out_dir, "device_dimension")
     dim = device_dimension(read_table(spark, data_dir, "device_risk"))
     write_table(with_bucket(dim, "device_id", DEVICE_BUCKETS), path, [BUCKET_COL])
-    updates = label_based_risk(accepted_transactions(spark, data_dir), verdicts(spark, data_dir))
+    accepted = accepted_transactions(spark, data_dir)
+    updates = label_based_risk(accepted, effective_labels(accepted, read_table(spark, data_dir, "fraud_labels")))
     upsert_buckets(spark, path, updates, "device_id", DEVICE_BUCKETS, combine_device_rows)
     return path
 
@@ -71,8 +67,10 @@ VERDICTS = ("fraud", "legit", "unlabelled")
 
 def decision_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and amounts of each decision by confirmed verdict (all 9 cells)."""
-    decided = scorecard_results(spark, data_dir).select("transaction_id", "decision", "amount")
-    j = decided.join(verdicts(spark, data_dir), "transaction_id", "left")
+    accepted = accepted_transactions(spark, data_dir)
+    scored = scoring.scorecard_cascade(featured(accepted, read_table(spark, data_dir, "device_risk")))
+    verdicts = effective_labels(accepted, read_table(spark, data_dir, "fraud_labels"))
+    j = scored.select("transaction_id", "decision", "amount").join(verdicts, "transaction_id", "left")
     verdict = (F.when(F.col("confirmed_fraud").isNull(), F.lit("unlabelled"))
                .when(F.col("confirmed_fraud"), F.lit("fraud")).otherwise(F.lit("legit")))
     agg = j.groupBy("decision", verdict.alias("verdict")).agg(

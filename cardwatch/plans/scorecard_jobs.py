@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.operators import scoring
-from cardwatch.plans.inputs import accepted_transactions, featured_transactions
+from cardwatch.plans.inputs import featured_transactions, first_deliveries
 from cardwatch.operators.device import with_device_risk
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import write_table
@@ -17,7 +17,7 @@ from cardwatch.sources.tables import read_table
 
 
 def _with_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_device_risk(accepted_transactions(spark, data_dir), read_table(spark, data_dir, "device_risk"))
+    return with_device_risk(first_deliveries(spark, data_dir), read_table(spark, data_dir, "device_risk"))
 
 
 def scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.state import fold_states, partial_state, state_view, user_state_snapshot
-from cardwatch.plans.inputs import accepted_transactions
+from cardwatch.plans.inputs import accepted_transactions, first_deliveries
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import write_table
 
@@ -18,7 +18,7 @@ FOLD_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 
 def user_state_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest per-user count, amount sum, last time, last amount and last device."""
-    return user_state_snapshot(accepted_transactions(spark, data_dir))
+    return user_state_snapshot(first_deliveries(spark, data_dir))
 
 
 def run_user_state_fold(spark: SparkSession, data_dir: str, out_dir: str,

@@ -57,6 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, a folder that this run has written, when the application ends."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
