@@ -41,16 +41,16 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, qs
     offsets = slice_totals.select("_slice", *g, F.coalesce(F.sum("_st").over(ws), F.lit(0)).alias("_off"))
     cum = local.join(offsets, ["_slice", *g]).withColumn("_cum", F.col("_in") + F.col("_off")) \
         .withColumn("_prev", F.col("_cum") - F.col("_c"))
-    totals = counts.groupBy(*g).agg(F.sum("_c").alias("n"))
+    totals = sliced.groupBy(*g).agg(F.sum("_c").alias("n"))
     q_arr = F.array(*[F.lit(float(q)) for q in qs])
     pos = totals.select(*g, "n", F.posexplode(q_arr).alias("_qi", "_q"))
     pos = pos.withColumn("_pos", F.col("_q") * (F.col("n") - F.lit(1)))
     pos = pos.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     ranks = pos.select(*g, "_qi", "_pos", "_lo", F.col("_lo").alias("_r"), F.lit("lo").alias("_side")).unionByName(
         pos.select(*g, "_qi", "_pos", "_lo", F.col("_hi").alias("_r"), F.lit("hi").alias("_side")))
-    # One row per group, quantile and side: a bounded table, matched to the
-    # histogram row whose running-count interval holds the rank.
-    hit = cum.join(F.broadcast(ranks), g).filter((F.col("_prev") <= F.col("_r")) & (F.col("_r") < F.col("_cum")))
+    # One row per group, quantile and side, matched to the histogram row whose
+    # running-count interval holds the rank.
+    hit = cum.join(ranks, g).filter((F.col("_prev") <= F.col("_r")) & (F.col("_r") < F.col("_cum")))
     vals = hit.groupBy(*g, "_qi", "_pos", "_lo").agg(
         F.max(F.when(F.col("_side") == "lo", F.col(value_col))).alias("_vlo"),
         F.max(F.when(F.col("_side") == "hi", F.col(value_col))).alias("_vhi"))

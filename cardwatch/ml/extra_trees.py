@@ -42,6 +42,11 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """Numbers as a constant array, sent to the JVM as one text rather than by a call for each of them."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{element_type}>")
+
+
 @dataclass
 class ExtraTreesModel:
     """Fitted trees. ``splits[t][node] = (feature, threshold)``; ``leaves[t][node] = (n, positives)``."""
@@ -76,9 +81,7 @@ class ExtraTreesModel:
                 thr[t * span + node] = float(threshold)
             for node, (n, pos) in self.leaves[t].items():
                 val[t * span + node] = pos / n if n else 0.0
-        feat_a = F.lit(feat).cast("array<int>")
-        thr_a = F.lit(thr).cast("array<double>")
-        val_a = F.lit(val).cast("array<double>")
+        feat_a, thr_a, val_a = array_literal(feat, "int"), array_literal(thr, "double"), array_literal(val, "double")
         x = F.array(*[c.cast("double") for c in cols])
 
         def leaf_of(t: Column) -> Column:
