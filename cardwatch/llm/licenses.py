@@ -5,8 +5,11 @@ and once in the template can be matched without doubt; the longest series of the
 anchors, and the gaps between anchors are aligned in the same way, where words become unique that weren't before.
 What is matched in the end, as a share of the template, is the coverage.
 
-A document is only aligned with a template, near the rarest of its words that the template has too, if it has one of
-the words without which the least coverage can't be reached.
+Coverage alone doesn't tell similar licenses apart, as their notices differ in a word or a number only. The words that
+do must be matched, and no word that makes another license of it, nor another version, may stand next to them. Where
+notices of several licenses still match the same words, the one that matches most of them is taken.
+
+A document is only aligned with a template near words without which the template can't match.
 """
 
 import re
@@ -18,7 +21,15 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-WORD = re.compile(r"\w+")
+#: A version number is one word, also behind a "v".
+WORD = re.compile(r"v(?=\d)|\d+(?:\.\d+)+|\w+")
+#: Words that make another license of the one they are added to.
+VARIANTS = frozenset({"nc", "sa", "nd", "affero", "lesser", "library"})
+#: Words that tell licenses apart; a notice has one of each set that its template has words of.
+TELLING = [frozenset({"apache"}), frozenset({"mit"}), frozenset({"cc"}), frozenset({"gnu", "general"}),
+           frozenset({"public"}), *(frozenset({word}) for word in sorted(VARIANTS))]
+#: Words between the numbers of versions that are offered together.
+JOINING = frozenset({"or", "and", "version", "v"})
 
 #: Notices as their licenses word them.
 TEMPLATES = {
@@ -77,66 +88,90 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def plain(word: str) -> str:
+    """A word as it is compared: version numbers without zeros at their end."""
+    return re.sub(r"(\.0+)+$", "", word) if "." in word else word
+
+
 @dataclass(frozen=True)
 class Template:
-    """The words of a notice, and those of which a text has one if it covers enough of the notice."""
+    """The words of a notice, those of which a text has one if it matches, and the sets of words that tell it apart."""
 
     name: str
     words: tuple[str, ...]
     needed: frozenset[str]
+    telling: tuple[frozenset[str], ...]
 
     @classmethod
     def of(cls, name: str, text: str, least: float) -> "Template":
-        words = tuple(WORD.findall(text.lower()))
+        words = tuple(plain(word) for word in WORD.findall(text.lower()))
+        names = [held for group in TELLING if (held := group.intersection(words))]
+        numbers = [frozenset({word}) for word in dict.fromkeys(words) if word[0].isdigit()]
         counts, needed, missed = Counter(words), set(), 0
         for word in sorted(counts, key=lambda word: (-len(word), word)):
             if len(words) - missed < least * len(words):
                 break
             needed.add(word)
             missed += counts[word]
-        return cls(name, words, frozenset(needed))
+        return cls(name, words, names[0] if names else frozenset(needed), (*names, *numbers))
+
+    def told_apart(self, text: list[str], matched: list[tuple[int, int]]) -> bool:
+        """Whether the matched words are of this license and not of a similar one."""
+        words = {self.words[j] for _, j in matched}
+        if not all(group & words for group in self.telling):
+            return False
+        telling = frozenset().union(*self.telling)
+        return not any(other_license(text[i + 1:k]) for (i, j), (k, m) in zip(matched, matched[1:])
+                       if self.words[j] in telling or self.words[m] in telling)
+
+
+def other_license(between: list[str]) -> bool:
+    """Whether words between those of a license's name make another license or version of it."""
+    return any(word in VARIANTS or word[0].isdigit() and not (i < len(between) and JOINING.issuperset(between[i:]))
+               for i, word in enumerate(between, 1))
+
+
+def occurrences(words: list[str], template: Template, least: float) -> Iterator[list[int]]:
+    """The places of the matched words of each notice that follows a template; notices don't overlap."""
+    size, free = len(template.words), 0
+    places = {word: [i for i, other in enumerate(template.words) if other == word] for word in template.needed}
+    for at, word in enumerate(words):
+        if word not in places or at < free:
+            continue
+        begin = max(free, at - places[word][-1] - size // 4 - 1)
+        window = words[begin:at + size - places[word][0] + size // 4 + 1]
+        matched = align(window, list(template.words))
+        if matched and len(matched) >= least * size and template.told_apart(window, matched):
+            free = begin + matched[-1][0] + 1
+            yield [begin + i for i, _ in matched]
 
 
 def notices(text: str | None, templates: list[Template], least: float) -> list[dict]:
-    """The notices in a text: license, coverage, and place in characters; the best one for each license."""
-    lowered, found = (text or "").lower(), []
+    """The notices in a text: license, coverage, and place in characters."""
+    lowered = (text or "").lower()
     near = [template for template in templates if any(word in lowered for word in template.needed)]
-    if not near or len(lowered) != len(text):  # some capitals have longer small forms: places are then kept by case
-        if not near:
-            return []
+    if not near:
+        return []
+    if len(lowered) != len(text):  # some capitals have longer small forms: places are then kept by case
         lowered = "".join(small if len(small := letter.lower()) == 1 else letter for letter in text)
     spots = [match.span() for match in WORD.finditer(lowered)]
-    words = [lowered[a:b] for a, b in spots]
-    counts = Counter(words)
-    for template in near:
-        held = [word for word in template.needed if word in counts]
-        if not held:
-            continue
-        size, best, skip = len(template.words), None, 0
-        places = {word: [i for i, other in enumerate(template.words) if other == word] for word in held}
-        for at, word in enumerate(words):
-            if word not in places or at < skip:
-                continue
-            begin = max(0, at - places[word][-1] - size // 4 - 1)
-            window = words[begin:at + size - places[word][0] + size // 4 + 1]
-            matched = align(window, list(template.words))
-            if matched and (best is None or len(matched) > best[0]):
-                best = len(matched), begin + matched[0][0], begin + matched[-1][0]
-                if best[0] == size:
-                    break
-            if matched and len(matched) >= least * size:
-                skip = begin + matched[-1][0] + 1
-        if best and best[0] >= least * size:
-            start, end = spots[best[1]][0], spots[best[2]][1]
-            found.append({"license": template.name, "coverage": best[0] / size, "start": start, "length": end - start})
-    return found
+    words = [plain(lowered[a:b]) for a, b in spots]
+    found = [(number, places) for number, template in enumerate(near) for places in occurrences(words, template, least)]
+    taken, kept = set(), []
+    for number, places in sorted(found, key=lambda x: (-len(x[1]), len(near[x[0]].words))):
+        if 2 * len(taken.intersection(places)) < len(places):
+            taken.update(places)
+            kept.append((number, places))
+    return [{"license": near[number].name, "coverage": len(places) / len(near[number].words),
+             "start": spots[places[0]][0], "length": spots[places[-1]][1] - spots[places[0]][0]}
+            for number, places in sorted(kept)]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """The license notices of each document (doc_id, text) whose templates are covered to at least `least`.
 
-    Returns one row per row of `docs`: doc_id and notices (license, coverage, start and length in characters, in
-    the order of the templates). Null and empty texts have none; repeated rows are scanned alike.
+    Returns one row per row of `docs`: doc_id and all its notices (license, coverage, start and length in characters,
+    in the order of the templates and then of the text). Null and empty texts have none; repeated rows are scanned alike.
     """
     known = [Template.of(name, text, least) for name, text in (templates or TEMPLATES).items()]
 

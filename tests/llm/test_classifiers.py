@@ -70,6 +70,33 @@ def test_license_notices(spark):
     assert scan_licenses(odd_documents(spark)).count() == odd_documents(spark).count()
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gpl = "This work is licensed under the GNU General Public License, version "
+    cases = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-SA 4.0.": [], "Licensed under CC BY-NC-SA 4.0": [], "Licensed under CC BY 3.0": [],
+        "Licensed under CC-BY v4": ["CC-BY-4.0"], gpl + "3.": ["GPL-3.0"], gpl + "2.": [], gpl + "2. 3 files follow": [],
+        gpl + "2 or later. 3 files follow": [], gpl + "2 or 3": ["GPL-3.0"], gpl.replace("GNU", "GNU Affero") + "3": [],
+        gpl.replace("General ", "") + "3.0": ["GPL-3.0"], gpl.replace("GNU General", "Mozilla") + "3": [],
+        "Licensed under the Apache Software License 2.0": ["Apache-2.0"],
+        "Licensed under the Mozilla Public License, Version 2.0": [], "Released under the BSD License": [],
+        "Released under an MIT license": ["MIT"], "Released under the MIT-0 License": [],
+    }
+    rows = scan_licenses(documents(spark, [*cases])).collect()
+    assert {text: [n.license for n in rows[i].notices] for i, text in enumerate(cases)} == cases
+    versions = {"two": gpl + "2", "three": gpl + "3"}
+    rows = scan_licenses(documents(spark, [gpl + "2", gpl + "3"]), versions).collect()
+    assert [[n.license for n in r.notices] for r in rows] == [["two"], ["three"]]
+
+
+def test_every_license_notice_is_found(spark):
+    line, other = "Released under the MIT License", "Licensed under CC BY-NC 4.0"
+    text = f"{line}. {line}. {invented(40, 1)} {other}. {invented(30, 2)}\n{line}\n{other}"
+    found = scan_licenses(documents(spark, [text])).first().notices
+    assert [n.license for n in found] == ["CC-BY-NC-4.0"] * 2 + ["MIT"] * 3
+    assert [text[n.start:n.start + n.length] for n in found] == [other] * 2 + [line] * 3
+
+
 def test_patience_alignment_is_in_order():
     text, template = "x the red fox saw the blue fox y".split(), "the red fox met the blue fox".split()
     pairs = align(text, template)
