@@ -27,10 +27,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest doc_id of each group of near duplicates; one row of those that repeat it."""
-    groups = near_duplicates(docs)
-    dropped = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The document of the smallest doc_id of each group of near duplicates; those without a doc_id come last.
+
+    Texts of the same doc_id, or of none, are documents of their own. Of rows that repeat both, one is kept.
+    """
+    row_key = F.xxhash64(docs["doc_id"], docs["text"])
+    groups = near_duplicates(docs.select(row_key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
+    rows = (groups.groupBy("row_key").agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+            .join(docs.select(row_key.alias("row_key"), "doc_id").distinct(), "row_key").checkpoint())
+    first = (rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"),
+                                           F.count("*").alias("members"))
+             .where("members > 1").select("component", F.col("first.row_key").alias("kept")))
+    dropped = rows.join(first, "component").where("row_key != kept").select("row_key")
+    repeated = rows.where("copies > 1").select("row_key")
+    if repeated.isEmpty():
+        return docs.join(dropped, row_key == dropped["row_key"], "left_anti")
+    once = docs.join(repeated.join(dropped, "row_key", "left_anti").toDF("again"), row_key == F.col("again"), "left_semi")
+    others = dropped.union(repeated).distinct().toDF("other")
+    return docs.join(others, row_key == F.col("other"), "left_anti").union(once.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +54,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no window of ten words with a benchmark item."""
-    leaked = contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    leaked = (contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated")
+              .select(F.col("doc_id").alias("leaked_id"), F.col("version").alias("leaked_version")).distinct())
+    same = docs["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(docs["text"]) == leaked["leaked_version"])
+    return docs.join(leaked, same, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
