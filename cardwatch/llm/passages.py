@@ -3,7 +3,7 @@
 A text is cut where its own words say so: at word starts whose gear rolling hash, taken over the 16 bytes before
 them, is the smallest among the neighbouring word starts. Text inserted or lost elsewhere moves no cut, so equal
 passages have equal chunks except at their two ends. Chunks are compared by 64-bit digests. A document loses the
-chunks that a document of a smaller doc_id, or its own earlier text, also has, where enough of them stand in a row
+chunks that an earlier document, or its own earlier text, also has, where enough of them stand in a row
 to make a passage; single common phrases and lines stay.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.hashing import BYTE_VALUES, SPACED, span_hashes, spans
@@ -74,26 +74,27 @@ def chunks(text: str | None, chunking: Chunking) -> tuple[np.ndarray, np.ndarray
 
 
 def chunk_digests(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """Rows (key, member): the digests of the distinct chunks of each document with its doc_id."""
+    """Rows (key, member, version): the digests of the distinct chunks of each document with its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, members, held = [], [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            keys, members, versions, held = [], [], [], 0
+            for doc_id, version, text in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), strict=True):
                 keys.append(np.unique(chunks(text.as_py(), chunking)[0]))
                 members.append(np.full(len(keys[-1]), doc_id, np.int64))
+                versions.append(np.full(len(keys[-1]), version, np.int64))
                 held += len(keys[-1])
                 if held >= 200_000:
-                    yield pair_batch(keys, members)
-                    keys, members, held = [], [], 0
+                    yield pair_batch(keys, members, version=versions)
+                    keys, members, versions, held = [], [], [], 0
             if keys:
-                yield pair_batch(keys, members)
+                yield pair_batch(keys, members, version=versions)
 
-    return docs.select(_place().alias("doc_id"), "text").mapInArrow(run, "key long, member long")
+    return docs.select(*_place(), "text").mapInArrow(run, "key long, member long, version long")
 
 
-def _place():
-    """The doc_id that says which document comes first; null comes last."""
-    return F.coalesce("doc_id", F.lit((1 << 63) - 1))
+def _place() -> list[Column]:
+    """What says which document comes first: the doc_id, null last, and then a hash of the text."""
+    return [F.coalesce("doc_id", F.lit((1 << 63) - 1)), F.xxhash64("text")]
 
 
 def without_repeats(text: str | None, known: np.ndarray, chunking: Chunking) -> tuple:
@@ -124,15 +125,17 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     """The rows of `docs` (doc_id, text and any others) with repeated passages cut out of `text`.
 
     Adds n_words (of the whole text), n_removed (words) and removed (places of the passages in the whole text);
-    columns of these names are replaced. The document of the smallest doc_id keeps a passage. Rows that repeat a
-    doc_id count as one document, as do all with a null doc_id, which comes last. Null texts stay null.
+    columns of these names are replaced. The document of the smallest doc_id keeps a passage; null comes last.
+    Texts of the same doc_id, or of none, are documents of their own, in the order of a hash. Rows that repeat both
+    count as one document. Null texts stay null.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_words", "n_removed", "removed")
-    later = (shared_keys(chunk_digests(docs, chunking)).where("member != leader")
-             .groupBy("member").agg(F.collect_list("key").alias("known")))
+    later = (shared_keys(chunk_digests(docs, chunking)).where("not leads")
+             .groupBy("member", "version").agg(F.collect_list("key").alias("known")))
     others = [name for name in docs.columns if name != "text"]
-    joined = docs.join(later, _place() == F.col("member"), "left").select(
+    doc_id, version = _place()
+    joined = docs.join(later, (doc_id == later["member"]) & (version == later["version"]), "left").select(
         F.struct(*[docs[name] for name in others]).alias("others"), "text", "known")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

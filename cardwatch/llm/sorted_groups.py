@@ -9,40 +9,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def pair_batch(keys: list[np.ndarray], members: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows (key, member) of lists of 64-bit arrays."""
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(members))],
-                                      ["key", "member"])
+def pair_batch(keys: list[np.ndarray], members: list[np.ndarray], **more: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows (key, member and any others) of lists of 64-bit arrays."""
+    columns = {"key": keys, "member": members, **more}
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in columns.values()], [*columns])
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
-    """Of rows (key, member), those whose key has several members, once each, with its smallest member as leader.
+    """Of rows (key and the columns that name a member), those whose key has several members, once each.
 
-    Rows are dealt out by key and sorted; a task then needs only the last row it has seen, however many members a
-    key has.
+    All columns are 64-bit integers. Adds leads: whether the member is the smallest one of its key. Rows are dealt out
+    by key and sorted; a task then needs only the last row it has seen, however many members a key has.
     """
+    names = rows.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, leader, joined = np.empty((0, 2), np.int64), 0, False
+        last, joined = np.empty((0, len(names)), np.int64), False
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = np.concatenate([last, np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])])
+            found = np.concatenate([last, np.column_stack([column.to_numpy() for column in batch.columns])])
             found = found[np.r_[True, (found[1:] != found[:-1]).any(axis=1)]]
-            opens = np.r_[True, found[1:, 0] != found[:-1, 0]]
-            leaders = found[np.maximum.accumulate(np.where(opens, np.arange(len(found)), 0)), 1]
-            if joined:  # the first rows belong to a group that an earlier batch opened
-                opens[0] = False
-                leaders[:np.argmax(opens) if opens.any() else None] = leader
+            opens = np.r_[not joined, found[1:, 0] != found[:-1, 0]]  # an earlier batch may have opened the first group
             shared = ~opens | np.r_[~opens[1:], False]
             shared[-1] = False  # it waits for its successor
-            last, leader, joined = found[-1:], leaders[-1], not opens[-1]
-            yield batch_of(found[shared], leaders[shared])
+            last, joined = found[-1:], not opens[-1]
+            yield batch_of(found[shared], opens[shared])
         if joined:
-            yield batch_of(last, np.array([leader]))
+            yield batch_of(last, np.array([False]))
 
-    def batch_of(found: np.ndarray, leaders: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(leaders), pa.array(found[:, 1])],
-                                          ["key", "leader", "member"])
+    def batch_of(found: np.ndarray, leads: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(column) for column in found.T), pa.array(leads)], [*names, "leads"])
 
-    return (rows.repartition("key").sortWithinPartitions("key", "member")
-            .mapInArrow(run, "key long, leader long, member long"))
+    return (rows.repartition("key").sortWithinPartitions(*names)
+            .mapInArrow(run, ", ".join(f"{name} long" for name in names) + ", leads boolean"))

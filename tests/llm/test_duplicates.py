@@ -121,6 +121,15 @@ def test_repeated_passages_of_odd_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("doc_id", [None, 4])
+def test_repeated_passages_of_documents_with_one_id(spark, doc_id):
+    passage = invented(60, 99)
+    texts = [f"{invented(80, i)} {passage} {invented(80, 50 + i)}" for i in range(5)]
+    rows = remove_repeated_passages(documents(spark, texts, [doc_id] * 5)).collect()
+    assert sorted(r.n_removed >= 30 for r in rows) == [False] + [True] * 4
+    assert sum(passage in r.text for r in rows) == 1
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
