@@ -21,6 +21,7 @@ from cardwatch.llm.token_counts import count_tokens
 from cardwatch.llm.token_files import read_token_files, write_token_files
 from cardwatch.llm.tokens import tokenizer_path
 from cardwatch.llm.toxicity import train_toxicity, with_toxicity
+from cardwatch.llm.whitening import fit_whitening, identity_error, whiten
 from cardwatch.session import checkpoint_root, run_folder
 from cardwatch.sources.tables import read_table
 
@@ -93,3 +94,17 @@ def _scores(scored: DataFrame, folds: int, fold: int) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles, directly or through others."""
     return near_duplicates(read_table(spark, data_dir, "documents"), Likeness(words=3, percent=90))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, with what the components explain and how exact they are."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    whitening = fit_whitening(vectors, components=32)
+    if whitening is None or not len(whitening.variances):
+        return vectors.where("false").selectExpr(
+            "vec_id", "1 as component", "0L as n", "0L as deviation", "0D as whitened", "0D as explained", "0D as identity_error")
+    explained = F.array(*[F.lit(share) for share in whitening.explained])
+    return (whiten(vectors, whitening).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(whitening.n).cast("long").alias("n"),
+                    "deviation", "whitened", explained[F.col("place")].alias("explained"),
+                    F.lit(identity_error(vectors, whitening)).alias("identity_error")))
