@@ -17,6 +17,7 @@ from cardwatch.llm.near_duplicates import Likeness, near_duplicates
 from cardwatch.llm.packing import pack_documents
 from cardwatch.llm.passages import remove_repeated_passages
 from cardwatch.llm.quality import train_quality, with_quality
+from cardwatch.llm.spelling import spelling_groups, word_counts
 from cardwatch.llm.token_counts import count_tokens
 from cardwatch.llm.token_files import read_token_files, write_token_files
 from cardwatch.llm.tokens import tokenizer_path
@@ -108,3 +109,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(whitening.n).cast("long").alias("n"),
                     "deviation", "whitened", explained[F.col("place")].alias("explained"),
                     F.lit(identity_error(vectors, whitening)).alias("identity_error")))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of at least 5 letters that occur 3 times or more, grouped by spelling, with planted misspellings."""
+    counts = word_counts(read_table(spark, data_dir, "documents"), typo_one_in=97)
+    return spelling_groups(counts.where((F.length("word") >= 5) & (F.col("n") >= 3)))
