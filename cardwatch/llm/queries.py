@@ -18,6 +18,7 @@ from cardwatch.llm.packing import pack_documents
 from cardwatch.llm.passages import remove_repeated_passages
 from cardwatch.llm.quality import train_quality, with_quality
 from cardwatch.llm.spelling import spelling_groups, word_counts
+from cardwatch.llm.substrings import remove_repeated_strings
 from cardwatch.llm.token_counts import count_tokens
 from cardwatch.llm.token_files import read_token_files, write_token_files
 from cardwatch.llm.tokens import tokenizer_path
@@ -115,3 +116,9 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of at least 5 letters that occur 3 times or more, grouped by spelling, with planted misspellings."""
     counts = word_counts(read_table(spark, data_dir, "documents"), typo_one_in=97)
     return spelling_groups(counts.where((F.length("word") >= 5) & (F.col("n") >= 3)))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that earlier documents have."""
+    kept = remove_repeated_strings(read_table(spark, data_dir, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
