@@ -13,18 +13,19 @@ search stops at the least length of a repeat: suffixes that no border separates
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cardwatch.llm.hashing import BYTE_VALUES, ODD, mix
-from cardwatch.llm.sorted_groups import pair_batch, shared_keys
-from cardwatch.session import checkpoint_root, remove_at_exit, run_folder
+from cardwatch.llm.sorted_groups import pair_batch
+from cardwatch.session import remove_at_exit, run_folder
 
 #: Bytes of a gram, a power of two.
 GRAM = 16
@@ -106,10 +107,43 @@ def anchor_keys(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("version", "text").mapInArrow(run, "key long, member long")
 
 
+def shared_anchors(rows: DataFrame) -> DataFrame:
+    """Of rows (key, member), those whose key has several members, once each, and whether it is crowded.
+
+    Rows are dealt out by key and sorted. A task holds the members of one key until it is known to be crowded.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = member = np.empty(0, np.int64)
+        crowded: list[int] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key, member = np.r_[key, batch.column(0).to_numpy()], np.r_[member, batch.column(1).to_numpy()]
+            new = np.r_[True, (key[1:] != key[:-1]) | (member[1:] != member[:-1])]
+            key, member = key[new], member[new]
+            done = int(np.searchsorted(key, key[-1]))
+            if len(key) - done > CROWDED or key[-1] in crowded:
+                crowded, done = [*crowded[-1:], key[-1]], len(key) - 1
+            yield shared(key[:done], member[:done], crowded)
+            key, member = key[done:], member[done:]
+        yield shared(key, member, crowded)
+
+    def shared(key: np.ndarray, member: np.ndarray, crowded: list[int]) -> pa.RecordBatch:
+        opens = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+        sizes = np.diff(np.r_[opens, len(key)])
+        size = np.repeat(sizes, sizes)
+        full = (size > CROWDED) | np.isin(key, crowded)
+        kept = (size > 1) | full
+        return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (key, member, full)], ["key", "member", "crowded"])
+
+    return (rows.repartition("key").sortWithinPartitions("key", "member")
+            .mapInArrow(run, "key long, member long, crowded boolean"))
+
+
 def gathered(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of the texts (place, version, text, keys, crowded) whose anchors are among `keys`.
 
-    Rows (bucket, digest, stretch, place, version, start, crowded); `start` is the stretch's first byte in the text.
+    Rows (bucket, stretch, place, version, start, crowded); `start` is the stretch's first byte in the text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,7 +176,7 @@ def gathered(texts: DataFrame, length: int) -> DataFrame:
     rows = texts.select("place", "version", "text", "keys", "crowded").mapInArrow(
         run, "bucket long, stretch binary, place long, version long, start long, crowded boolean")
     return rows.select(F.when(F.col("crowded"), F.xxhash64("stretch")).otherwise(F.col("bucket")).alias("bucket"),
-                       F.xxhash64("stretch").alias("digest"), "stretch", "place", "version", "start", "crowded")
+                       "stretch", "place", "version", "start", "crowded")
 
 
 def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -153,29 +187,37 @@ def suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
         step *= 2
     beyond = (8 * (8 - np.minimum(left, 8))).astype(np.uint64)
     key = np.where(left > 0, (key >> np.minimum(beyond, np.uint64(63))) << np.minimum(beyond, np.uint64(63)), np.uint64(0))
-    longest, places = int(left.max()), np.arange(len(data))
+    order = np.argsort(key)
+    rank, slots, longest = np.empty(len(data), np.int64), np.arange(len(data)), int(left.max(initial=0))
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
-        if step >= longest:
-            return np.argsort(rank * len(data) + places)
-        after = np.where(left > step, rank[np.minimum(places + step, len(data) - 1)] + 1, 0)
-        key, step = rank * (len(data) + 1) + after, step * 2
+        # slots: rows of the order whose suffixes are not told apart yet; a rank is the first row of equal ones
+        ordered = key[order] if len(slots) == len(data) else key
+        opens = np.r_[True, ordered[1:] != ordered[:-1]][:len(slots)]
+        rank[order[slots]] = np.maximum.accumulate(np.where(opens, slots, 0))
+        slots = slots[~opens | ~np.r_[opens[1:], True][:len(slots)]]
+        if not len(slots):
+            return order
+        tied = order[slots]
+        if step < longest:
+            after = np.where(left[tied] > step, rank[np.minimum(tied + step, len(data) - 1)] + 1, 0)
+        else:
+            after = tied
+        key = rank[tied] * (len(data) + 1) + after
+        turn = np.argsort(key)
+        order[slots], key, step = tied[turn], key[turn], step * 2
 
 
 def borders(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """For each suffix in order, whether fewer than `length` bytes are common to it and the one before."""
     transform = data[order - 1]
     # the row that each row becomes without its first letter; the transform's equal letters keep their order
-    shorter = np.argsort(transform, kind="stable")
+    shorter = np.argsort(transform, kind="stable").astype(np.int32)
     letters = transform[shorter]
     border = np.r_[True, (letters[1:] != letters[:-1]) | (letters[1:] == 0)]
     within = np.flatnonzero(~border)
     above, below = shorter[within - 1], shorter[within]
     for _ in range(length - 1):
-        passed = np.cumsum(border)
+        passed = np.cumsum(border, dtype=np.int32)
         parted = passed[below] != passed[above]
         if not parted.any():
             break
@@ -208,11 +250,12 @@ def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
 
     `rows` are gathered stretches. Whole buckets are taken together, about a piece at a time.
     """
-    alone = rows.where("not crowded").select("bucket", "digest", "stretch", F.col("place").alias("low"), F.col("place").alias("high"))
-    crowded = (rows.where("crowded").groupBy("bucket", "digest", "stretch")
+    alone = rows.where("not crowded").select("bucket", "stretch", F.col("place").alias("low"), F.col("place").alias("high"))
+    crowded = (rows.where("crowded").groupBy("bucket", "stretch")
                .agg(F.min("place").alias("low"), F.max("place").alias("high")))
-    distinct = (alone.union(crowded).repartition("bucket").groupBy("bucket", "digest", "stretch")
-                .agg(F.min("low").alias("low"), F.max("high").alias("high")).sortWithinPartitions("bucket"))
+    distinct = (alone.union(crowded).repartition("bucket").groupBy("bucket", "stretch")
+                .agg(F.min("low").alias("low"), F.max("high").alias("high")).sortWithinPartitions("bucket")
+                .withColumn("digest", F.xxhash64("stretch")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -253,6 +296,12 @@ def without_spans(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), len(begins)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are no longer referred to."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """Rows (doc_id, n_bytes, kept, n_removed, n_spans): the UTF-8 bytes of each text without the repeated ones.
 
@@ -264,30 +313,37 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     spark = docs.sparkSession
-    checkpoint_root(spark)
+    folder = run_folder(spark, "repeated-strings")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     docs = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("place"),
                        F.coalesce("text", F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
     texts = docs.where(F.octet_length("text") >= length)
-    firsts = texts.groupBy("version").agg(F.min("place").alias("place"), F.max("place").alias("last")).checkpoint()
-
-    shared = shared_keys(anchor_keys(texts, length)).select("key", F.col("member").alias("version")).checkpoint()
-    crowded = shared.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowded")).checkpoint()
-    keys = (shared.withColumn("crowded", F.lit(None).cast("boolean")) if crowded.isEmpty() else shared.join(crowded, "key", "left"))
-    keys = keys.groupBy("version").agg(F.collect_list("key").alias("keys"),
-                                       F.collect_list(F.when(F.col("crowded"), F.col("key"))).alias("crowded"))
-    path = run_folder(spark, "stretches")
-    gathered(texts.join(firsts.join(keys, "version").drop("last"), ["place", "version"]), length).write.parquet(path)
-    remove_at_exit(spark, path)
-    rows = spark.read.parquet(path)
+    firsts = written(texts.groupBy("version").agg(F.min("place").alias("place"), F.max("place").alias("last")), "firsts")
+    remove_at_exit(spark, folder)
+    keys = written(shared_anchors(anchor_keys(texts, length)).groupBy(F.col("member").alias("version")).agg(
+        F.collect_list("key").alias("keys"), F.collect_list(F.when(F.col("crowded"), F.col("key"))).alias("crowded")), "keys")
+    free_shuffles(spark)
+    leading = texts.join(firsts.join(keys, "version").drop("last"), ["place", "version"])
+    rows = written(gathered(leading, length), "stretches")
+    del leading
+    free_shuffles(spark)
 
     span = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("windows") + (length - 1)).alias("length"))
-    parts = (rows.select("bucket", "digest", "place", "version", "start").join(repeated_windows(rows, length), ["bucket", "digest"])
+    parts = (rows.select("bucket", F.xxhash64("stretch").alias("digest"), "place", "version", "start")
+             .join(repeated_windows(rows, length), ["bucket", "digest"])
              .where("first < place").groupBy("place", "version").agg(F.collect_set(span).alias("spans")))
     # a text that an earlier document has as a whole needs no search
     copies = (texts.select("place", "version", F.octet_length("text").cast("long").alias("size"))
               .join(firsts.where("last > place").select("version", F.col("place").alias("first")), "version")
               .where("place > first").distinct()
               .select("place", "version", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("length"))).alias("spans")))
+    spans = written(parts.union(copies), "spans")
+    del parts, copies
+    free_shuffles(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,5 +359,5 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     schema = StructType([docs.schema["doc_id"], StructField("n_bytes", LongType()), StructField("kept", BinaryType()),
                          StructField("n_removed", LongType()), StructField("n_spans", LongType())])
-    return (docs.join(parts.union(copies), ["place", "version"], "left").select("doc_id", "text", "spans")
+    return (docs.join(spans, ["place", "version"], "left").select("doc_id", "text", "spans")
             .mapInArrow(run, schema))
