@@ -9,7 +9,7 @@ earlier manual rollback, latches the candidate's rollback.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import config
@@ -17,11 +17,15 @@ from cardwatch.functions.columns import exact_ratio, hash_bucket, pct
 from cardwatch.operators.running import DEFAULT_CHUNK_MICROS, chunked_running
 
 
-def canary_assign(txns: DataFrame, traffic_pct: int = config.CANARY_TRAFFIC_PCT) -> DataFrame:
+def assigned_deployment(transaction_id: str = "transaction_id", traffic_pct: int = config.CANARY_TRAFFIC_PCT) -> Column:
     """Candidate for ``h % 100 < traffic_pct`` where h is the MD5 prefix of 'canary:' || id."""
-    h = hash_bucket(F.concat(F.lit("canary:"), F.col("transaction_id")), 100)
-    return txns.select("transaction_id", F.when(h < F.lit(traffic_pct), F.lit(config.CANARY_VERSION))
-                       .otherwise(F.lit(config.STABLE_VERSION)).alias("deployment"))
+    h = hash_bucket(F.concat(F.lit("canary:"), F.col(transaction_id)), 100)
+    return F.when(h < F.lit(traffic_pct), F.lit(config.CANARY_VERSION)).otherwise(F.lit(config.STABLE_VERSION))
+
+
+def canary_assign(txns: DataFrame, traffic_pct: int = config.CANARY_TRAFFIC_PCT) -> DataFrame:
+    """The deployment that serves each transaction."""
+    return txns.select("transaction_id", assigned_deployment(traffic_pct=traffic_pct).alias("deployment"))
 
 
 def canary_health(requests: DataFrame, min_requests: int = config.CANARY_MIN_REQUESTS,

@@ -98,16 +98,18 @@ def scorecard_cascade(df: DataFrame) -> DataFrame:
     return out.withColumn("decision", decide("final_raw"))
 
 
+def result_scores() -> list[Column]:
+    """Published scores half up to 4 decimals (secondary 0.0 outside the band), escalation flag and decision."""
+    return [half_up("primary_raw", 4).alias("primary_score"),
+            F.when(F.col("escalated"), half_up("secondary_raw", 4)).otherwise(F.lit(0.0)).alias("secondary_score"),
+            half_up("final_raw", 4).alias("fraud_probability"),
+            F.col("escalated").alias("escalated_to_ensemble"), F.col("decision")]
+
+
 def scoring_result(df: DataFrame, model_version: str) -> DataFrame:
-    """Result columns of a scored batch: scores half up to 4 decimals, secondary 0.0 outside the band."""
-    return df.select(
-        "transaction_id", "user_id", "ts", "amount",
-        half_up("primary_raw", 4).alias("primary_score"),
-        F.when(F.col("escalated"), half_up("secondary_raw", 4)).otherwise(F.lit(0.0)).alias("secondary_score"),
-        half_up("final_raw", 4).alias("fraud_probability"),
-        F.col("escalated").alias("escalated_to_ensemble"),
-        "decision",
-        F.lit(model_version).alias("model_version"))
+    """Result columns of a scored batch."""
+    return df.select("transaction_id", "user_id", "ts", "amount", *result_scores(),
+                     F.lit(model_version).alias("model_version"))
 
 
 def scored_output(results: DataFrame) -> DataFrame:

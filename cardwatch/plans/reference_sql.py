@@ -80,7 +80,7 @@ features AS (
   LEFT JOIN device_risk d ON d.device_id = o.device_id
 )"""
 
-_SCORED = _FEATURES + f""",
+_SCORING = f""",
 scored AS (
   SELECT *, CASE WHEN amount > 1000.0e0 AND distance_from_home_km > 500.0e0 THEN greatest(p0, 0.75e0) ELSE p0 END AS p
   FROM (SELECT *, least(greatest(0.4e0 * amount / 300.0e0 + 0.3e0 * distance_from_home_km / 500.0e0
@@ -101,6 +101,8 @@ decided AS (
     AS decision FROM cascaded
 )"""
 
+_SCORED = _FEATURES + _SCORING
+
 INGEST_CARD_TXNS_SQL = f"""WITH {_ACCEPTED}
 SELECT transaction_id, user_id, card_id, amount, merchant_category_code, merchant_id, ts, device_id, ip_address,
   location_lat, location_lon, distance_from_home_km, is_international, is_fraud_ground_truth, ingest_ts, id_generated
@@ -406,21 +408,31 @@ SELECT b.threshold, {_pct('s.fp', 's.fp + s.tn')} AS fpr_pct, {_pct('s.tp', 's.t
 FROM best b LEFT JOIN sweep s ON s.threshold = b.threshold"""
 
 
+DRIFT_FEATURES = ("amount", "distance_from_home_km", "device_risk_score", "amount_to_avg_ratio")
+
+
+def _long(rows: str) -> str:
+    """Rows (win, feature, value) of the monitored features that have a value."""
+    parts = "\n  UNION ALL ".join(f"SELECT win, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM {rows}"
+                                  for f in DRIFT_FEATURES)
+    return f"""long_raw AS ({parts}),
+longc AS (SELECT * FROM long_raw WHERE value IS NOT NULL AND NOT isnan(value))"""
+
+
 def _drift_cte(window_expr: str, windows: list[str]) -> str:
-    feats = ("amount", "distance_from_home_km", "device_risk_score", "amount_to_avg_ratio")
-    long_parts = "\n  UNION ALL ".join(
-        f"SELECT win, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM lv" for f in feats)
     values = ", ".join(f"('{w}')" for w in windows)
     return _FEATURES + f""",
 lv AS (SELECT w.win, f.* FROM features f, LATERAL ({window_expr}) w(win) WHERE w.win IS NOT NULL),
-long_raw AS ({long_parts}),
-longc AS (SELECT * FROM long_raw WHERE value IS NOT NULL AND NOT isnan(value)),
-profile AS (
+{_long("lv")},
+windows AS (SELECT * FROM (VALUES {values}) w(win)),
+{_DRIFT}"""
+
+
+_DRIFT = f"""profile AS (
   SELECT feature, count(*) AS n, quantile_cont(value, [0.1e0, 0.2e0, 0.3e0, 0.4e0, 0.5e0, 0.6e0, 0.7e0, 0.8e0, 0.9e0])
     AS q, avg(value) AS mean
   FROM longc WHERE win = 'baseline' GROUP BY feature
 ),
-windows AS (SELECT * FROM (VALUES {values}) w(win)),
 grid AS (SELECT w.win, p.feature, b.bucket FROM windows w, profile p, range(0, 10) b(bucket)),
 bucketed AS (
   SELECT l.win, l.feature, CAST(len(list_filter(p.q, lambda e: e <= l.value)) AS INTEGER) AS bucket
@@ -617,3 +629,95 @@ SELECT case_id,
        CASE WHEN 0.35e0 * sr + 0.35e0 * sk + 0.30e0 * ps > 0.58e0 THEN 1 ELSE 0 END AS secondary_label
 FROM p
 """
+
+SCORE_REQUESTS_SQL = f"""WITH {_ACCEPTED}, {_PAYLOADS},
+joint AS (
+  SELECT user_id, ts, amount, NULL AS request_id FROM accepted
+  UNION ALL SELECT user_id, ts, amount, request_id FROM probes
+),
+seen AS (
+  SELECT q.request_id,
+    count(h.ts) FILTER (WHERE h.ts > q.ts - INTERVAL 1 HOUR) + 1 AS txn_count_1h,
+    count(h.ts) FILTER (WHERE h.ts > q.ts - INTERVAL 24 HOUR) + 1 AS txn_count_24h,
+    coalesce(sum(CAST(round(h.amount * 100) AS BIGINT)) FILTER (WHERE h.ts > q.ts - INTERVAL 24 HOUR), 0) AS c24
+  FROM probes q LEFT JOIN joint h
+    ON h.user_id = q.user_id AND (h.ts < q.ts OR (h.ts = q.ts AND h.request_id < q.request_id))
+  GROUP BY q.request_id
+),
+features AS (
+  SELECT q.*, s.txn_count_1h, s.txn_count_24h, coalesce(d.risk_score, 0.105e0) AS device_risk_score,
+    {_r('q.amount / (((s.c24 + CAST(round(q.amount * 100) AS BIGINT)) / 100.0e0) / s.txn_count_24h + 1.0e0)', 2)}
+      AS amount_to_avg_ratio
+  FROM probes q JOIN seen s USING (request_id) LEFT JOIN device_risk d ON d.device_id = q.device_id
+){_SCORING}
+SELECT request_id, transaction_id, user_id, amount, txn_count_1h, txn_count_24h, {_r('p', 4)} AS primary_score,
+  CASE WHEN escalated THEN {_r('sec', 4)} ELSE 0.0e0 END AS secondary_score, {_r('final', 4)} AS fraud_probability,
+  escalated AS escalated_to_ensemble, decision,
+  CASE WHEN CAST('0x' || substr(md5('canary:' || transaction_id), 1, 8) AS BIGINT) % 100 < 10
+       THEN 'v2.5.0-candidate' ELSE 'v2.4.1-stable' END AS model_version
+FROM decided"""
+
+
+def request_drift_sql(start: str = "0001-01-01", end: str = "9999-01-01") -> str:
+    """Drift per channel of the requests received from ``start`` to before ``end`` (UTC dates)."""
+    return f"""WITH {_FEATURES}, {_PAYLOADS},
+asked AS (
+  SELECT q.*, p.channel AS win FROM probes q JOIN txn_payloads p USING (request_id)
+  WHERE q.received_at >= {_utc(start)} AND q.received_at < {_utc(end)}
+),
+stored AS (
+  SELECT q.request_id, count(h.ts) AS h24, coalesce(sum(CAST(round(h.amount * 100) AS BIGINT)), 0) AS c24
+  FROM asked q LEFT JOIN accepted h ON h.user_id = q.user_id AND h.ts < q.ts AND h.ts > q.ts - INTERVAL 24 HOUR
+  GROUP BY q.request_id
+),
+both_sides AS (
+  SELECT 'baseline' AS win, amount, distance_from_home_km, device_risk_score, amount_to_avg_ratio FROM features
+  WHERE ts >= {_utc('2026-03-01')} AND ts < {_utc('2026-03-15')}
+  UNION ALL
+  SELECT win, amount, distance_from_home_km, coalesce(d.risk_score, 0.105e0),
+    {_r('amount / (((c24 + CAST(round(amount * 100) AS BIGINT)) / 100.0e0) / (h24 + 1) + 1.0e0)', 2)}
+  FROM asked q JOIN stored USING (request_id) LEFT JOIN device_risk d ON d.device_id = q.device_id
+),
+{_long("both_sides")},
+windows AS (SELECT DISTINCT win FROM both_sides),
+{_DRIFT}
+SELECT r.win AS channel, r.feature, (SELECT count(*) FROM longc l WHERE l.win = r.win AND l.feature = r.feature)
+  AS n_values, r.psi, r.status, r.baseline_mean, r.current_mean, s.max_psi, s.requires_retraining
+FROM report r JOIN summary s USING (win)"""
+
+
+REQUEST_DRIFT_SQL = request_drift_sql()
+
+BUILD_LABELLED_CASES_SQL = f"""WITH {_FEATURES},
+risk AS ({DEVICE_RISK_HISTORY_SQL[DEVICE_RISK_HISTORY_SQL.index("lab AS"):].replace("lab AS", "WITH lab AS", 1)}),
+verdicts AS ({MERGE_FRAUD_LABELS_SQL[MERGE_FRAUD_LABELS_SQL.index("ranked AS"):].replace("ranked AS", "WITH ranked AS", 1)})
+SELECT row_number() OVER (ORDER BY f.ts, f.transaction_id) AS case_id, f.transaction_id, f.amount,
+  f.merchant_category_code, f.distance_from_home_km, CAST(f.is_international AS INTEGER) AS is_international,
+  f.txn_count_1h, f.txn_count_24h, f.avg_amount_24h, f.time_since_last_txn_sec,
+  r.device_fraud_rate AS device_risk_score, f.amount_to_avg_ratio,
+  CAST(v.confirmed_fraud AS INTEGER) AS is_fraud_ground_truth
+FROM features f JOIN risk r USING (transaction_id) JOIN verdicts v USING (transaction_id)
+WHERE v.confirmed_fraud IS NOT NULL"""
+
+FEATURE_SKEW_SQL = f"""WITH {_FEATURES},
+seen AS (
+  SELECT a.transaction_id,
+    count(*) FILTER (WHERE b.ts > a.ts - INTERVAL 1 HOUR) AS txn_count_1h,
+    count(*) FILTER (WHERE b.ts > a.ts - INTERVAL 24 HOUR) AS txn_count_24h,
+    sum(b.cents) FILTER (WHERE b.ts > a.ts - INTERVAL 24 HOUR) / 100.0e0 AS sum_amount_24h,
+    max(b.ts) FILTER (WHERE b.transaction_id <> a.transaction_id) AS prev_ts
+  FROM ordered a JOIN ordered b
+    ON a.user_id = b.user_id
+   AND (b.ts < a.ts OR (b.ts = a.ts AND b.transaction_id <= a.transaction_id))
+   AND (b.ingest_ts < a.ingest_ts OR (b.ingest_ts = a.ingest_ts AND b.transaction_id <= a.transaction_id))
+  GROUP BY a.transaction_id
+),
+online AS (
+  SELECT f.transaction_id, s.txn_count_1h, s.txn_count_24h, s.sum_amount_24h,
+    CASE WHEN s.prev_ts IS NULL THEN 3600.0e0 ELSE
+      {_half_up_div('greatest(epoch_us(f.ts) - epoch_us(s.prev_ts), 1000000)', '1000000', 1)} END AS time_since_last_txn_sec
+  FROM features f JOIN seen s USING (transaction_id)
+)
+SELECT o.*, o.txn_count_1h <> f.txn_count_1h OR o.txn_count_24h <> f.txn_count_24h
+  OR o.sum_amount_24h <> f.sum_amount_24h OR o.time_since_last_txn_sec <> f.time_since_last_txn_sec AS skewed
+FROM online o JOIN features f USING (transaction_id)"""
