@@ -1,14 +1,15 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles through parity sketches.
 
 Two sets that are alike enough differ in few elements: for sizes a and b, |A - B| + |B - A| is at most
-d = (a + b)(100 - p) / (100 + p) when p is the least percentage of common elements. A parity sketch has K > d
-blocks; each element XORs its hash into the block that the hash names. An element that only one set has changes
-one block, so the number of blocks in which two sketches differ never exceeds the symmetric difference, and at
-least one block of two linked sets is equal. Sets are therefore joined on single equal blocks, within levels of
-size that fix K, and the pairs that meet are verified on their full sets. No link is lost:
-
-* spare blocks make up for blocks that are empty in both sets, and a set with more empty blocks than there are
-  spares, which is rare, is also joined on those;
+a (100 - p) / p when p is the least percentage of common elements. A parity sketch has several times as many blocks;
+each element XORs its hash into the block that the hash names. An element that only one set has changes one block, so
+the number of blocks in which two sketches differ never exceeds the symmetric difference, and all other blocks of two
+linked sets are equal. Sets are joined on single equal blocks, within levels of size that fix the number of blocks, and
+the pairs that meet are verified on their full sets. No link is lost:
+
+* in any order of blocks that is the same for all sets, one of the first blocks is equal, when a set gives one more of
+  them than there can be differences. Sets give their rarest blocks, so that a passage which many documents share does
+  not bring all of these together;
 * sets that share a block are first compared with one of them only, the one that shares most blocks with others,
   which connects large groups of near copies without all their pairs;
 * sets of one block that are still in different components after that meet pair by pair.
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.hashing import mix, shingles
+from cardwatch.llm.shuffle_files import free_shuffles
 from cardwatch.llm.sorted_groups import pair_batch, shared_keys
 from cardwatch.session import checkpoint_root
 
@@ -41,6 +43,10 @@ from cardwatch.session import checkpoint_root
 BROADCAST_CLASSES = 200_000
 #: Parity bits of a set, in 64-bit columns.
 BIT_COLUMNS = [f"bits_{i}" for i in range(4)]
+#: Blocks of a sketch for each one in which linked sets can differ.
+ROOM = 4
+#: Cells of the table that counts how common blocks are; different blocks can share one.
+CELLS = 1 << 17
 #: Classes that a task remembers to have sketched already, so that copies aren't shuffled.
 REMEMBERED = 1_000_000
 
@@ -53,7 +59,6 @@ class Level:
     least: int
     most: int
     blocks: int
-    spare: int
 
 
 @dataclass(frozen=True)
@@ -67,16 +72,17 @@ class Likeness:
         if self.words < 1 or not 50 <= self.percent <= 100:
             raise ValueError("words must be at least 1, and percent from 50 to 100")
 
+    def differing(self, size: int) -> int:
+        """How many elements a set of this size and one linked to it have that are not common to both, at most."""
+        return size * (100 - self.percent) // self.percent
+
     @cached_property
     def levels(self) -> list[Level]:
         levels, low, growth = [], 1, max(1.4, 100 / self.percent + 0.01)
         while low < 1 << 40:
             high = max(low + 1, math.ceil(low * growth))
             least, most = -(-low * self.percent // 100), high - 1
-            blocks = 2 * most * (100 - self.percent) // (100 + self.percent) + 1
-            empty = blocks * math.exp(-least / blocks) if blocks > 1 else 0
-            spare = math.ceil(empty + 4 * math.sqrt(empty))
-            levels.append(Level(len(levels), least, most, blocks + spare, spare))
+            levels.append(Level(len(levels), least, most, ROOM * (self.differing(most) + 1)))
             low = high
         return levels
 
@@ -115,21 +121,62 @@ def differing_bits(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short))) ^ short).sum())
 
 
-def sketch_keys(elements: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """One key for each block of a set's parity sketches; equal blocks of equal levels have equal keys."""
-    keys = []
+def level_keys(elements: np.ndarray, level: Level) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each block of a set's parity sketch, and whether the block has elements; equal blocks have equal keys."""
+    blocks = (elements % np.uint64(level.blocks)).astype(np.int64)
+    parity, filled = np.zeros(level.blocks, np.uint64), np.zeros(level.blocks, bool)
+    np.bitwise_xor.at(parity, blocks, elements)
+    filled[blocks] = True
+    return mix(parity + mix(np.arange(level.blocks, dtype=np.uint64) + np.uint64(level.number << 40))), filled
+
+
+def sketch_keys(elements: np.ndarray, likeness: Likeness, common: np.ndarray | None = None) -> np.ndarray:
+    """Keys of a set's rarest blocks, of which any set linked to it has one as well.
+
+    `common` says how often the keys of each cell occur. It decides how many sets meet, not which links are found.
+    """
+    keys, first = [], likeness.differing(len(elements)) + 1
     for level in likeness.levels_of(len(elements)):
-        blocks = (elements % np.uint64(level.blocks)).astype(np.int64)
-        parity, filled = np.zeros(level.blocks, np.uint64), np.zeros(level.blocks, bool)
-        np.bitwise_xor.at(parity, blocks, elements)
-        filled[blocks] = True
-        if level.blocks - np.count_nonzero(filled) > level.spare:
-            filled[:] = True
-        number = np.flatnonzero(filled).astype(np.uint64)
-        keys.append(mix(parity[filled] + mix(number + np.uint64(level.number << 40))))
+        key, filled = level_keys(elements, level)
+        rank = key >> np.uint64(32)
+        if common is not None:
+            rank |= common[(key & np.uint64(CELLS - 1)).astype(np.int64)] << np.uint64(32)
+        rank |= (~filled).astype(np.uint64) << np.uint64(63)
+        keys.append(key[np.argsort(rank, kind="stable")[:first]])
     return np.concatenate(keys)
 
 
+def common_keys(docs: DataFrame, likeness: Likeness) -> np.ndarray:
+    """How often the sketch blocks of the texts occur, added up in a table of fixed size."""
+    def rows(texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for elements in new_sets(texts, likeness.words):
+            for level in likeness.levels_of(len(elements)):
+                key, filled = level_keys(elements, level)
+                np.add.at(counts, (key[filled] & np.uint64(CELLS - 1)).astype(np.int64), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+
+    common = np.zeros(CELLS, np.uint64)
+    for cell, n in _over_texts(docs, "cell long, n long", rows).groupBy("cell").agg(F.sum("n")).collect():
+        common[cell] = min(n, (1 << 31) - 1)
+    return common
+
+
+def new_sets(texts: Iterator[tuple], words: int) -> Iterator[np.ndarray]:
+    """The shingles of each text that has words and isn't remembered to have come before."""
+    seen: set[int] = set()
+    for _, text in texts:
+        elements = shingles(text, words)
+        digest = set_digest(elements)
+        if digest is None or digest in seen:
+            continue
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+        seen.add(digest)
+        yield elements
+
+
 def _over_texts(docs: DataFrame, schema: str, rows: Callable[[Iterator[tuple]], Iterator[pa.RecordBatch]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return rows((doc_id, text.as_py()) for batch in batches
@@ -161,19 +208,14 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def sketch_blocks(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rows (key, member) for the sketch blocks of each class; a task gives the rows of a class once."""
+    """Rows (key, member) for the rarest sketch blocks of each class; a task gives the rows of a class once."""
+    common = docs.sparkSession.sparkContext.broadcast(common_keys(docs, likeness))
+
     def rows(texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        seen, keys, classes, held = set(), [], [], 0
-        for _, text in texts:
-            elements = shingles(text, likeness.words)
-            digest = set_digest(elements)
-            if digest is None or digest in seen:
-                continue
-            if len(seen) >= REMEMBERED:
-                seen.clear()
-            seen.add(digest)
-            keys.append(sketch_keys(elements, likeness))
-            classes.append(np.full(len(keys[-1]), digest, np.int64))
+        keys, classes, held = [], [], 0
+        for elements in new_sets(texts, likeness.words):
+            keys.append(sketch_keys(elements, likeness, common.value))
+            classes.append(np.full(len(keys[-1]), set_digest(elements), np.int64))
             held += len(keys[-1])
             if held >= 200_000:
                 yield pair_batch(keys, classes)
@@ -285,17 +327,23 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     A text of fewer words than a shingle has its whole sequence as its one shingle. Texts that are null or have no
     words link with nothing. Repeated rows each get a row; a null doc_id takes part, but is never the smallest.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     sets = shingle_sets(docs, likeness.words).checkpoint()
     shared = (shared_keys(sketch_blocks(docs, likeness)).select("key", F.col("member").alias("class_id"))
               .checkpoint())
+    free_shuffles(spark)
     classes = (sets.where("class_id is not null").groupBy("class_id")
                .agg(*[F.first(name).alias(name) for name in ("n_shingles", *BIT_COLUMNS, "sketch")]).checkpoint())
     led = with_leaders(shared).checkpoint()
     pairs = led.select(F.least("leader", "class_id").alias("a"), F.greatest("leader", "class_id").alias("b")).distinct()
-    links = verified(likely(pairs, classes, likeness.percent).checkpoint(), docs, sets, likeness).checkpoint()
+    near = likely(pairs, classes, likeness.percent).checkpoint()
+    free_shuffles(spark)
+    links = verified(near, docs, sets, likeness).checkpoint()
+    free_shuffles(spark)
     groups = connected_components(links)
     rest = likely(open_pairs(led, groups, classes.drop("sketch"), likeness.percent), classes, likeness.percent).checkpoint()
+    free_shuffles(spark)
     if not rest.isEmpty():
         groups = connected_components(links.union(verified(rest, docs, sets, likeness)))
 

@@ -83,6 +83,20 @@ def test_linked_sets_share_a_sketch_block():
             assert np.intersect1d(near.sketch_keys(one, how), near.sketch_keys(np.unique(other), how)).size
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_shared_passage(spark):
+    """Different documents that share a passage of 120 words, next to near copies of one another."""
+    def pairs(count):
+        passage = invented(120, 0)
+        texts = [f"{invented(130, 1000 + i)} {passage} {invented(130, 5000 + i)}" for i in range(count)]
+        docs = documents(spark, texts + [text + " end" for text in texts[:20]])
+        keys = near.sketch_blocks(docs, Likeness()).groupBy("key").count().where("count > 1")
+        links = near_duplicates(docs).where("component_id != doc_id").count()
+        assert links == 20
+        return keys.selectExpr("sum(count * (count - 1) / 2)").first()[0]
+
+    assert pairs(400) < 3 * pairs(200)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 102)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
