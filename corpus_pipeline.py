@@ -4,6 +4,9 @@ Each stage takes the session, the documents its predecessor kept and the data fo
 written before the next stage reads it. All but the last return the columns of the documents they were given.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +23,32 @@ from cardwatch.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_any_columns(stage: Stage) -> Stage:
+    """A stage that returns the documents' columns, whatever their names: it only sees doc_id and text by name."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).toDF(*docs.columns)
+
+    return run
+
+
+@with_any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
     return with_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+@with_any_columns
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of the smallest doc_id of each group of near duplicates; those without a doc_id come last.
 
-    Texts of the same doc_id, or of none, are documents of their own. Of rows that repeat both, one is kept.
+    Texts of the same doc_id, or of none, are documents of their own. Of rows that repeat both, the
+    one whose other columns come first in order is kept.
     """
     row_key = F.xxhash64(docs["doc_id"], docs["text"])
     groups = near_duplicates(docs.select(row_key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "row_key")
@@ -44,14 +63,17 @@ def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         return docs.join(dropped, row_key == dropped["row_key"], "left_anti")
     once = docs.join(repeated.join(dropped, "row_key", "left_anti").toDF("again"), row_key == F.col("again"), "left_semi")
     others = dropped.union(repeated).distinct().toDF("other")
-    return docs.join(others, row_key == F.col("other"), "left_anti").union(once.dropDuplicates(["doc_id", "text"]))
+    return docs.join(others, row_key == F.col("other"), "left_anti").union(
+        once.groupBy("doc_id", "text").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
+@with_any_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have; those of which nothing is left are dropped."""
     return remove_repeated_passages(docs).where("n_removed = 0 or trim(text) != ''").select(docs.columns)
 
 
+@with_any_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that share no window of ten words with a benchmark item."""
     leaked = (contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated")
