@@ -13,17 +13,17 @@ search stops at the least length of a repeat: suffixes that no border separates
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from cardwatch.llm.hashing import BYTE_VALUES, ODD, mix
+from cardwatch.llm.shuffle_files import free_shuffles
 from cardwatch.llm.sorted_groups import pair_batch
 from cardwatch.session import remove_at_exit, run_folder
 
@@ -248,7 +248,8 @@ def first_places(found: list[bytes], lowest: np.ndarray, length: int) -> tuple[n
 def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
     """Rows (bucket, digest, offset, windows, first): where stretches have windows that a smaller place also has.
 
-    `rows` are gathered stretches. Whole buckets are taken together, about a piece at a time.
+    `rows` are gathered stretches. Equal ones are merged before they are compared, and a bucket that has a single one
+    left needs no comparison. Whole buckets are taken together, about a piece at a time.
     """
     alone = rows.where("not crowded").select("bucket", "stretch", F.col("place").alias("low"), F.col("place").alias("high"))
     crowded = (rows.where("crowded").groupBy("bucket", "stretch")
@@ -277,7 +278,16 @@ def repeated_windows(rows: DataFrame, length: int) -> DataFrame:
         names = ["bucket", "digest", "offset", "windows", "first"]
         if not found:
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 5, names)
-        number, offset, windows, first = first_places(found, table["low"].to_numpy(), length)
+        low, bucket = table["low"].to_numpy(), table["bucket"].to_numpy()
+        turns = np.r_[True, bucket[1:] != bucket[:-1], True]
+        alone = turns[:-1] & turns[1:]
+        single, several = np.flatnonzero(alone), np.flatnonzero(~alone)
+        size = np.array([len(found[i]) for i in single], int)
+        rows = [(single, np.zeros_like(single), size - length + 1, low[single])]
+        if len(several):
+            number, *others = first_places([found[i] for i in several], low[several], length)
+            rows.append((several[number], *others))
+        number, offset, windows, first = (np.concatenate(x) for x in zip(*rows, strict=True))
         used = first < table["high"].to_numpy()[number]
         columns = [table["bucket"].to_numpy()[number], table["digest"].to_numpy()[number], offset, windows, first]
         return pa.RecordBatch.from_arrays([pa.array(column[used]) for column in columns], names)
@@ -296,12 +306,6 @@ def without_spans(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return kept, len(text) - len(kept), len(begins)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of tables that are no longer referred to."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """Rows (doc_id, n_bytes, kept, n_removed, n_spans): the UTF-8 bytes of each text without the repeated ones.
 
