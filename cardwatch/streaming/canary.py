@@ -2,7 +2,9 @@
 
 Requests and release events arrive as two streams, unioned. Rows are held
 for 10 minutes of event time so that they are applied in (ts, request_id)
-order. Keyed state per deployment holds the running request and error
+order. The request log alone moves event time, as releases are rare: waiting
+for the next one would leave a failing candidate in service. A release event
+that arrives after its time has passed is applied at once. Keyed state per deployment holds the running request and error
 counts; once the candidate breaches its error budget, or a manual rollback
 is released, the latch closes: one rollback record is written, the counts
 freeze at the latch and later rows no longer change them. The latch is part
@@ -26,7 +28,7 @@ from cardwatch.streaming.epochs import FINAL_EPOCH, EpochStore, committed_rows,
 
 HOLD = dt.timedelta(minutes=10)
 _ROW = ["kind", "ts", "request_id", "deployment", "is_error", "action", "reason"]
-_META = "max_request_ts timestamp, max_event_ts timestamp, rollback_ts timestamp, rollback_request_id bigint"
+_META = "max_request_ts timestamp, rollback_ts timestamp, rollback_request_id bigint"
 
 
 class CanaryStream:
@@ -53,22 +55,19 @@ class CanaryStream:
         prev = self.store.latest_before(epoch)
         pending, counts, meta = (self.store.read(n, prev) for n in ("pending", "counts", "meta"))
         m = meta.first() if meta is not None else None
-        tops = {"request": m["max_request_ts"] if m else None, "event": m["max_event_ts"] if m else None}
+        newest = m["max_request_ts"] if m else None
         latch = (m["rollback_ts"], m["rollback_request_id"]) if m and m["rollback_ts"] is not None else None
         pool = pending
         if batch is not None:
             b = batch.select(*_ROW)
             pool = b if pool is None else pool.unionByName(b)
-            for r in b.groupBy("kind").agg(F.max("ts").alias("top")).collect():
-                if r["top"] is not None and r["kind"] in tops:
-                    tops[r["kind"]] = r["top"] if tops[r["kind"]] is None else max(tops[r["kind"]], r["top"])
+            top = b.filter(F.col("kind") == "request").agg(F.max("ts")).first()[0]
+            newest = max((t for t in (newest, top) if t is not None), default=None)
         if pool is None:
             return
-        # Event time follows the slower of the two sources (Spark's minimum watermark rule).
-        seen = [t for t in tops.values() if t is not None]
-        cutoff = None if (finish or not seen) else min(seen) - self.hold
-        release = pool if cutoff is None else pool.filter(F.col("ts") < F.lit(cutoff))
-        hold = pool.filter(F.lit(False)) if cutoff is None else pool.filter(F.col("ts") >= F.lit(cutoff))
+        # Without any request yet, all rows are held.
+        due = F.lit(finish) if finish or newest is None else F.col("ts") < F.lit(newest - self.hold)
+        release, hold = pool.filter(due), pool.filter(~due)
         new_counts = counts
         if latch is None:
             reqs = release.filter(F.col("kind") == "request").select("request_id", "deployment", "ts", "is_error")
@@ -91,7 +90,7 @@ class CanaryStream:
             self.store.write("counts", epoch, new_counts)
         self.store.write("pending", epoch, hold)
         self.store.write("meta", epoch, self.spark.createDataFrame(
-            [(tops["request"], tops["event"], latch[0] if latch else None, latch[1] if latch else None)], _META))
+            [(newest, latch[0] if latch else None, latch[1] if latch else None)], _META))
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         self._step(batch, epoch, False)

@@ -12,7 +12,7 @@ micro-batch of landed transaction files:
 4. **drift**: bucket counts per tumbling 7-day window (in UTC, without a last
    one) and feature against a persisted baseline profile; a window is reported
    once event time is more than 4 days past its end, with its PSI, status,
-   means and retraining trigger.
+   means and retraining trigger. Weeks without rows are reported too.
 
 Every sink is partitioned by epoch and every state table is versioned by
 epoch, so a restart from the checkpoint replays a batch without duplicates.
@@ -23,6 +23,7 @@ the rows still held and closes the open windows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from cardwatch import config
 from cardwatch.functions.columns import half_up
 from cardwatch.operators import drift, scoring
 from cardwatch.operators.device import with_device_risk
-from cardwatch.plans.drift_jobs import WINDOW_DAYS, label_weeks, utc_seconds
+from cardwatch.plans.drift_jobs import TARGET_STARTS, WINDOW_DAYS, label_weeks, utc_seconds
 from cardwatch.session import checkpoint_root
 from cardwatch.sources.ingest import keep_first_delivery, validate_card_txns
 from cardwatch.sources.schemas import CARD_TXNS
@@ -47,6 +48,16 @@ DRIFT_COLUMNS = ["window_start", "feature", "psi", "status", "baseline_mean", "c
                  "model_version_promoted"]
 
 
+def closed_weeks(cutoff: float | None, seen: set[str]) -> list[str]:
+    """Start dates of all weeks that end before ``cutoff`` (epoch seconds); without one, up to the last week seen."""
+    first = TARGET_STARTS[0]
+    if cutoff is None:
+        number = max(((dt.date.fromisoformat(week) - first).days // WINDOW_DAYS + 1 for week in seen), default=0)
+    else:
+        number = math.ceil((cutoff - utc_seconds(first)) / (WINDOW_DAYS * 86_400)) - 1
+    return [(first + dt.timedelta(days=i * WINDOW_DAYS)).isoformat() for i in range(number)]
+
+
 class TransactionPipeline:
     """The stages of one streaming job and the folders it writes under ``out_dir``."""
 
@@ -117,8 +128,7 @@ class TransactionPipeline:
         counts = counts.checkpoint(eager=True)
         sums = sums.checkpoint(eager=True)
         seen = {r["window"] for r in sums.select("window").distinct().collect()}  # one for each week
-        closing = [w for w in sorted(seen - done - {drift.BASELINE}) if cutoff is None
-                   or utc_seconds(dt.date.fromisoformat(w) + dt.timedelta(days=WINDOW_DAYS)) < cutoff]
+        closing = [week for week in closed_weeks(cutoff, seen - {drift.BASELINE}) if week not in done]
         summary = reported
         if closing:
             grid = drift.report_grid(self.spark, [drift.BASELINE] + closing, list(config.DRIFT_FEATURES))

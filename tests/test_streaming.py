@@ -6,7 +6,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch import config
 from cardwatch.operators.velocity import with_velocity
+from cardwatch.plans import drift_jobs
+from cardwatch.plans.inputs import featured
 from cardwatch.sources.ingest import ingest_card_txns
 from cardwatch.sources.schemas import CARD_TXNS, SCHEMAS
 from cardwatch.streaming.canary import CanaryStream
@@ -102,3 +105,37 @@ def test_canary_latch_holds_after_restart(spark, tmp_path):
     assert status["canary_error_rate_pct"] == 2.0
     assert status["rollback_ts"] == pd.Timestamp(T0 + dt.timedelta(minutes=50))
     assert restarted.rollback_log().count() == 1
+
+
+def test_failing_candidate_is_rolled_back_while_the_stream_runs(spark, tmp_path):
+    """One old release event; then 50 failing requests and 11 minutes of other traffic. All rows are made up."""
+    cand, events_dir = "v2.5.0-candidate", str(tmp_path / "events")
+    release = (1, T0 - dt.timedelta(days=5), cand, "DEPLOY", "release", "ops")
+    spark.createDataFrame([release], SCHEMAS["deploy_events"]).write.parquet(events_dir)
+    landing = str(tmp_path / "requests")
+    rows = [_req(i, i / 60, cand, True) for i in range(1, 61)] + [_req(1000 + i, i, "v2.4.1-stable", False) for i in range(13)]
+    spark.createDataFrame(rows, SCHEMAS["deploy_requests"]).coalesce(1).write.parquet(landing)
+    job = CanaryStream(spark, str(tmp_path / "canary"), events_dir)
+    job.run(landing)
+    assert [r.request_id for r in job.rollback_log().collect()] == [50]
+    status = job.status().first()
+    assert not status.is_canary_active and (status.requests, status.errors) == (50, 50)
+
+
+def test_weeks_without_rows_are_reported_while_the_stream_runs(spark, tmp_path):
+    """Made-up transactions of the baseline and of the first and third week; the second has none."""
+    days = [*range(14), *range(14, 21), *range(28, 36)]
+    rows = [_txn(f"t{day}-{i}", f"u{i}", 1440 * day + i, 10.0 + (7 * i + day) % 50) for day in days for i in range(12)]
+    rows.append(_txn("last", "u1", 1440 * 40, 10.0))
+    txns = spark.createDataFrame(rows, CARD_TXNS)
+    risk = spark.createDataFrame([("dev_1", 0.3, T0)], "device_id string, risk_score double, updated_at timestamp")
+    batch = drift_jobs.monitor(spark, featured(ingest_card_txns(txns).accepted, risk).select("ts", *config.DRIFT_FEATURES))
+    job = TransactionPipeline(spark, str(tmp_path / "drift"), ("drift",), device_risk=risk, profile=batch["profile"])
+    job.handle(txns, 0)
+    weeks = ["2026-03-15", "2026-03-22", "2026-03-29"]
+    found = job.table("drift_report").withColumn("window", F.date_format("window_start", "yyyy-MM-dd")).toPandas()
+    assert sorted(set(found["window"])) == weeks
+    expected = batch["report"].where(F.col("window").isin(weeks)).toPandas()
+    assert (found.loc[found["window"] == weeks[1], "current_mean"] == 0).all()
+    assert_same_rows(found, expected, ["window", "feature"],
+                     columns=["window", "feature", "psi", "status", "baseline_mean", "current_mean"])
