@@ -95,8 +95,8 @@ def _as_bool(text: Column) -> Column:
             .when(lowered.isin("false", "0"), F.lit(False)))
 
 
-#: Numbers as JSON writes them; codes may have leading zeros.
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+#: Decimal numbers, as JSON or a form field writes them: "12.50", ".5", "+5", "0742".
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 #: Epoch seconds of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -106,9 +106,13 @@ def _as_double(text: Column) -> Column:
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
-def _as_text(text: Column) -> Column:
-    """The text, unless it is a JSON object or array."""
-    return F.when(F.json_object_keys(text).isNull() & F.json_array_length(text).isNull(), text)
+def _as_text(text: Column, name: str) -> Column:
+    """The text, unless the body has an object or array in its place.
+
+    Both read as text that starts with a bracket. Only bodies with such a text are parsed again, for its type.
+    """
+    value = F.try_variant_get(F.try_parse_json(F.col("_body")), f"$.{name}", "variant")
+    return F.when(~F.substring(text, 1, 1).isin("{", "[") | (F.schema_of_variant(value) == "STRING"), text)
 
 
 def _as_int(text: Column) -> Column:
@@ -121,7 +125,8 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
 
     Every body field is first read as text (a JSON number or boolean keeps its
     literal text), then typed: numbers accept finite JSON numbers and numeric
-    text, booleans accept true/false and 0/1, text accepts no object or array. A body that is not one JSON object, lacks
+    text, booleans accept true/false and 0/1, text accepts no object or array
+    but any text that looks like one. A body that is not one JSON object, lacks
     a required field, has one NULL, or has a value that cannot be typed, is
     rejected with ``reason``. Absent ``timestamp`` defaults to ``received_at``,
     absent booleans to false, absent ``transaction_id`` to the content hash.
@@ -133,7 +138,7 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
     # cannot split it into one parse per field), the key list, and the
     # malformed-record flag.
     parsed = trimmed.select(
-        "request_id", "received_at",
+        "request_id", "received_at", "_body",
         F.json_tuple(F.col("_body"), *_BODY_FIELDS).alias(*[f"_raw_{n}" for n in _BODY_FIELDS]),
         F.json_object_keys(F.col("_body")).alias("_keys"),
         # an array of the body and a number has two elements only if the body is one value
@@ -158,9 +163,10 @@ def parse_payloads(payloads: DataFrame) -> IngestResult:
             seconds = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
             typed[name] = F.timestamp_micros(F.round(seconds * F.lit(1_000_000.0)).cast("long"))
         else:
-            typed[name] = _as_text(raw)
+            typed[name] = _as_text(raw, name)
     cols = [F.col("request_id"), F.col("received_at"), F.col("_keys")] + [
-        typed[n].alias(n) for n in _BODY_FIELDS] + [F.col(f"_raw_{n}") for n in _BODY_FIELDS] + [F.col("_corrupt"), F.coalesce("_single", F.lit(False)).alias("_single")]
+        typed[n].alias(n) for n in _BODY_FIELDS] + [F.col(f"_raw_{n}") for n in _BODY_FIELDS] + [
+        F.col("_corrupt"), F.coalesce("_single", F.lit(False)).alias("_single")]
     t = parsed.select(*cols)
 
     reason = F.when(F.col("_keys").isNull() | F.col("_corrupt").isNotNull() | ~F.col("_single"), F.lit("invalid_json"))

@@ -27,6 +27,12 @@ def test_accepted_bodies(spark):
     assert reasons(spark, [GOOD, f" \n{GOOD}\t ", json.dumps(text)]) == [None] * 3
 
 
+def test_texts_that_look_like_json_and_short_numbers_are_accepted(spark):
+    bodies = [{**BODY, "user_id": "[7]", "transaction_id": "{}"}, {**BODY, "user_id": '{"a": 1}', "device_id": "[x"},
+              *({**BODY, "amount": amount} for amount in (".5", "+5", "5."))]
+    assert reasons(spark, [json.dumps(body) for body in bodies]) == [None] * len(bodies)
+
+
 def test_bodies_that_are_not_one_object(spark):
     bodies = [GOOD + " xyz", GOOD + GOOD, GOOD + "]", GOOD + "],[" + GOOD, GOOD + "," + GOOD, f"[{GOOD}]", GOOD[:-1], "", "5"]
     assert reasons(spark, bodies) == ["invalid_json"] * len(bodies)
