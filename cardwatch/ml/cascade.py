@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cardwatch import config
 from cardwatch.ml.extra_trees import ExtraTreesModel, fit_extra_trees
 from cardwatch.operators import scoring
-from cardwatch.operators.assemble import PRIMARY_FEATURES, SECONDARY_FEATURES, as_model_value
+from cardwatch.operators.assemble import PRIMARY_FEATURES, SECONDARY_FEATURES, STACKED_FEATURES, as_model_value
 
 # 256 candidate thresholds per feature (MLlib's default is 32): coarse quantile
 # bins miss the clean cuts between the classes that exact tree learners find.
@@ -40,6 +40,7 @@ EXTRA_TREES_PARAMS = {"n_trees": 60, "max_depth": 6, "seed": 42}
 
 PRIMARY_INPUTS = [f"m_{c}" for c in PRIMARY_FEATURES]
 SECONDARY_INPUTS = [f"m_{c}" for c in SECONDARY_FEATURES]
+STACKED_INPUTS = [f"m_{c}" for c in STACKED_FEATURES]
 
 
 def with_model_inputs(df: DataFrame) -> DataFrame:
@@ -68,10 +69,10 @@ def primary_probability(model: PipelineModel, df: DataFrame, out: str = "primary
         "_primary_vec", "_primary_rawpred", "_primary_prob", "_primary_pred")
 
 
-def fit_forest(train: DataFrame, label: str = "label") -> PipelineModel:
-    """Random forest on the secondary inputs: 60 trees, depth 6, seed 42, sqrt features per split."""
+def fit_forest(train: DataFrame, label: str = "label", inputs: list[str] = SECONDARY_INPUTS) -> PipelineModel:
+    """Random forest on ``inputs``: 60 trees, depth 6, seed 42, sqrt features per split."""
     return Pipeline(stages=[
-        VectorAssembler(inputCols=SECONDARY_INPUTS, outputCol="_sec_vec"),
+        VectorAssembler(inputCols=inputs, outputCol="_sec_vec"),
         RandomForestClassifier(featuresCol="_sec_vec", labelCol=label, predictionCol="_rf_pred", **FOREST_PARAMS)
         .setRawPredictionCol("_rf_rawpred").setProbabilityCol("_rf_prob"),
     ]).fit(train)
@@ -83,9 +84,10 @@ def forest_probability(model: PipelineModel, df: DataFrame, out: str = "p_rf") -
         "_sec_vec", "_rf_rawpred", "_rf_prob", "_rf_pred")
 
 
-def fit_extra(train: DataFrame, label: str = "label", groups: list[Column] | None = None) -> list[ExtraTreesModel]:
-    """Extremely randomized trees on the secondary inputs: 60 trees, depth 6, seed 42."""
-    return fit_extra_trees(train, SECONDARY_INPUTS, label, groups, **EXTRA_TREES_PARAMS)
+def fit_extra(train: DataFrame, label: str = "label", groups: list[Column] | None = None,
+              inputs: list[str] = SECONDARY_INPUTS) -> list[ExtraTreesModel]:
+    """Extremely randomized trees on ``inputs``: 60 trees, depth 6, seed 42."""
+    return fit_extra_trees(train, inputs, label, groups, **EXTRA_TREES_PARAMS)
 
 
 def auc(df: DataFrame, score: str, label: str = "label") -> float | None:
@@ -131,9 +133,9 @@ class CascadeModels:
 
         Adds ``primary_raw``, ``escalated``, ``p_rf`` and ``p_et`` (NULL outside
         the band), ``secondary_raw`` (blend after the frequent-buyer discount,
-        NULL outside the band), ``final_raw`` and ``decision``. The extra-trees
-        expressions are skipped outside the band; the forest runs in the same
-        pass over every row, so the upstream plan is evaluated once.
+        NULL outside the band), ``final_raw`` and ``decision``. Both secondary
+        models are expressions under the band's condition, so only its rows
+        are walked through their trees, in the pass that scores the primary.
         """
         m = with_model_inputs(df)
         m = floored_primary(primary_probability(self.primary, m))

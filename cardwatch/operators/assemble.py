@@ -19,6 +19,12 @@ SECONDARY_FEATURES = (
     "device_risk_score", "amount_to_avg_ratio", "primary_score",
 )
 
+# Input of the forest and the extra trees that are trained on their own, in order.
+STACKED_FEATURES = (
+    "amount", "distance_from_home_km", "txn_count_1h", "txn_count_24h", "avg_amount_24h",
+    "device_risk_score", "amount_to_avg_ratio", "primary_score",
+)
+
 
 def as_model_value(name: str, col: Column | None = None) -> Column:
     """A feature as a double: booleans 1.0/0.0, distance half up to 2 decimals, NULL as 0.0."""

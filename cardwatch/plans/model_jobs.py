@@ -63,11 +63,15 @@ def score_primary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- secondary
 
-def _secondary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Later cases with the primary probability stacked as ``m_primary_score`` and their fold."""
+def _stacked_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cases with the primary probability stacked as ``m_primary_score``."""
     cases, model = _fit_primary_on_first(spark, data_dir)
-    later = K.primary_probability(model, cases.filter(~F.col("_first")))
-    return later.withColumn("m_primary_score", F.col("primary_prob")).withColumn("_fold", fold_of())
+    return K.primary_probability(model, cases).withColumn("m_primary_score", F.col("primary_prob"))
+
+
+def _secondary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later cases, which the primary was not fitted on, with their fold."""
+    return _stacked_cases(spark, data_dir).filter(~F.col("_first")).withColumn("_fold", fold_of())
 
 
 def train_random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,10 +80,10 @@ def train_random_forest_job(spark: SparkSession, data_dir: str, out_dir: str | N
     rows = _secondary_rows(spark, data_dir)
     out_of_fold = None
     for f in range(N_FOLDS):
-        model = K.fit_forest(rows.filter(F.col("_fold") != f))
+        model = K.fit_forest(rows.filter(F.col("_fold") != f), inputs=K.STACKED_INPUTS)
         scored = K.forest_probability(model, rows.filter(F.col("_fold") == f)).select("label", "p_rf")
         out_of_fold = scored if out_of_fold is None else out_of_fold.unionByName(scored)
-    final = K.fit_forest(rows)
+    final = K.fit_forest(rows, inputs=K.STACKED_INPUTS)
     final.write().save(os.path.join(out_dir, "random_forest"))
     row = (rows.count(), K.FOREST_PARAMS["numTrees"], K.auc(out_of_fold, "p_rf"))
     return spark.createDataFrame([row], "n_train bigint, n_trees int, auc double")
@@ -90,7 +94,7 @@ def train_extra_trees_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_folder(spark, "train_extra_trees")
     rows = _secondary_rows(spark, data_dir)
     groups = [F.col("_fold") != f for f in range(N_FOLDS)] + [F.lit(True)]
-    models = K.fit_extra(rows, groups=groups)
+    models = K.fit_extra(rows, groups=groups, inputs=K.STACKED_INPUTS)
     models[-1].save(spark, os.path.join(out_dir, "extra_trees"))
     out_of_fold = None
     for f in range(N_FOLDS):
@@ -120,13 +124,13 @@ def train_cascade_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(os.path.join(path, "training_summary"))
 
 
-def ensemble_blend_job(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Forest and extra-trees probabilities of every case and their discounted blend."""
-    model_dir = model_dir or train_cascade_models(spark, data_dir, run_folder(spark, "ensemble_blend"))
-    models = K.CascadeModels.load(spark, model_dir)
-    m = K.with_model_inputs(labelled_cases(spark, data_dir))
-    m = K.floored_primary(K.primary_probability(models.primary, m))
-    m = K.forest_probability(models.forest, m).withColumn("p_et", models.extra.probability())
+def ensemble_blend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of the separately trained forest and extra trees for every case, and their discounted blend."""
+    cases = _stacked_cases(spark, data_dir)
+    later = cases.filter(~F.col("_first"))
+    forest = K.fit_forest(later, inputs=K.STACKED_INPUTS)
+    extra = K.fit_extra(later, inputs=K.STACKED_INPUTS)[0]
+    m = K.forest_probability(forest, cases).withColumn("p_et", extra.probability())
     return m.select("case_id", "p_rf", "p_et", scoring.frequent_buyer_discount(
         K.blend(F.col("p_rf"), F.col("p_et")), "txn_count_24h", "amount_to_avg_ratio").alias("secondary"))
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardwatch.ml import cascade as K
@@ -95,8 +96,31 @@ def test_extra_trees_leaves_hold_training_rows(spark, sf_dir, model_dir):
         assert counts == et.leaves[t]
 
 
-def test_ensemble_blend_rule(spark, sf_dir, model_dir):
-    blend = model_jobs.ensemble_blend_job(spark, sf_dir, model_dir).toPandas()
+def test_primary_job_saves_the_model_that_scores_the_cases(spark, sf_dir, tmp_path):
+    row = model_jobs.train_primary_job(spark, sf_dir, str(tmp_path)).first()
+    cases = model_cases(read_table(spark, sf_dir, "adjudication_cases"))
+    n = cases.count()
+    assert (row.n_train, row.n_trees) == (math.floor(0.7 * n), 50) and row.auc >= 0.9
+    saved = K.primary_probability(PipelineModel.load(f"{tmp_path}/primary"), K.with_model_inputs(cases))
+    expected = saved.select("case_id", F.col("primary_prob").alias("primary_score")).toPandas()
+    assert len(expected) == n
+    assert_same_rows(model_jobs.score_primary_job(spark, sf_dir).toPandas(), expected, ["case_id"])
+
+
+def test_separately_trained_secondary_models(spark, sf_dir, tmp_path):
+    """Both see the average amount of the last 24 hours, and not the time since the last transaction."""
+    n = read_table(spark, sf_dir, "adjudication_cases").count()
+    for job in (model_jobs.train_random_forest_job, model_jobs.train_extra_trees_job):
+        row = job(spark, sf_dir, str(tmp_path)).first()
+        assert (row.n_train, row.n_trees) == (n - math.floor(0.7 * n), 60) and row.auc >= 0.9
+    forest = PipelineModel.load(f"{tmp_path}/random_forest").stages[0].getInputCols()
+    assert forest == ExtraTreesModel.load(spark, f"{tmp_path}/extra_trees").features == [
+        "m_amount", "m_distance_from_home_km", "m_txn_count_1h", "m_txn_count_24h", "m_avg_amount_24h",
+        "m_device_risk_score", "m_amount_to_avg_ratio", "m_primary_score"]
+
+
+def test_ensemble_blend_rule(spark, sf_dir):
+    blend = model_jobs.ensemble_blend_job(spark, sf_dir).toPandas()
     cases = read_table(spark, sf_dir, "adjudication_cases").toPandas()
     j = blend.merge(cases, on="case_id")
     assert len(blend) == len(cases) and blend["case_id"].is_unique
