@@ -24,19 +24,29 @@ from pyspark.sql import DataFrame
 #: A version number is one word, also behind a "v".
 WORD = re.compile(r"v(?=\d)|\d+(?:\.\d+)+|\w+")
 #: Words that make another license of the one they are added to.
-VARIANTS = frozenset({"nc", "sa", "nd", "affero", "lesser", "library"})
+VARIANTS = frozenset({"nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "affero", "lesser", "library"})
 #: Words that tell licenses apart; a notice has one of each set that its template has words of.
-TELLING = [frozenset({"apache"}), frozenset({"mit"}), frozenset({"cc"}), frozenset({"gnu", "general"}),
-           frozenset({"public"}), *(frozenset({word}) for word in sorted(VARIANTS))]
+TELLING = [*(frozenset({word}) for word in ("spdx", "apache", "mit", "cc", "cc0", "commons", "mozilla", "unencumbered")),
+           frozenset({"gnu", "general"}),
+           *(frozenset({word}) for word in ("public", "gpl", "lgpl", "agpl", "mpl", "bsd", "isc", "unlicense")),
+           *(frozenset({word}) for word in sorted(VARIANTS))]
 #: Words between the numbers of versions that are offered together.
 JOINING = frozenset({"or", "and", "version", "v"})
 
+#: Names of the GNU licenses and their versions.
+GNU = {"GPL-3.0": "General Public License", "GPL-2.0": "General Public License", "AGPL-3.0": "Affero General Public License",
+       "LGPL-3.0": "Lesser General Public License", "LGPL-2.1": "Lesser General Public License",
+       "LGPL-2.0": "Library General Public License"}
+#: What the short terms of Creative Commons licenses stand for.
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+#: Other licenses that files name by their identifiers.
+IDENTIFIERS = ("MIT", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "CC0-1.0")
+
 #: Notices as their licenses word them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "MPL-2.0 (header)": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "MIT": "Released under the MIT License",
     "MIT (text)": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -46,8 +56,31 @@ and to permit persons to whom the Software is furnished to do so, subject to the
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
     "BSD (text)": """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met""",
+    "Unlicense (text)": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for
+any purpose, commercial or non-commercial, and by any means""",
 }
 
+
+def with_families(templates: dict[str, str]) -> dict[str, str]:
+    """Add the notices that whole families of licenses word alike: GNU, Creative Commons, and identifiers in files."""
+    known, names = dict(templates), list(IDENTIFIERS)
+    for name, title in GNU.items():
+        version = name.split("-")[1].removesuffix(".0")
+        known[name] = f"This work is licensed under the GNU {title}, version {version}"
+        known[f"{name} (header)"] = (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version")
+    for version in ("4.0", "3.0"):
+        for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            title = "-".join(CREATIVE_COMMONS[term] for term in terms.split("-"))
+            names.append(name := f"CC-{terms}-{version}")
+            known[name] = f"Licensed under CC {terms} {version}"
+            known[f"{name} (title)"] = f"This work is licensed under a Creative Commons {title} {version} License"
+    return known | {f"{name} (identifier)": f"SPDX-License-Identifier: {name}" for name in [*names, *GNU]}
+
+
 NOTICE = pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("length", pa.int64())])
 
 
@@ -131,15 +164,21 @@ def other_license(between: list[str]) -> bool:
                for i, word in enumerate(between, 1))
 
 
-def occurrences(words: list[str], template: Template, least: float) -> Iterator[list[int]]:
-    """The places of the matched words of each notice that follows a template; notices don't overlap."""
+def occurrences(words: list[str], needed: dict[str, list[int]], template: Template, least: float) -> Iterator[list[int]]:
+    """The places of the matched words of each notice that follows a template; notices don't overlap.
+
+    `needed` has the places of the words without which templates can't match.
+    """
     size, free = len(template.words), 0
     places = {word: [i for i, other in enumerate(template.words) if other == word] for word in template.needed}
-    for at, word in enumerate(words):
-        if word not in places or at < free:
+    for at in sorted(i for word in places for i in needed.get(word, ())):
+        if at < free:
             continue
+        word = words[at]
         begin = max(free, at - places[word][-1] - size // 4 - 1)
         window = words[begin:at + size - places[word][0] + size // 4 + 1]
+        if any(group.isdisjoint(window) for group in template.telling):
+            continue
         matched = align(window, list(template.words))
         if matched and len(matched) >= least * size and template.told_apart(window, matched):
             free = begin + matched[-1][0] + 1
@@ -149,14 +188,20 @@ def occurrences(words: list[str], template: Template, least: float) -> Iterator[
 def notices(text: str | None, templates: list[Template], least: float) -> list[dict]:
     """The notices in a text: license, coverage, and place in characters."""
     lowered = (text or "").lower()
-    near = [template for template in templates if any(word in lowered for word in template.needed)]
+    there = {word for word in frozenset().union(*(template.needed for template in templates)) if word in lowered}
+    near = [template for template in templates if not there.isdisjoint(template.needed)]
     if not near:
         return []
     if len(lowered) != len(text):  # some capitals have longer small forms: places are then kept by case
         lowered = "".join(small if len(small := letter.lower()) == 1 else letter for letter in text)
     spots = [match.span() for match in WORD.finditer(lowered)]
     words = [plain(lowered[a:b]) for a, b in spots]
-    found = [(number, places) for number, template in enumerate(near) for places in occurrences(words, template, least)]
+    needed = {word: [] for word in there}
+    for i, word in enumerate(words):
+        if word in needed:
+            needed[word].append(i)
+    found = [(number, places) for number, template in enumerate(near)
+             for places in occurrences(words, needed, template, least)]
     taken, kept = set(), []
     for number, places in sorted(found, key=lambda x: (-len(x[1]), len(near[x[0]].words))):
         if 2 * len(taken.intersection(places)) < len(places):
@@ -171,9 +216,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, leas
     """The license notices of each document (doc_id, text) whose templates are covered to at least `least`.
 
     Returns one row per row of `docs`: doc_id and all its notices (license, coverage, start and length in characters,
-    in the order of the templates and then of the text). Null and empty texts have none; repeated rows are scanned alike.
+    in the order of the templates and then of the text). Without `templates`, it looks for common open-source and Creative
+    Commons licenses. An empty table gives an empty one. Null and empty texts have none; repeated rows are scanned alike.
     """
-    known = [Template.of(name, text, least) for name, text in (templates or TEMPLATES).items()]
+    known = [Template.of(name, text, least) for name, text in (templates or with_families(TEMPLATES)).items()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

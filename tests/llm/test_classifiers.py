@@ -74,12 +74,14 @@ def test_similar_licenses_are_told_apart(spark):
     gpl = "This work is licensed under the GNU General Public License, version "
     cases = {
         "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
-        "Licensed under CC BY-SA 4.0.": [], "Licensed under CC BY-NC-SA 4.0": [], "Licensed under CC BY 3.0": [],
-        "Licensed under CC-BY v4": ["CC-BY-4.0"], gpl + "3.": ["GPL-3.0"], gpl + "2.": [], gpl + "2. 3 files follow": [],
-        gpl + "2 or later. 3 files follow": [], gpl + "2 or 3": ["GPL-3.0"], gpl.replace("GNU", "GNU Affero") + "3": [],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 3.0": ["CC-BY-3.0"], "Licensed under CC BY 2.0": [],
+        "Licensed under CC-BY v4": ["CC-BY-4.0"], gpl + "3.": ["GPL-3.0"], gpl + "2.": ["GPL-2.0"],
+        gpl + "2. 3 files follow": ["GPL-2.0"], gpl + "2 or later. 3 files follow": ["GPL-2.0"], gpl + "1": [],
+        gpl + "2 or 3": ["GPL-3.0"], gpl.replace("GNU", "GNU Affero") + "3": ["AGPL-3.0"],
         gpl.replace("General ", "") + "3.0": ["GPL-3.0"], gpl.replace("GNU General", "Mozilla") + "3": [],
         "Licensed under the Apache Software License 2.0": ["Apache-2.0"],
-        "Licensed under the Mozilla Public License, Version 2.0": [], "Released under the BSD License": [],
+        "Licensed under the Mozilla Public License, Version 2.0": ["MPL-2.0"], "Released under the BSD License": [],
         "Released under an MIT license": ["MIT"], "Released under the MIT-0 License": [],
     }
     rows = scan_licenses(documents(spark, [*cases])).collect()
@@ -89,12 +91,43 @@ def test_similar_licenses_are_told_apart(spark):
     assert [[n.license for n in r.notices] for r in rows] == [["two"], ["three"]]
 
 
+def test_usual_headers_of_source_files(spark):
+    gnu = """ * This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU {} Public
+ * License for more details."""
+    cases = {
+        gnu.format("program", "General", "3", "General"): ["GPL-3.0 (header)"],
+        gnu.format("program", "General", "2", "General"): ["GPL-2.0 (header)"],
+        gnu.format("library", "Lesser General", "2.1", "Lesser General"): ["LGPL-2.1 (header)"],
+        gnu.format("program", "Affero General", "3", "Affero General"): ["AGPL-3.0 (header)"],
+        """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at */""": ["MPL-2.0 (header)"],
+        """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""": ["Unlicense (text)"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.":
+            ["CC-BY-SA-4.0 (title)"],
+        **{f"// SPDX-License-Identifier: {name}\n": [f"{name} (identifier)"] for name in (
+            "MIT", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause", "LGPL-2.1", "GPL-2.0", "CC-BY-4.0", "CC-BY-NC-4.0")},
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0 (identifier)"],
+        "The general public may copy the program in version 3 of the library.": [],
+    }
+    rows = scan_licenses(documents(spark, [*cases])).collect()
+    assert {text: [n.license for n in rows[i].notices] for i, text in enumerate(cases)} == cases
+    assert scan_licenses(documents(spark, [])).isEmpty()
+
+
 def test_every_license_notice_is_found(spark):
     line, other = "Released under the MIT License", "Licensed under CC BY-NC 4.0"
     text = f"{line}. {line}. {invented(40, 1)} {other}. {invented(30, 2)}\n{line}\n{other}"
     found = scan_licenses(documents(spark, [text])).first().notices
-    assert [n.license for n in found] == ["CC-BY-NC-4.0"] * 2 + ["MIT"] * 3
-    assert [text[n.start:n.start + n.length] for n in found] == [other] * 2 + [line] * 3
+    assert [n.license for n in found] == ["MIT"] * 3 + ["CC-BY-NC-4.0"] * 2
+    assert [text[n.start:n.start + n.length] for n in found] == [line] * 3 + [other] * 2
 
 
 def test_patience_alignment_is_in_order():
