@@ -3,7 +3,8 @@
 Common words ("the", "of") stand between content words in prose everywhere, so each is an anchor, and its signature
 is the anchor with the chain of the next content words. Menus, numbers and markup around an article carry few
 anchors and hardly change the set. Stretches without any common word (tables, names, other languages) get anchors
-by their words' hashes instead, so that every text with words has signatures.
+by their words' hashes instead. About two dozen single words are signatures too, chosen by their hashes from the whole
+text, so that a text with few anchors or none has a fingerprint as well.
 
 A signature that repeats counts as often as it occurs, so repetitive texts keep their weight. A fingerprint is the
 sorted set of 32-bit signatures, written as text after the number of its length partition.
@@ -39,16 +40,24 @@ COMMON = np.unique(word_hashes(COMMON_WORDS, LETTERS))
 @dataclass(frozen=True)
 class Spots:
     """`chain` content words follow an anchor. After `gap` words without a common one, one word in `one_in` is an
-    anchor by its hash. In texts of up to `short` words, each word is a signature too. Two sets count as wholly
+    anchor by its hash. About `single` words of a text, or all if it has no more, are signatures on their own. Two sets count as wholly
     different when their likeness is below `least`."""
 
     chain: int = 2
     gap: int = 8
     one_in: int = 3
-    short: int = 24
+    single: int = 24
     least: float = 0.05
 
 
+def numbered(values: np.ndarray) -> np.ndarray:
+    """Hashes of values, each mixed with how often the same value came before."""
+    values = np.sort(values)
+    place = np.arange(len(values))
+    again = place - np.maximum.accumulate(np.where(np.r_[True, values[1:] != values[:-1]], place, 0))
+    return mix(values + again.astype(np.uint64))
+
+
 def signatures(text: str | None, spots: Spots = Spots()) -> np.ndarray:
     """Sorted 32-bit signatures of a text. Only an empty or null text has none."""
     words = word_hashes(text, LETTERS)
@@ -64,12 +73,10 @@ def signatures(text: str | None, spots: Spots = Spots()) -> np.ndarray:
     value = words[anchors[whole]]
     for i in range(spots.chain):
         value = mix(value * np.uint64(31) + words[content[first[whole] + i]])
-    if len(words) <= spots.short:
-        value = np.concatenate([value, words])
-    value.sort()
-    place = np.arange(len(value))
-    again = place - np.maximum.accumulate(np.where(np.r_[True, value[1:] != value[:-1]], place, 0))
-    return np.unique((mix(value + again.astype(np.uint64)) >> np.uint64(32)).astype("<u4"))
+    single = numbered(words)
+    single = single[(single >> np.uint64(40)) * np.uint64(len(words)) <= np.uint64(spots.single << 24)]
+    found = np.concatenate([numbered(value), mix(single)]) if len(value) else mix(single)
+    return np.unique((found >> np.uint64(32)).astype("<u4"))
 
 
 def partition(size: int, spots: Spots = Spots()) -> int:

@@ -202,6 +202,21 @@ def test_fingerprints_of_edited_texts(spark):
     assert len(rows) == len(texts)
 
 
+def test_one_more_word_changes_fingerprints_little():
+    for seed in range(20):
+        words = invented(200, seed).split(" ")
+        for n in range(8, 200):
+            assert likeness(signatures(" ".join(words[:n])), signatures(" ".join(words[:n + 1]))) > 0.6
+
+
+def test_likeness_is_that_of_the_sets():
+    texts = [invented(n, seed) for n in (1, 5, 40, 300) for seed in range(3)]
+    texts += [edited(text, 4, 1) for text in texts[6:]]
+    for one, other in itertools.product(map(signatures, texts), repeat=2):
+        exact = len({*one} & {*other}) / len({*one} | {*other})
+        assert likeness(one, other) == (exact if exact >= 0.05 else pytest.approx(exact, abs=0.05))
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert fingerprints_with_edits(docs, slices=3).count() == docs.count()
