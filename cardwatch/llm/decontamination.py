@@ -1,26 +1,36 @@
-"""Which documents contain passages of benchmark items: phrase search on a positional index of the rarest terms.
+"""Which documents contain passages of benchmark items: phrase and proximity search on a positional index.
 
-Each item gives windows of consecutive words. A window can only occur where its rarest word does, so the corpus is
-indexed for those words alone: their postings say document and position, and each posting, moved back by the word's
-place in the window, is a possible start. The other words of the window must stand at their own offsets from that
-start; with `slack`, they may also stand in another order, up to so many words further from the rarest one.
+The corpus is indexed once. `write_index` saves a posting for each word of each document: the word's term, the
+document and the position. Each task sorts the postings of its own documents by term, as a segment of the index, so
+common terms gather nowhere and nothing is shuffled. Any number of benchmarks can then be looked up without the texts.
 
-Everything is DataFrame operations. The windows are looked up by a broadcast that is held below a fixed number of
-rows; more windows take further scans of the corpus.
+Each item gives windows of consecutive words. The postings of a window's rarest term say where it may stand; the list
+of its second rarest term, moved by the offset between the two, leaves few of these places; the lists of all its terms
+decide. For proximity, a term may stand anywhere within reach of the rarest one rather than at its own offset.
+
+Everything is DataFrame operations. Windows are looked up by broadcasts that are held below a fixed number of rows;
+more windows take further scans of the index.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.session import checkpoint_root
+from cardwatch.session import checkpoint_root, remove_at_exit, run_folder
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: all ASCII characters but letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Windows, or terms, that one scan looks up by a broadcast.
+#: Rows of a broadcast: windows of one scan, terms or documents.
 BROADCAST_ROWS = 100_000
+#: Positions that share a join key when lists are intersected.
+BLOCK = 32
+
+DOCUMENT = ["document", "version"]
+PLACE = [*DOCUMENT, "window_id", "anchor"]
 
 
 def words_of(text: Column) -> Column:
@@ -28,82 +38,128 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), SEPARATORS), "")
 
 
-def document_key() -> list[Column]:
-    """Columns that tell documents apart, also those that repeat a doc_id or have none."""
-    return [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("document"), F.xxhash64("text").alias("version")]
+def write_index(docs: DataFrame, path: str) -> None:
+    """Save the positional index of `docs` (doc_id, text) as parquet: term, doc_id, version, position.
+
+    Terms are 64-bit hashes of words and `version` is one of the text, which tells apart documents that repeat a doc_id
+    or have none. The end of each document has a posting without a term, so its position is the number of words.
+    """
+    words = F.concat(words_of(F.col("text")), F.array(F.lit(None).cast("string")))
+    (docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(words).alias("position", "word"))
+     .select(F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"), "doc_id", "version", "position")
+     .sortWithinPartitions("term").write.parquet(path))
+
+
+def document_key() -> Column:
+    """The doc_id as a join key, also where it is null."""
+    return F.coalesce("doc_id", F.lit(-(1 << 63))).alias("document")
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
-    """Rows (item_id, window): each run of `length` words of an item, or all words of a shorter one."""
+    """Rows (item_id, window_id, terms): each run of `length` words of an item, or all words of a shorter one."""
     words = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     last = F.greatest(F.size("words") - length, F.lit(0))
+    terms = F.transform(F.slice("words", F.col("at") + 1, F.lit(length)), lambda word: F.xxhash64(word))
     return (words.select("item_id", "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-            .select("item_id", F.slice("words", F.col("at") + 1, F.lit(length)).alias("window")).distinct())
+            .select("item_id", terms.alias("terms"))
+            .select("item_id", F.xxhash64("terms").alias("window_id"), "terms").distinct())
+
+
+def among(postings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The postings whose values are in `keys`; too many keys for a broadcast leave the choice to the later join."""
+    keys = keys.distinct().checkpoint()
+    return postings.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= BROADCAST_ROWS else postings
+
 
+def by_rarity(postings: DataFrame, windows: DataFrame) -> DataFrame:
+    """Rows (window_id, terms): the terms of each distinct window as (n, place, term), the rarest of the index first."""
+    places = windows.select("window_id", "terms").distinct().select("window_id", F.posexplode("terms").alias("place", "term"))
+    counts = among(postings, places.select("term")).groupBy("term").agg(F.count("*").alias("n"))
+    term = F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "term")
+    return places.join(counts, "term", "left").groupBy("window_id").agg(F.array_sort(F.collect_list(term)).alias("terms"))
 
-def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Rows (window, term, place): the word of each distinct window that is rarest in `docs`, and its place there."""
-    places = windows.select("window").distinct().select("window", F.posexplode("window").alias("place", "term"))
-    terms = places.select("term").distinct().checkpoint()
-    found = docs.select(F.explode(words_of(F.col("text"))).alias("term"))
-    if terms.count() <= BROADCAST_ROWS:
-        found = found.join(F.broadcast(terms), "term", "left_semi")
-    counts = found.groupBy("term").count()
-    return (places.join(counts, "term", "left")
-            .groupBy("window").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "place", "term")).alias("rarest"))
-            .select("window", "rarest.term", "rarest.place"))
 
+def intersect(wanted: DataFrame, postings: DataFrame, how: str) -> DataFrame:
+    """Join rows that want a `term` of a document between positions `low` and `high` with its postings there."""
+    blocks = F.sequence(F.floor(F.col("low") / BLOCK), F.floor(F.col("high") / BLOCK))
+    wanted = wanted.withColumn("block", F.explode(blocks)).alias("wanted")
+    postings = postings.withColumn("block", F.floor(F.col("position") / BLOCK)).alias("postings")
+    same = [F.col(f"wanted.{name}") == F.col(f"postings.{name}") for name in ("term", *DOCUMENT, "block")]
+    joined = wanted.join(postings, [*same, F.col("position").between(F.col("low"), F.col("high"))], how)
+    return joined.select("wanted.*", *(["position"] if how == "inner" else []))
 
-def phrase_matches(docs: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """Where windows occur in `docs`: document, version (its key), window, start (word) and exact.
+
+def window_places(postings: DataFrame, windows: DataFrame, slack: int) -> DataFrame:
+    """Matches of windows (window_id, terms by rarity) that are few enough for a broadcast."""
+    size = F.size("terms")
+    windows = windows.withColumn("first", F.col("terms")[0]["place"])
+
+    def wanted(places: DataFrame, of: Column) -> DataFrame:
+        """Where the term `of` must be: at its offset from the rarest one or, with slack, within reach of that."""
+        at, reach = F.col("anchor") - F.col("first") + of["place"], size - 1 + slack
+        low, high = (F.col("anchor") - reach, F.col("anchor") + reach) if slack else (at, at)
+        return places.select(*PLACE, "first", size.alias("size"), of["term"].alias("term"), at.alias("at"),
+                             low.alias("low"), high.alias("high"))
+
+    second = F.element_at("terms", F.least(F.lit(2), size))
+    seeds = (postings.withColumnRenamed("position", "anchor")
+             .join(F.broadcast(windows.withColumn("term", F.col("terms")[0]["term"])), "term"))
+    likely = (intersect(wanted(seeds, second), among(postings, windows.select(second["term"].alias("term"))), "left_semi")
+              .select(PLACE).distinct().checkpoint())
+    terms = likely.join(F.broadcast(windows), "window_id").withColumn("of", F.explode("terms"))
+    found = intersect(wanted(terms, F.col("of")), among(postings, likely.select(DOCUMENT)), "inner")
+    return (found.groupBy(*PLACE, "first", "size", "at").agg(F.max(F.col("position") == F.col("at")).alias("exact"))
+            .groupBy(*PLACE, "first", "size").agg(F.count("*").alias("n"), F.min("exact").alias("exact")).where("n = size")
+            .select(*DOCUMENT, "window_id", (F.col("anchor") - F.col("first")).alias("start"), "size", "exact"))
+
+
+def phrase_matches(index: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
+    """Where windows occur in an index: document, version (its key), window_id, start (word), size and exact.
 
     With `slack` above 0, places where all words of a window stand around its rarest one, at most so many words
     further away than the window is long, are matches too; these are not exact.
     """
-    anchors = rarest_terms(docs, windows).checkpoint()
-    scans = -(-anchors.count() // BROADCAST_ROWS)
-    texts = docs.select(*document_key(), words_of(F.col("text")).alias("words"))
-    postings = texts.select("document", "version", "words", F.posexplode("words").alias("position", "term"))
-    start, size = F.col("position") - F.col("place"), F.size("window")
-    exact = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, size) == F.col("window"))
-    wanted = exact
-    if slack:
-        reach = size - 1 + slack
-        begin = F.greatest(F.col("position") - reach, F.lit(0))
-        around = F.slice("words", begin + 1, F.col("position") + reach - begin + 1)
-        wanted |= F.size(F.array_except("window", around)) == 0
-    matches = None
-    for scan in range(max(1, scans)):
-        part = anchors.where(F.pmod(F.xxhash64("window"), F.lit(max(1, scans))) == scan)
-        found = (postings.join(F.broadcast(part), "term").where(wanted)
-                 .select("document", "version", "window", start.alias("start"), exact.alias("exact")))
-        matches = found if matches is None else matches.union(found)
-    return matches
-
-
-def contamination(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """What each document (doc_id, text) shares with the items (item_id, text), in windows of `length` words.
-
-    Returns for each row doc_id, version (hash of the text), n_words, n_hit (words inside any occurrence of a
-    window), item_ids (items with an occurring window, sorted as strings) and contaminated. Null texts have no
-    words and are clean, and items without words match nothing. Repeated rows each get the same result.
+    checkpoint_root(index.sparkSession)
+    postings = index.where("term is not null").select("term", document_key(), "version", "position")
+    ranked = by_rarity(postings, windows).checkpoint()
+    scans = max(1, -(-ranked.count() // BROADCAST_ROWS))
+    matches = [window_places(postings, ranked.where(F.pmod("window_id", F.lit(scans)) == scan), slack) for scan in range(scans)]
+    return reduce(DataFrame.union, matches)
+
+
+def search_items(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
+    """What each document of an index shares with the items (item_id, text), in windows of `length` words.
+
+    Returns for each indexed row doc_id, version (hash of the text), n_words, n_hit (words inside any occurrence of a
+    window), item_ids (items with an occurring window, sorted as strings), n_near (further items that have all words of
+    a window close together, if `slack` is above 0) and contaminated (n_hit > 0). Null texts have no words and are
+    clean, and items without words match nothing. Repeated rows each get the same result.
     """
-    checkpoint_root(docs.sparkSession)
+    checkpoint_root(index.sparkSession)
     windows = item_windows(items, length).checkpoint()
-    matches = phrase_matches(docs, windows).distinct().checkpoint()
+    matches = phrase_matches(index, windows, slack).checkpoint()
 
-    document = ["document", "version"]
-    end = F.col("start") + F.size("window")
-    earlier = (Window.partitionBy(document).orderBy("start", end.desc())
+    end = F.col("start") + F.col("size")
+    earlier = (Window.partitionBy(DOCUMENT).orderBy("start", end.desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     covered = F.greatest(F.col("start"), F.coalesce(F.max(end).over(earlier), F.lit(0)))
-    hits = (matches.select(*document, F.greatest(end - covered, F.lit(0)).alias("fresh"))
-            .groupBy(document).agg(F.sum("fresh").alias("n_hit")))
-    found = (matches.select(*document, "window").distinct().join(windows, "window")
-             .select(*document, F.col("item_id").cast("string").alias("item_id")).distinct()
-             .groupBy(document).agg(F.array_sort(F.collect_list("item_id")).alias("item_ids")))
-    texts = docs.select("doc_id", *document_key(), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-    return (texts.join(hits.join(found, document), document, "left")
+    hits = (matches.where("exact").select(*DOCUMENT, F.greatest(end - covered, F.lit(0)).alias("fresh"))
+            .groupBy(DOCUMENT).agg(F.sum("fresh").alias("n_hit")))
+    found = (matches.groupBy(*DOCUMENT, "window_id").agg(F.max("exact").alias("exact"))
+             .join(windows.select("window_id", F.col("item_id").cast("string").alias("item_id")), "window_id")
+             .groupBy(*DOCUMENT, "item_id").agg(F.max("exact").alias("exact"))
+             .groupBy(DOCUMENT).agg(F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
+                                    F.count_if(~F.col("exact")).alias("n_near")))
+    texts = index.where("term is null").select("doc_id", document_key(), "version", F.col("position").cast("long").alias("n_words"))
+    return (texts.join(found.join(hits, DOCUMENT, "left"), DOCUMENT, "left")
             .select("doc_id", "version", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                    F.col("n_hit").isNotNull().alias("contaminated")))
+                    F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("n_hit").isNotNull().alias("contaminated")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
+    """Index `docs` (doc_id, text) for this run and search it for the items; see `search_items`."""
+    path = run_folder(docs.sparkSession, "positional-index")
+    write_index(docs, path)
+    remove_at_exit(docs.sparkSession, path)
+    return search_items(docs.sparkSession.read.parquet(path), items, length, slack)

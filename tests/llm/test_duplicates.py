@@ -4,13 +4,14 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from cardwatch.llm import near_duplicates as near
+from cardwatch.llm import decontamination, near_duplicates as near
 from cardwatch.llm.components import connected_components
-from cardwatch.llm.decontamination import contamination, item_windows, phrase_matches
+from cardwatch.llm.decontamination import contamination, item_windows, phrase_matches, search_items, write_index
 from cardwatch.llm.fingerprints import fingerprints_with_edits, likeness, signatures
 from cardwatch.llm.hashing import shingles
 from cardwatch.llm.near_duplicates import Likeness, near_duplicates
@@ -179,13 +180,47 @@ def test_contamination_of_odd_rows(spark):
     assert contamination(documents(spark, []), items).isEmpty()
 
 
-def test_proximity_matches(spark):
+def test_proximity_matches(spark, tmp_path):
     docs = documents(spark, ["red green blue", "blue x green red", "blue x x x x green x x x x red"])
-    windows = item_windows(spark.createDataFrame([(1, "red green blue")], "item_id long, text string"), 10)
-    spark.sparkContext.getCheckpointDir() or near.checkpoint_root(spark)
-    assert phrase_matches(docs, windows).count() == 1
-    found = phrase_matches(docs, windows, slack=2).select("document", "exact").distinct().collect()
+    items = spark.createDataFrame([(1, "red green blue")], "item_id long, text string")
+    write_index(docs, str(tmp_path / "index"))
+    index, windows = spark.read.parquet(str(tmp_path / "index")), item_windows(items, 10)
+    assert phrase_matches(index, windows).count() == 1
+    found = phrase_matches(index, windows, slack=2).select("document", "exact").distinct().collect()
     assert sorted(map(tuple, found)) == [(0, True), (1, False)]
+    rows = search_items(index, items, slack=2).orderBy("doc_id").select("n_hit", "item_ids", "n_near", "contaminated").collect()
+    assert [tuple(row) for row in rows] == [(3, ["1"], 0, True), (0, [], 1, False), (0, [], 0, False)]
+
+
+def test_proximity_equals_brute_force(spark):
+    words = [random.Random(seed).choices("abcdefgh", k=60) for seed in range(40)]
+    items = [(i, " ".join(random.Random(-i).sample("abcdefgh", 4))) for i in range(1, 30)]
+    docs, slack = documents(spark, [" ".join(text) for text in words]), 1
+    rows = contamination(docs, spark.createDataFrame(items, "item_id long, text string"), slack=slack).collect()
+    for row in rows:
+        text = words[row.doc_id]
+        exact = {str(i) for i, item in items if item in " ".join(text)}
+        counts = Counter(itertools.chain(*words))
+        near = set()
+        for i, item in items:
+            terms = item.split()
+            rarest, reach = min(terms, key=lambda term: (counts[term], terms.index(term))), len(terms) - 1 + slack
+            if any(word == rarest and {*terms} <= {*text[max(0, at - reach):at + reach + 1]} for at, word in enumerate(text)):
+                near.add(str(i))
+        assert exact <= near and (row.item_ids, row.n_near) == (sorted(exact), len(near - exact))
+    assert any(row.n_near for row in rows) and any(row.item_ids for row in rows)
+
+
+def test_one_index_answers_many_benchmarks(spark, tmp_path, monkeypatch):
+    texts = [invented(60, seed) for seed in range(20)]
+    write_index(documents(spark, texts), str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 7)
+    for first in (0, 10):
+        items = [(i, " ".join(texts[i].split()[20:35])) for i in range(first, first + 4)]
+        rows = search_items(index, spark.createDataFrame(items, "item_id long, text string")).where("contaminated").collect()
+        assert {(row.doc_id, *row.item_ids) for row in rows} == {(i, str(i)) for i, _ in items}
+        assert all(row.n_hit == 15 for row in rows)
 
 
 def test_fingerprints_of_edited_texts(spark):
