@@ -26,8 +26,8 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rows of a broadcast: windows of one scan, terms or documents.
 BROADCAST_ROWS = 100_000
-#: Positions that share a join key when lists are intersected.
-BLOCK = 32
+#: Lists are intersected by blocks of 2^5 positions.
+BLOCK_BITS = 5
 
 DOCUMENT = ["document", "version"]
 PLACE = [*DOCUMENT, "window_id", "anchor"]
@@ -45,7 +45,8 @@ def write_index(docs: DataFrame, path: str) -> None:
     or have none. The end of each document has a posting without a term, so its position is the number of words.
     """
     words = F.concat(words_of(F.col("text")), F.array(F.lit(None).cast("string")))
-    (docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(words).alias("position", "word"))
+    (docs.select("doc_id", F.xxhash64("text").alias("version"), words.alias("words"))
+     .select("doc_id", "version", F.posexplode("words").alias("position", "word"))
      .select(F.when(F.col("word").isNotNull(), F.xxhash64("word")).alias("term"), "doc_id", "version", "position")
      .sortWithinPartitions("term").write.parquet(path))
 
@@ -81,9 +82,9 @@ def by_rarity(postings: DataFrame, windows: DataFrame) -> DataFrame:
 
 def intersect(wanted: DataFrame, postings: DataFrame, how: str) -> DataFrame:
     """Join rows that want a `term` of a document between positions `low` and `high` with its postings there."""
-    blocks = F.sequence(F.floor(F.col("low") / BLOCK), F.floor(F.col("high") / BLOCK))
+    blocks = F.sequence(F.shiftright("low", BLOCK_BITS), F.shiftright("high", BLOCK_BITS))
     wanted = wanted.withColumn("block", F.explode(blocks)).alias("wanted")
-    postings = postings.withColumn("block", F.floor(F.col("position") / BLOCK)).alias("postings")
+    postings = postings.withColumn("block", F.shiftright("position", BLOCK_BITS)).alias("postings")
     same = [F.col(f"wanted.{name}") == F.col(f"postings.{name}") for name in ("term", *DOCUMENT, "block")]
     joined = wanted.join(postings, [*same, F.col("position").between(F.col("low"), F.col("high"))], how)
     return joined.select("wanted.*", *(["position"] if how == "inner" else []))
