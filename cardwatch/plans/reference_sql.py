@@ -721,3 +721,37 @@ online AS (
 SELECT o.*, o.txn_count_1h <> f.txn_count_1h OR o.txn_count_24h <> f.txn_count_24h
   OR o.sum_amount_24h <> f.sum_amount_24h OR o.time_since_last_txn_sec <> f.time_since_last_txn_sec AS skewed
 FROM online o JOIN features f USING (transaction_id)"""
+
+_JUDGED = f"""{_ACCEPTED}, {_LABELLED},
+judged AS (
+  SELECT a.*, coalesce(e.confirmed_fraud, false) AS fraud FROM accepted a LEFT JOIN eff e USING (transaction_id)
+)"""
+
+COMPROMISED_MERCHANTS_SQL = f"""WITH {_JUDGED},
+used AS (SELECT card_id, merchant_id, min(ts) AS first_ts FROM judged WHERE NOT fraud GROUP BY ALL),
+counts AS (
+  SELECT merchant_id, count(*) AS n_cards, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM judged f WHERE f.fraud AND f.card_id = u.card_id AND f.merchant_id <> u.merchant_id
+      AND f.ts > u.first_ts)) AS n_hit
+  FROM used u GROUP BY merchant_id
+),
+total AS (SELECT sum(n_cards) AS cards, nullif(sum(n_hit), 0) AS hits FROM counts)
+SELECT merchant_id, n_cards, n_hit, {_r("100.0 * n_hit / n_cards", 2)} AS hit_pct,
+  {_r("CAST(n_hit * cards AS DOUBLE) / (n_cards * hits)", 2)} AS lift
+FROM counts, total"""
+
+FRAUD_RINGS_SQL = f"""WITH RECURSIVE {_JUDGED},
+cases AS (SELECT * FROM judged WHERE fraud),
+links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM cases a JOIN cases b USING (device_id) WHERE device_id <> ''),
+reached AS (
+  SELECT DISTINCT user_id, user_id AS other FROM cases
+  UNION
+  SELECT r.user_id, l.b FROM reached r JOIN links l ON l.a = r.other
+),
+rings AS (SELECT user_id, min(other) AS ring_id FROM reached GROUP BY user_id),
+totals AS (
+  SELECT ring_id, count(DISTINCT user_id) AS n_users, count(DISTINCT nullif(device_id, '')) AS n_devices,
+    count(*) AS n_txns, CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_amount
+  FROM cases JOIN rings USING (user_id) GROUP BY ring_id
+)
+SELECT user_id, ring_id, n_users, n_devices, n_txns, sum_amount FROM rings JOIN totals USING (ring_id)"""
