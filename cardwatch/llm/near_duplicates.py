@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ from cardwatch.llm.shuffle_files import free_shuffles
 from cardwatch.llm.sorted_groups import pair_batch, shared_keys
 from cardwatch.session import checkpoint_root
 
-#: Classes whose sets are looked up by a broadcast of their documents' ids; more are joined by a shuffle.
-BROADCAST_CLASSES = 200_000
+#: Classes whose sets are looked up by a broadcast of eight bytes for each; for more, all texts are shuffled.
+BROADCAST_CLASSES = 5_000_000
 #: Parity bits of a set, in 64-bit columns.
 BIT_COLUMNS = [f"bits_{i}" for i in range(4)]
 #: Blocks of a sketch for each one in which linked sets can differ.
@@ -78,7 +79,7 @@ class Likeness:
 
     @cached_property
     def levels(self) -> list[Level]:
-        levels, low, growth = [], 1, max(1.4, 100 / self.percent + 0.01)
+        levels, low, growth = [], 1, max(2, 100 / self.percent + 0.01)
         while low < 1 << 40:
             high = max(low + 1, math.ceil(low * growth))
             least, most = -(-low * self.percent // 100), high - 1
@@ -109,8 +110,8 @@ def parity_bits(elements: np.ndarray) -> np.ndarray:
 
 
 def long_sketch(elements: np.ndarray) -> bytes:
-    """Parity bits in proportion to the size of a set, four for each element or more, so that they never fill up."""
-    bits = max(64, 1 << (4 * len(elements) - 1).bit_length()) if len(elements) else 64
+    """Parity bits in proportion to the size of a set, one or two for each element, so that they never fill up."""
+    bits = max(64, 1 << (len(elements) - 1).bit_length()) if len(elements) else 64
     counts = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(bool), bitorder="little").tobytes()
 
@@ -273,13 +274,27 @@ def open_pairs(led: DataFrame, groups: DataFrame, classes: DataFrame, percent: i
             .select(F.col("one.class_id").alias("a"), F.col("other.class_id").alias("b")).distinct())
 
 
+def is_among(ids: DataFrame) -> Callable[[Column], Column]:
+    """Whether a hash is that of one of the ids, looked up in a sorted array that each executor has."""
+    hashes = ids.select(F.xxhash64(*ids.columns).alias("hash")).toArrow()["hash"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(np.sort(hashes))
+
+    @F.pandas_udf("boolean")
+    def found(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(shared.value, values, "right") > np.searchsorted(shared.value, values))
+
+    return found
+
+
 def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """The sorted shingle hashes (class_id, elements) of the given classes, each from one of its documents."""
     wanted = (sets.join(classes, "class_id").groupBy("class_id").agg(F.min("doc_id").alias("of_doc"))
               .select("of_doc").distinct())
-    few = classes.count() <= BROADCAST_CLASSES
-    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted,
-                                               F.col("doc_id").eqNullSafe(F.col("of_doc")))
+    texts = docs.select("doc_id", "text")
+    if wanted.count() <= BROADCAST_CLASSES:
+        texts = texts.where(is_among(wanted)(F.xxhash64("doc_id")))
+    else:
+        texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left_semi")
 
     def rows(texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         found, held = {}, 0

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch.functions.components import connected_components
 from cardwatch.llm import decontamination, near_duplicates as near
@@ -98,6 +99,20 @@ def test_pairs_do_not_grow_with_the_square_of_a_shared_passage(spark):
     assert pairs(400) < 3 * pairs(200)
 
 
+def test_long_sketches_take_a_few_bytes_for_each_shingle():
+    elements = near.shingles(" ".join(map(str, range(3_000))), 5)
+    assert len(near.long_sketch(elements)) <= len(elements) / 4
+
+
+def test_texts_to_compare_are_looked_up_without_a_shuffle_of_all_texts(spark):
+    docs = documents(spark, ["a b c d e f", None, "g h i j k l", "a b c d e f"])
+    wanted = docs.where("doc_id is not null").limit(2).select("doc_id")
+    kept = docs.where(near.is_among(wanted)(F.xxhash64("doc_id")))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in wanted.collect()}
+    assert docs.where(near.is_among(wanted.limit(0))(F.xxhash64("doc_id"))).isEmpty()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 102)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
