@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from cardwatch.llm.hashing import BYTE_VALUES, ODD, mix
 from cardwatch.llm.shuffle_files import free_shuffles
 from cardwatch.llm.sorted_groups import pair_batch
-from cardwatch.session import remove_at_exit, run_folder
+from cardwatch.session import remove_at_exit, remove_now, run_folder
 
 #: Bytes of a gram, a power of two.
 GRAM = 16
@@ -35,6 +35,8 @@ PIECE = 1 << 20
 CROWDED = 10_000
 #: Texts that a task remembers to have seen, so that copies aren't listed again.
 REMEMBERED = 1_000_000
+#: Turns in which the gathered stretches are compared, so that only a share of them is shuffled at a time.
+TURNS = 2
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -335,10 +337,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = written(gathered(leading, length), "stretches")
     del leading
     free_shuffles(spark)
+    for turn in range(TURNS):
+        written(repeated_windows(rows.where(F.pmod("bucket", F.lit(TURNS)) == turn), length), f"windows-{turn}")
+        free_shuffles(spark)
+    windows = spark.read.parquet(*[f"{folder}/windows-{turn}" for turn in range(TURNS)])
 
     span = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("windows") + (length - 1)).alias("length"))
     parts = (rows.select("bucket", F.xxhash64("stretch").alias("digest"), "place", "version", "start")
-             .join(repeated_windows(rows, length), ["bucket", "digest"])
+             .join(windows, ["bucket", "digest"])
              .where("first < place").groupBy("place", "version").agg(F.collect_set(span).alias("spans")))
     # a text that an earlier document has as a whole needs no search
     copies = (texts.select("place", "version", F.octet_length("text").cast("long").alias("size"))
@@ -348,6 +354,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = written(parts.union(copies), "spans")
     del parts, copies
     free_shuffles(spark)
+    for name in ("firsts", "keys", "stretches", *[f"windows-{turn}" for turn in range(TURNS)]):
+        remove_now(spark, f"{folder}/{name}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

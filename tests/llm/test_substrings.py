@@ -1,5 +1,7 @@
 """Removal of repeated strings against a search of all windows of all texts."""
 
+import glob
+import os
 import random
 
 import numpy as np
@@ -7,6 +9,7 @@ import pytest
 
 from cardwatch.llm import substrings
 from cardwatch.llm.substrings import borders, remove_repeated_strings, suffix_order
+from cardwatch.session import run_folder
 from tests.llm.rows import documents, invented, odd_documents
 
 
@@ -79,3 +82,16 @@ def test_borders_part_suffixes_by_common_bytes():
             for row in range(1, len(data)):
                 one, other = suffixes[order[row - 1]], suffixes[order[row]]
                 assert border[row] == (one[:length] != other[:length] or min(len(one), len(other)) < length)
+
+
+def test_stretches_are_gone_once_repeats_are_known(spark):
+    texts = [invented(200, seed) for seed in (1, 2, 1)]
+    before = set(glob.glob(f"{folder_of(spark)}/*/*"))
+    kept = remove_repeated_strings(documents(spark, texts))
+    left = {os.path.basename(path) for path in set(glob.glob(f"{folder_of(spark)}/*/*")) - before}
+    assert left == {"spans"}
+    assert [row.n_removed for row in kept.orderBy("doc_id").collect()] == [0, 0, len(texts[2].encode())]
+
+
+def folder_of(spark):
+    return os.path.dirname(run_folder(spark, "repeated-strings")).removeprefix("file:")
