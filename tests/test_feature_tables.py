@@ -13,3 +13,13 @@ def test_catalog_has_one_definition_for_each_name(spark, sf_dir):
 def test_assigned_arms_cover_each_transaction_once(spark, sf_dir):
     arms = canary_jobs.canary_assign_job(spark, sf_dir)
     assert arms.count() == arms.select("transaction_id").distinct().count() > 0
+
+
+def test_both_feature_tables_read_features_that_are_computed_once(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+    for name in ("offline_features", "online_features"):
+        table = getattr(feature_jobs, name)
+        monkeypatch.setattr(feature_jobs, name, lambda featured, catalog, table=table: plans.append(
+            featured._jdf.queryExecution().optimizedPlan().toString()) or table(featured, catalog))
+    feature_jobs.run_materialize_features(spark, small_dir, str(tmp_path))
+    assert len(plans) == 2 and not any("Window" in plan or "Join" in plan for plan in plans)
