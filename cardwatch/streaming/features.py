@@ -90,7 +90,9 @@ def features_step(store: EpochStore, epoch: int, new_rows: DataFrame | None, fin
         if stats["mx"] is not None:
             max_ts = stats["mx"] if max_ts is None else max(max_ts, stats["mx"])
         n_late = int(stats["nl"] or 0)
-        write_epoch(on_time.withColumn("_hour", _hour(F.col("ts"))), events_path, epoch, ["_hour"])
+        # rebalanced, an hour gets one file or a few rather than one from each task
+        hourly = on_time.withColumn("_hour", _hour(F.col("ts"))).hint("rebalance", "_hour")
+        write_epoch(hourly, events_path, epoch, ["_hour"])
     if not path_exists(spark, events_path):
         return None, late
 

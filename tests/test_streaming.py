@@ -1,6 +1,7 @@
 """Streaming state on small hand-built micro-batches: event-time release, late rows, replay, latch."""
 
 import datetime as dt
+import glob
 
 import pandas as pd
 import pytest
@@ -13,6 +14,8 @@ from cardwatch.plans.inputs import featured
 from cardwatch.sources.ingest import ingest_card_txns
 from cardwatch.sources.schemas import CARD_TXNS, SCHEMAS
 from cardwatch.streaming.canary import CanaryStream
+from cardwatch.streaming.epochs import EpochStore
+from cardwatch.streaming.features import features_step
 from cardwatch.streaming.pipeline import TransactionPipeline
 from tests.frames import assert_same_rows
 
@@ -139,3 +142,10 @@ def test_weeks_without_rows_are_reported_while_the_stream_runs(spark, tmp_path):
     assert (found.loc[found["window"] == weeks[1], "current_mean"] == 0).all()
     assert_same_rows(found, expected, ["window", "feature"],
                      columns=["window", "feature", "psi", "status", "baseline_mean", "current_mean"])
+
+
+def test_an_hour_of_held_rows_is_one_file_however_many_tasks_write_it(spark, out_dir):
+    rows = spark.createDataFrame([_txn(f"t{i}", f"u{i % 7}", i % 120, 1.0 + i) for i in range(400)], CARD_TXNS)
+    features_step(EpochStore(spark, out_dir), 0, rows.repartition(8))
+    assert len(glob.glob(f"{out_dir}/events/_hour=*")) == 2
+    assert len(glob.glob(f"{out_dir}/events/_hour=*/_epoch=0/*.parquet")) == 2
