@@ -33,6 +33,27 @@ def test_words_encoded_apart_equal_the_whole_text(both, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_marks_behind_words_need_no_new_encoding(name):
+    encoder, library = WordEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    words = ["a", *(f"wörd{chr(97 + i)}" for i in range(20))]
+    encoder.encode(" ".join([*words, "., ? ! &&& a. a, a? a! a&&&"]))
+    calls, encode = [], encoder._ids
+    encoder._ids = lambda text: calls.append(text) or encode(text)
+    text = " ".join(word + mark for mark in [".", ",", "?", "!", "&&&"] for word in words).replace("wörda.", "a.", 1)
+    assert np.frombuffer(encoder.encode("a" + text[1:]), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert not calls
+
+
+@pytest.mark.parametrize("text", [
+    "don't 'stop' it's-'s x'S", "a\n\n\nb\n\tc  d \n e\t", "x<|endoftext|>y <|startoftext|> z", "=\u0338 e\u0301a o\u0308. a\u00a0 b",
+    "3.5, x2 2x ²a Ⅷb -3 (a) \"b\"", "İstanbul Ωmega.a ªb µ ×a÷", "漢字。a漢.b", " lead", "trail ", "\n", "a\r\nb\x1c c\x85d"])
+def test_parts_are_only_cut_where_tokens_end(both, text):
+    encoder, library = both
+    for whole in (text, text.replace(" ", "\n"), f"{text}{text}"):
+        assert np.frombuffer(encoder.encode(whole), "<u4").tolist() == library.encode(whole, add_special_tokens=False).ids
+
+
 def expected(docs, name, end_id):
     library = Tokenizer.from_file(tokenizer_path(name))
     return sorted((-1 if r.doc_id is None else r.doc_id, library.encode(r.text or "", add_special_tokens=False).ids + [end_id])
