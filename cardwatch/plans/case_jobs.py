@@ -30,13 +30,19 @@ CASE_COLUMNS = ["amount", "merchant_category_code", "distance_from_home_km", "is
                 "amount_to_avg_ratio"]
 
 
-def case_features(txns: DataFrame, labels: DataFrame) -> DataFrame:
+def case_features(txns: DataFrame, labels: DataFrame, only_labelled: bool = False) -> DataFrame:
     """The model inputs of every transaction as known when it was made, with ``transaction_id`` and ``ts``.
 
-    The device risk is the fraud rate of the device by the verdicts of that time, not today's score.
+    The device risk is the fraud rate of the device by the verdicts of that time, not today's score. With
+    ``only_labelled``, transactions without any label count as the user's history but get no row.
     """
-    risk = device_risk_history(txns, labels).select("transaction_id", F.col("device_fraud_rate").alias("device_risk_score"))
-    return (with_velocity(txns).join(risk, "transaction_id")
+    only, wanted = None, txns
+    if only_labelled:
+        given = labels.select("transaction_id").distinct()
+        txns, only = txns.join(given.withColumn("_given", F.lit(True)), "transaction_id", "left"), F.col("_given").isNotNull()
+        wanted = wanted.join(given, "transaction_id", "left_semi")
+    risk = device_risk_history(wanted, labels).select("transaction_id", F.col("device_fraud_rate").alias("device_risk_score"))
+    return (with_velocity(txns, only=only).join(risk, "transaction_id")
             .withColumn("is_international", F.col("is_international").cast("int"))
             .withColumn("txn_count_1h", F.col("txn_count_1h").cast("int"))
             .withColumn("txn_count_24h", F.col("txn_count_24h").cast("int"))
@@ -56,7 +62,7 @@ def run_build_labelled_cases(spark: SparkSession, data_dir: str, out_dir: str) -
     ``case_id`` numbers them from 1 by (ts, transaction_id): the first cases are the earliest.
     """
     labels = read_table(spark, data_dir, "fraud_labels")
-    cases = labelled(case_features(accepted_transactions(spark, data_dir), labels), labels)
+    cases = labelled(case_features(accepted_transactions(spark, data_dir), labels, only_labelled=True), labels)
     write_table(with_row_number(cases, "case_id", "ts", "transaction_id").drop("ts"), table_path(out_dir, "adjudication_cases"))
     return out_dir
 

@@ -42,6 +42,14 @@ def test_later_rows_never_change_features(spark, sf_dir):
     assert_same_rows(whole, early, ["transaction_id"])
 
 
+def test_features_of_labelled_transactions_alone(spark, sf_dir):
+    txns, labels = case_jobs.accepted_transactions(spark, sf_dir), read_table(spark, sf_dir, "fraud_labels")
+    alone = case_jobs.case_features(txns, labels, only_labelled=True)
+    whole = case_jobs.case_features(txns, labels).join(labels, "transaction_id", "left_semi")
+    assert alone.count() < txns.count()
+    assert_same_rows(alone.toPandas(), whole.toPandas(), ["transaction_id"])
+
+
 def test_backtest(spark, sf_dir):
     rows = case_jobs.retraining_backtest_job(spark, sf_dir, starts=case_jobs.TARGET_STARTS[:2]).toPandas()
     weekly, static = (rows[rows.policy == p].sort_values("window_start").reset_index(drop=True) for p in ("weekly", "static"))
