@@ -113,7 +113,7 @@ def retraining_backtest_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     checkpoint_root(spark)
     labels = read_table(spark, data_dir, "fraud_labels")
-    features = case_features(accepted_transactions(spark, data_dir), labels).checkpoint()
+    features = case_features(accepted_transactions(spark, data_dir), labels, only_labelled=True).checkpoint()
     final = labelled(features, labels).checkpoint()
     rows, static = [], None
     for day in starts:
