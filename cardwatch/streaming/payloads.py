@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.sources.ingest import parse_payloads
+from cardwatch.sources.ingest import split_payloads, typed_payloads
 from cardwatch.sources.schemas import TXN_PAYLOADS
 from cardwatch.streaming.epochs import EpochStore, committed_rows, run_available, write_epoch
 
@@ -24,9 +24,11 @@ class PayloadStream:
         self.checkpoint = os.path.join(out_dir, "checkpoint")
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        result = parse_payloads(batch)
+        typed = typed_payloads(batch).persist()  # both tables take their rows from one parse
+        result = split_payloads(typed)
         write_epoch(result.accepted, self.paths["accepted"], epoch)
         write_epoch(result.rejected, self.paths["quarantine"], epoch)
+        typed.unpersist()
         self.store.commit(epoch)
 
     def run(self, landing_dir: str, max_files_per_trigger: int = 1) -> None:
