@@ -14,14 +14,15 @@ State:
   pruning: nothing is rewritten, and a replayed epoch rewrites only its own
   partitions;
 * ``users`` (versioned per epoch): per user, the cumulative count and amount
-  in cents (never expire) and the last released row, for recency across gaps
-  longer than a day;
+  in cents (never expire) and the time of the last released row, for recency
+  across gaps longer than a day;
+* ``released`` (versioned per epoch): the rows a batch releases, with features;
 * ``meta`` (versioned per epoch): greatest ``ts`` seen and the late-row count.
 
 Each batch runs the batch feature operator over the context plus the rows it
 releases; all context rows are strictly earlier than every released row, so
-the windowed counts, recency and ratio are exact, and cumulative counts are
-the stored totals plus the running count of the released rows.
+the windowed counts, recency and ratio are exact. What a user did before the
+context enters as one row of totals, the stored ones less those of the context.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import cents_average, to_cents
-from cardwatch.operators.velocity import amount_ratio, velocity_features
+from cardwatch.functions.columns import to_cents
+from cardwatch.operators.velocity import with_velocity
 from cardwatch.streaming.epochs import EPOCH_COL, EpochStore, path_exists, write_epoch
 
 DELAY = dt.timedelta(days=4)
@@ -41,7 +42,6 @@ DAY = dt.timedelta(days=1)
 
 FEATURE_COLUMNS = ["transaction_id", "user_id", "ts", "txn_count_1h", "txn_count_24h", "avg_amount_24h",
                    "txn_count_cum", "time_since_last_txn_sec", "amount_to_avg_ratio"]
-_CONTEXT = ["transaction_id", "user_id", "ts", "amount"]
 HOUR_MICROS = 3_600_000_000
 
 
@@ -59,6 +59,15 @@ def _events_between(spark, path: str, lo: dt.datetime | None, hi: dt.datetime |
     return rows.drop("_hour", EPOCH_COL)
 
 
+def _totals_before(users: DataFrame, context: DataFrame, start: dt.datetime) -> DataFrame:
+    """Totals of each user's released rows older than ``start``: the stored ones less those of the context."""
+    stored = users.select("user_id", F.col("n_cum").alias("n"), F.col("c_cum").alias("cents"), "last_ts")
+    again = context.select("user_id", F.lit(-1).cast("long").alias("n"), (-to_cents("amount")).alias("cents"),
+                           F.lit(None).cast("timestamp").alias("last_ts"))
+    return stored.unionByName(again).groupBy("user_id").agg(
+        F.sum("n").alias("n"), F.sum("cents").alias("cents"), F.max("last_ts").alias("last_ts")).withColumn("until", F.lit(start))
+
+
 def features_step(store: EpochStore, epoch: int, new_rows: DataFrame | None, finish: bool = False,
                   delay: dt.timedelta = DELAY) -> tuple[DataFrame | None, DataFrame | None]:
     """Fold one micro-batch of accepted rows into the state; return ``(emitted, late)``.
@@ -97,61 +106,23 @@ def features_step(store: EpochStore, epoch: int, new_rows: DataFrame | None, fin
         return None, late
 
     cutoff = None if (finish or max_ts is None) else max_ts - delay
-    emit = _events_between(spark, events_path, cutoff_prev, cutoff, epoch)
-    released_users = emit.select("user_id").distinct()
-    context = None
-    if cutoff_prev is not None:
-        # Released rows of the 24 h before this release, for the users released now.
-        context = _events_between(spark, events_path, cutoff_prev - DAY, cutoff_prev, epoch - 1) \
-            .select(*_CONTEXT).join(released_users, "user_id", "left_semi")
-    if users is not None:
-        last = users.filter(F.col("last_ts").isNotNull()).select(
-            F.col("last_tid").alias("transaction_id"), "user_id", F.col("last_ts").alias("ts"),
-            F.col("last_amount").alias("amount")).join(released_users, "user_id", "left_semi")
-        context = last if context is None else context.unionByName(last).dropDuplicates(["transaction_id"])
-    both = emit.select(*_CONTEXT)
-    if context is not None:
-        both = context.unionByName(both)
-    feats = velocity_features(both)
-    out = emit.join(feats, "transaction_id")
-    if context is not None:
-        ctx_totals = context.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_ctx"),
-                                                    F.sum(to_cents("amount")).alias("_c_ctx"))
-        out = out.join(ctx_totals, "user_id", "left")
+    if cutoff_prev is None:
+        rows, released, before = _events_between(spark, events_path, None, cutoff, epoch), F.lit(True), None
     else:
-        out = out.withColumn("_n_ctx", F.lit(0).cast("long")).withColumn("_c_ctx", F.lit(0).cast("long"))
+        start, released = cutoff_prev - DAY, F.col("ts") >= F.lit(cutoff_prev)
+        rows = _events_between(spark, events_path, start, cutoff, epoch)
+        before = _totals_before(users, rows.where(~released), start)
+    # written once: the sinks and the totals below each read a few of its columns
+    store.write("released", epoch, with_velocity(rows, only=released, earlier=before))
+    emitted = store.read("released", epoch)
+
+    # Per-user totals and time of the last released row, version ``epoch``.
+    totals = emitted.select("user_id", F.lit(1).cast("long").alias("n_cum"), to_cents("amount").alias("c_cum"),
+                            F.col("ts").alias("last_ts"))
     if users is not None:
-        out = out.join(users.select("user_id", F.col("n_cum").alias("_n0"), F.col("c_cum").alias("_c0")),
-                       "user_id", "left")
-    else:
-        out = out.withColumn("_n0", F.lit(0).cast("long")).withColumn("_c0", F.lit(0).cast("long"))
-    n_cum = F.col("txn_count_cum") - F.coalesce("_n_ctx", F.lit(0)) + F.coalesce("_n0", F.lit(0))
-    c_cum = to_cents("sum_amount_cum") - F.coalesce("_c_ctx", F.lit(0)) + F.coalesce("_c0", F.lit(0))
-    emitted = out.select(
-        *emit.columns, n_cum.cast("long").alias("txn_count_cum"), c_cum.alias("_cents_cum"),
-        cents_average(c_cum, n_cum).alias("avg_amount_cum"), "txn_count_1h", "txn_count_24h", "sum_amount_24h",
-        "avg_amount_24h", "time_since_last_txn_sec",
-        amount_ratio(F.col("amount"), F.col("avg_amount_24h_raw")).alias("amount_to_avg_ratio"))
-    emitted = emitted.checkpoint(eager=True)
-
-    # Per-user totals and last released row, version ``epoch``.
-    added = emitted.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_dn"), F.sum(to_cents("amount")).alias("_dc"),
-        F.max(F.struct("ts", "transaction_id", "amount")).alias("_last"))
-    if users is not None:
-        j = users.join(added, "user_id", "full_outer")
-        new_users = j.select(
-            "user_id", (F.coalesce("n_cum", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_cum"),
-            (F.coalesce("c_cum", F.lit(0)) + F.coalesce("_dc", F.lit(0))).cast("long").alias("c_cum"),
-            F.coalesce(F.col("_last.ts"), F.col("last_ts")).alias("last_ts"),
-            F.coalesce(F.col("_last.transaction_id"), F.col("last_tid")).alias("last_tid"),
-            F.when(F.col("_last").isNotNull(), F.col("_last.amount")).otherwise(F.col("last_amount"))
-            .alias("last_amount"))
-    else:
-        new_users = added.select("user_id", F.col("_dn").cast("long").alias("n_cum"),
-                                 F.col("_dc").cast("long").alias("c_cum"), F.col("_last.ts").alias("last_ts"),
-                                 F.col("_last.transaction_id").alias("last_tid"),
-                                 F.col("_last.amount").alias("last_amount"))
+        totals = users.unionByName(totals)
+    new_users = totals.groupBy("user_id").agg(
+        F.sum("n_cum").alias("n_cum"), F.sum("c_cum").alias("c_cum"), F.max("last_ts").alias("last_ts"))
     store.write("users", epoch, new_users)
     store.write("meta", epoch, spark.createDataFrame(
         [(max_ts, int(late_prev) + n_late)], "max_ts timestamp, late_rows bigint"))

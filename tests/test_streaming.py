@@ -149,3 +149,17 @@ def test_an_hour_of_held_rows_is_one_file_however_many_tasks_write_it(spark, out
     features_step(EpochStore(spark, out_dir), 0, rows.repartition(8))
     assert len(glob.glob(f"{out_dir}/events/_hour=*")) == 2
     assert len(glob.glob(f"{out_dir}/events/_hour=*/_epoch=0/*.parquet")) == 2
+
+
+def test_released_rows_are_read_a_few_times_only(spark, out_dir, monkeypatch):
+    """The plan of a later batch, which has context and totals of earlier ones, stays small."""
+    plans, write = [], EpochStore.write
+
+    def written(store, name, epoch, df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(store, name, epoch, df)
+
+    job = _run(spark, out_dir, BATCHES[:2])
+    monkeypatch.setattr(EpochStore, "write", written)
+    job.handle(spark.createDataFrame(BATCHES[2], CARD_TXNS), 2)
+    assert max(plan.count("Relation [") for plan in plans) <= 12
