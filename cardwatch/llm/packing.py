@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cardwatch.llm.tokens import word_encoder
+from cardwatch.llm.tokens import KEPT_PARTS, word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 ARROW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -31,13 +31,17 @@ ARROW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("lengt
 
 @dataclass(frozen=True)
 class Packing:
-    """Parameters: tokens of a sequence, cost of a piece, and the size of the groups packed together."""
+    """Parameters: tokens of a sequence, cost of a piece, and the size of the groups packed together.
+
+    Each Python worker keeps the ids of `kept_parts` parts of texts. Fewer take less memory and more time.
+    """
 
     sequence_tokens: int = 2048
     linear: float = 1.0
     quadratic: float = 1 / 4096
     group_tokens: int = 2_000_000
     group_documents: int = 20_000
+    kept_parts: int = KEPT_PARTS
 
 
 def assign(lengths: list[int], packing: Packing) -> list[tuple[int, int, int, int, int]]:
@@ -90,7 +94,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
     `end_id`; repeated rows and null doc_ids are packed as documents of their own; an empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(vocabulary), int(end_id).to_bytes(4, "little")
+        encoder, end = word_encoder(vocabulary, packing.kept_parts), int(end_id).to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 32
         doc_ids, ids, tokens = [], [], 0
         for batch in batches:

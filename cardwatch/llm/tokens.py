@@ -110,6 +110,6 @@ class WordEncoder:
 
 
 @cache
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a vocabulary file, shared by the tasks of a Python worker."""
-    return WordEncoder(path)
+def word_encoder(path: str, kept_parts: int = KEPT_PARTS) -> WordEncoder:
+    """The encoder of a vocabulary file, shared by the tasks of a Python worker and kept as long as the worker."""
+    return WordEncoder(path, kept_parts)

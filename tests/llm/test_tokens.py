@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cardwatch.llm.packing import Packing, pack_documents
 from cardwatch.llm.token_counts import SplicedCounter, count_tokens
 from cardwatch.llm.token_files import read_token_files, write_token_files
-from cardwatch.llm.tokens import WordEncoder, tokenizer_path
+from cardwatch.llm.tokens import WordEncoder, tokenizer_path, word_encoder
 from cardwatch.session import run_folder
 from tests.llm.rows import documents, invented, odd_documents
 
@@ -122,3 +122,11 @@ def test_spliced_counts_equal_the_library(spark):
     rows = count_tokens(odd_documents(spark), path).collect()
     want = [(r.doc_id, len((r.text or "").encode()), len(library.encode(r.text or ""))) for r in odd_documents(spark).collect()]
     assert sorted(map(str, map(tuple, rows))) == sorted(map(str, want))
+
+
+def test_workers_keep_as_many_parts_as_asked():
+    path = tokenizer_path(VOCABULARIES[1])
+    encoder, library = word_encoder(path, 100), Tokenizer.from_file(path)
+    for text in [invented(30, seed) for seed in range(60)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder._parts) + len(encoder._older) <= 100 + 2 * 30 * 2
