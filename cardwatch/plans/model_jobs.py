@@ -20,7 +20,7 @@ from cardwatch.ml.weak_labels import weak_labels
 from cardwatch.operators import evaluation, scoring
 from cardwatch.operators.labels import effective_labels
 from cardwatch.plans.drift_jobs import monitor
-from cardwatch.plans.inputs import accepted_transactions, featured, featured_transactions
+from cardwatch.plans.inputs import accepted_transactions, featured, featured_transactions, first_deliveries, saved
 from cardwatch.session import run_folder
 from cardwatch.sources.sinks import write_table
 from cardwatch.sources.tables import read_table
@@ -289,13 +289,16 @@ def canary_model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str
     """
     out_dir = out_dir or run_folder(spark, "canary_model_comparison")
     stable = K.CascadeModels.load(spark, train_cascade_models(spark, data_dir, os.path.join(out_dir, "stable")))
-    accepted = accepted_transactions(spark, data_dir)
-    feats = featured(accepted, read_table(spark, data_dir, "device_risk")).checkpoint(eager=True)
-    candidate = K.CascadeModels.load(spark, train_candidate_models(
-        spark, data_dir, os.path.join(out_dir, "candidate"), accepted, feats))
     requests = read_table(spark, data_dir, "deploy_requests").select(
         "request_id", F.coalesce("deployment", F.lit("unknown")).alias("deployment"), "model_version",
         "transaction_id")
+    # Transactions without a request or label count as their user's history but need no features of their own.
+    used = requests.select("transaction_id").union(read_table(spark, data_dir, "fraud_labels").select("transaction_id"))
+    accepted = saved(first_deliveries(spark, data_dir).join(
+        used.distinct().withColumn("used", F.lit(True)), "transaction_id", "left"), "accepted_transactions")
+    feats = featured(accepted, read_table(spark, data_dir, "device_risk"), F.col("used")).checkpoint(eager=True)
+    candidate = K.CascadeModels.load(spark, train_candidate_models(
+        spark, data_dir, os.path.join(out_dir, "candidate"), accepted, feats))
     served = requests.join(feats, "transaction_id").checkpoint(eager=True)
     cols = ["request_id", "deployment", "model_version", "escalated", "final_raw", "decision"]
     scored = stable.score(served.filter(F.col("model_version") != F.lit(CANDIDATE_MODEL_VERSION))).select(*cols) \
