@@ -178,8 +178,12 @@ def new_sets(texts: Iterator[tuple], words: int) -> Iterator[np.ndarray]:
         yield elements
 
 
-def _over_texts(docs: DataFrame, schema: str, rows: Callable[[Iterator[tuple]], Iterator[pa.RecordBatch]]) -> DataFrame:
+def _over_texts(docs: DataFrame, schema: str, rows: Callable[[Iterator[tuple]], Iterator[pa.RecordBatch]],
+                among: Callable[[pd.Series], pd.Series] | None = None) -> DataFrame:
+    """Rows made from the documents; with `among`, from those whose doc_id it finds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if among is not None:
+            batches = (batch.filter(pa.array(among(batch.column(0).to_pandas()), pa.bool_())) for batch in batches)
         return rows((doc_id, text.as_py()) for batch in batches
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True))
 
@@ -290,9 +294,10 @@ def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int)
     """The sorted shingle hashes (class_id, elements) of the given classes, each from one of its documents."""
     wanted = (sets.join(classes, "class_id").groupBy("class_id").agg(F.min("doc_id").alias("of_doc"))
               .select("of_doc").distinct())
-    texts = docs.select("doc_id", "text")
+    texts, among = docs.select("doc_id", "text"), None
     if wanted.count() <= BROADCAST_CLASSES:
-        texts = texts.where(is_among(wanted)(F.xxhash64("doc_id")))
+        # found in the step that makes the sets: as a step before it, it would take a second Python worker for each task
+        texts, among = docs.select(F.xxhash64("doc_id").alias("doc_id"), "text"), is_among(wanted).func
     else:
         texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left_semi")
 
@@ -312,7 +317,7 @@ def class_sets(docs: DataFrame, sets: DataFrame, classes: DataFrame, words: int)
         return pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())],
                                           ["class_id", "elements"])
 
-    return _over_texts(texts, "class_id long, elements binary", rows).dropDuplicates(["class_id"])
+    return _over_texts(texts, "class_id long, elements binary", rows, among).dropDuplicates(["class_id"])
 
 
 def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:

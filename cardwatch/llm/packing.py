@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cardwatch.llm.tokens import KEPT_PARTS, word_encoder
+from cardwatch.llm.tokens import KEPT_PARTS, WordEncoder, word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 ARROW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -33,7 +33,8 @@ ARROW_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("lengt
 class Packing:
     """Parameters: tokens of a sequence, cost of a piece, and the size of the groups packed together.
 
-    Each Python worker keeps the ids of `kept_parts` parts of texts. Fewer take less memory and more time.
+    Each Python worker keeps the ids of `kept_parts` parts of texts. Fewer take less memory and more time. Without
+    `keep_encoder`, each task loads the vocabulary anew and frees its memory for what runs after it.
     """
 
     sequence_tokens: int = 2048
@@ -42,6 +43,7 @@ class Packing:
     group_tokens: int = 2_000_000
     group_documents: int = 20_000
     kept_parts: int = KEPT_PARTS
+    keep_encoder: bool = True
 
 
 def assign(lengths: list[int], packing: Packing) -> list[tuple[int, int, int, int, int]]:
@@ -94,7 +96,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
     `end_id`; repeated rows and null doc_ids are packed as documents of their own; an empty table gives no rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(vocabulary, packing.kept_parts), int(end_id).to_bytes(4, "little")
+        load = word_encoder if packing.keep_encoder else WordEncoder
+        encoder, end = load(vocabulary, packing.kept_parts), int(end_id).to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 32
         doc_ids, ids, tokens = [], [], 0
         for batch in batches:
@@ -109,5 +112,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, packing: Packi
                     doc_ids, ids, tokens = [], [], 0
         if ids:
             yield _packed(doc_ids, ids, sequence, packing)
+        if not packing.keep_encoder:
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECE_SCHEMA)

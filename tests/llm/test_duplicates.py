@@ -113,6 +113,16 @@ def test_texts_to_compare_are_looked_up_without_a_shuffle_of_all_texts(spark):
     assert docs.where(near.is_among(wanted.limit(0))(F.xxhash64("doc_id"))).isEmpty()
 
 
+def test_sets_to_compare_take_one_python_step(spark):
+    docs = documents(spark, [invented(20, 1), invented(20, 2), invented(20, 1)])
+    sets = near.shingle_sets(docs, 5)
+    second = sets.where("doc_id = 1").select("class_id")
+    found = near.class_sets(docs, sets, second, 5)
+    assert [row.class_id for row in found.collect()] == [row.class_id for row in second.collect()]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(101, 100), (100, 102)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
