@@ -50,8 +50,17 @@ def baseline_profile(baseline_long: DataFrame, exact: bool = True, accuracy: int
 
 def bucket_of(value, edges):
     """Number of inner edges <= value (0 .. 9)."""
-    inner = F.slice(edges, 2, config.PSI_BUCKETS - 1)
-    return F.size(F.filter(inner, lambda e: e <= value)).cast("int")
+    # added up one by one, as Spark compiles comparisons but not a filter over an array
+    below = [F.coalesce(F.get(edges, F.lit(i)) <= value, F.lit(False)).cast("int") for i in range(1, config.PSI_BUCKETS)]
+    return F.when(edges.isNotNull(), sum(below[1:], below[0]))
+
+
+def bucket_totals(long: DataFrame, profile: DataFrame) -> DataFrame:
+    """Number and sum of the values per window, feature and bucket; a feature without a profile has a null bucket."""
+    edges = F.broadcast(profile.select("feature", "edges"))
+    return (long.join(edges, "feature", "left")
+            .withColumn("bucket", bucket_of(F.col("value"), F.col("edges")))
+            .groupBy("window", "feature", "bucket").agg(F.count(F.lit(1)).alias("count"), F.sum("value").alias("total")))
 
 
 def bucket_histogram(long: DataFrame, profile: DataFrame, grid: DataFrame) -> DataFrame:

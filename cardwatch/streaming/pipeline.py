@@ -113,10 +113,10 @@ class TransactionPipeline:
         frame = with_device_risk(emitted, self.device_risk).select("ts", *config.DRIFT_FEATURES)
         labelled = frame.withColumn("window", label_weeks(F.col("ts"))).filter(F.col("window").isNotNull())
         long = drift.long_values(labelled, "window")
-        edges = F.broadcast(self.profile.select("feature", "edges"))
-        b = long.join(edges, "feature").withColumn("bucket", drift.bucket_of(F.col("value"), F.col("edges")))
-        counts = b.groupBy("window", "feature", "bucket").agg(F.count(F.lit(1)).alias("count"))
-        sums = long.groupBy("window", "feature").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+        # one pass over the rows: a few buckets for each week and feature are left of them
+        cells = drift.bucket_totals(long, self.profile).checkpoint(eager=True)
+        counts = cells.where("bucket is not null").select("window", "feature", "bucket", "count")
+        sums = cells.groupBy("window", "feature").agg(F.sum("count").alias("n"), F.sum("total").alias("total"))
         old_counts, old_sums = self.store.read("drift_counts", prev), self.store.read("drift_sums", prev)
         if old_counts is not None:
             counts = old_counts.unionByName(counts).groupBy("window", "feature", "bucket").agg(

@@ -163,3 +163,24 @@ def test_released_rows_are_read_a_few_times_only(spark, out_dir, monkeypatch):
     monkeypatch.setattr(EpochStore, "write", written)
     job.handle(spark.createDataFrame(BATCHES[2], CARD_TXNS), 2)
     assert max(plan.count("Relation [") for plan in plans) <= 12
+
+
+def test_drift_reads_the_released_rows_once(spark, out_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    features = [name for name in config.DRIFT_FEATURES if name != "device_risk_score"]
+    rows = spark.range(20).select(F.lit(T0).alias("ts"), F.lit("dev_1").alias("device_id"),
+                                  *[F.col("id").cast("double").alias(name) for name in features])
+    risk = spark.createDataFrame([("dev_1", 0.3, T0)], "device_id string, risk_score double, updated_at timestamp")
+    edges = [float("-inf"), *map(float, range(2, 20, 2)), float("inf")]
+    profile = spark.createDataFrame([(features[0], 20, edges, 9.5)], "feature string, n long, edges array<double>, mean double")
+    job = TransactionPipeline(spark, out_dir, ("drift",), device_risk=risk, profile=profile)
+    job._drift(rows.mapInArrow(counted, rows.schema), 0, 0.0)
+    assert read.value == 20
+    assert {(row.bucket, row["count"]) for row in job.store.read("drift_counts", 0).collect()} == {(i, 2) for i in range(10)}
+    assert {(row.n, row.total) for row in job.store.read("drift_sums", 0).where(F.col("feature") == features[0]).collect()} == {(20, 190.0)}
